@@ -117,12 +117,18 @@ def global_window(df: DataFrame, keys, aggs: Sequence[Column]) -> DataFrame:
     return df.groupBy(*_cols(keys)).agg(*aggs)
 
 
+def ordered_concat(text: str, order: Sequence[str], descending: bool = False) -> Column:
+    """Aggregate: the group's non-NULL strings joined with no separator in ``order``."""
+    direction = " DESC" if descending else ""
+    keys = ", ".join(f"`{c}`{direction}" for c in order)
+    return F.expr(f"listagg(`{text}`, '') WITHIN GROUP (ORDER BY {keys})")
+
+
 def window_concat(df: DataFrame, keys, text: str, order: Sequence[str], size: str, slide: str | None = None,
                   ts: str = "ts", descending: bool = False) -> DataFrame:
     """Concatenate a window's strings with no separator, ordered by ``order`` (newest first if
     ``descending``)."""
-    ordering = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    agg = F.listagg(text, "").withinGroup(*ordering).alias(text)
+    agg = ordered_concat(text, order, descending).alias(text)
     w = F.window(ts, size, slide) if slide else F.window(ts, size)
     return flatten_window(df.groupBy(*_cols(keys), w.alias("window")).agg(agg)).select(
         *_cols(keys), "window_start", "window_end", text)
