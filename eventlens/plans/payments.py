@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators import detect
 from eventlens.operators.joins import interval_join
 from eventlens.sources.feeds import read_feed, seconds_ts
 from eventlens.sources.sinks import write_routed
@@ -127,3 +128,71 @@ UNION ALL
 SELECT tx_id, 'receipt_only', NULL, NULL, receipt_seq, receipt_ts, pay_channel FROM recs
 WHERE receipt_seq NOT IN (SELECT receipt_seq FROM pairs)
 """
+
+
+def match_once(spark: SparkSession, data_dir: str, pay_wait: str = AFTER, receipt_wait: str = BEFORE) -> DataFrame:
+    """One-to-one matching when transaction ids repeat: ``(tx_id, status, pay_seq, pay_ts,
+    receipt_seq, receipt_ts)`` with status matched, payment_only, receipt_only or superseded."""
+    return detect.match_once(payments(spark, data_dir), receipts(spark, data_dir), pay_wait, receipt_wait)
+
+
+# Oracle SQL (DuckDB): a recursive walk over each tx_id's payments and receipts ordered by
+# (ts, payments first, seq). At most one side waits at a time, so each step emits at most one row:
+# an expiry of the waiting row, a match, or a superseded row; the row still waiting at the end
+# expires.
+MATCH_ONCE_SQL = """
+WITH RECURSIVE ev AS (
+  SELECT tx_id, side, seq, epoch_s,
+         row_number() OVER (PARTITION BY tx_id ORDER BY epoch_s, side, seq) AS rn
+  FROM (
+    SELECT tx_id, 0 AS side, seq, epoch_s FROM order_events
+    WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> ''
+    UNION ALL
+    SELECT tx_id, 1 AS side, seq, epoch_s FROM receipt_log
+  )
+),
+walk(tx_id, rn, w_side, w_seq, w_ts, o_status, o_pseq, o_pts, o_rseq, o_rts) AS (
+  SELECT tx_id, rn, side, seq, epoch_s, NULL::VARCHAR, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT
+  FROM ev WHERE rn = 1
+  UNION ALL
+  SELECT e.tx_id, e.rn,
+         CASE WHEN s.held AND w.w_side <> e.side THEN NULL ELSE e.side END,
+         CASE WHEN s.held AND w.w_side <> e.side THEN NULL ELSE e.seq END,
+         CASE WHEN s.held AND w.w_side <> e.side THEN NULL ELSE e.epoch_s END,
+         CASE WHEN s.expired THEN (CASE w.w_side WHEN 0 THEN 'payment_only' ELSE 'receipt_only' END)
+              WHEN s.held AND w.w_side <> e.side THEN 'matched'
+              WHEN s.held THEN 'superseded' END,
+         CASE WHEN (s.expired OR s.held) AND w.w_side = 0 THEN w.w_seq
+              WHEN s.held AND e.side = 0 AND w.w_side <> e.side THEN e.seq END,
+         CASE WHEN (s.expired OR s.held) AND w.w_side = 0 THEN w.w_ts
+              WHEN s.held AND e.side = 0 AND w.w_side <> e.side THEN e.epoch_s END,
+         CASE WHEN (s.expired OR s.held) AND w.w_side = 1 THEN w.w_seq
+              WHEN s.held AND e.side = 1 AND w.w_side <> e.side THEN e.seq END,
+         CASE WHEN (s.expired OR s.held) AND w.w_side = 1 THEN w.w_ts
+              WHEN s.held AND e.side = 1 AND w.w_side <> e.side THEN e.epoch_s END
+  FROM walk w
+  JOIN ev e ON e.tx_id = w.tx_id AND e.rn = w.rn + 1
+  CROSS JOIN LATERAL (
+    SELECT w.w_side IS NOT NULL
+             AND e.epoch_s > w.w_ts + (CASE w.w_side WHEN 0 THEN 5 ELSE 3 END) AS expired,
+           w.w_side IS NOT NULL
+             AND NOT (e.epoch_s > w.w_ts + (CASE w.w_side WHEN 0 THEN 5 ELSE 3 END)) AS held
+  ) s
+),
+last_step AS (
+  SELECT w.* FROM walk w
+  JOIN (SELECT tx_id, max(rn) AS rn FROM ev GROUP BY tx_id) m ON m.tx_id = w.tx_id AND m.rn = w.rn
+),
+outcomes AS (
+  SELECT tx_id, o_status AS status, o_pseq AS pay_seq, o_pts AS p_s, o_rseq AS receipt_seq, o_rts AS r_s
+  FROM walk WHERE o_status IS NOT NULL
+  UNION ALL
+  SELECT tx_id, CASE w_side WHEN 0 THEN 'payment_only' ELSE 'receipt_only' END,
+         CASE WHEN w_side = 0 THEN w_seq END, CASE WHEN w_side = 0 THEN w_ts END,
+         CASE WHEN w_side = 1 THEN w_seq END, CASE WHEN w_side = 1 THEN w_ts END
+  FROM last_step WHERE w_side IS NOT NULL
+)
+SELECT tx_id, status, pay_seq, make_timestamp(p_s * 1000000) AS pay_ts, receipt_seq,
+       make_timestamp(r_s * 1000000) AS receipt_ts
+FROM outcomes
+"""
