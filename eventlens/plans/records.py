@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import text as T
 from eventlens.operators import running
+from eventlens.operators.enrich import async_enrich
 from eventlens.operators.windows import (
     global_window,
     pane_sliding_sum,
@@ -128,6 +129,19 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens_of(rows).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def repeat_twice(value: str) -> str:
+    """The demonstration lookup service: answers ``s`` with ``s`` followed by ``s``."""
+    return value + value
+
+
+def async_lookup_enrich(spark: SparkSession, data_dir: str, lookup=repeat_twice, capacity: int = 100,
+                        timeout_s: float = 20.0) -> DataFrame:
+    """``(seq, text, result)``: each record's text enriched by a slow lookup service, with up to
+    ``capacity`` lookups in flight per task; a lookup over ``timeout_s`` fails the job."""
+    rows = read_feed(spark, data_dir, "keyed_records").select("seq", "text")
+    return async_enrich(rows, lookup, "text", "result", capacity, timeout_s)
+
+
 # Oracle SQL (DuckDB). Window ends of a row at epoch_ms: (epoch_ms // 1000 + i) * 1000, i = 1..10.
 _FAN10 = "(epoch_ms // 1000 + i) * 1000 AS end_ms FROM keyed_records, range(1, 11) AS r(i)"
 
@@ -244,6 +258,10 @@ WITH pieces AS (
 SELECT seq, key, CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(toks) AS token FROM pieces
 """
 
+ASYNC_LOOKUP_ENRICH_SQL = """
+SELECT seq, text, text || text AS result FROM keyed_records
+"""
+
 WORD_COUNT_SQL = f"""
 WITH pieces AS (
   SELECT unnest(list_filter(string_split({_LOWER}, ' '), lambda x: x <> '')) AS word
