@@ -45,6 +45,36 @@ class QuotaPeriods(Rule):
         return [(*self.key, row.ts_us, self.anchor, prior, row.n)]
 
 
+class ClickQuota(Rule):
+    """Row-at-a-time form of the quota for streams: each click is classified when its order is
+    final. Emits ``(user_id, ad_id, seq, ts_us, status)``."""
+
+    def __init__(self, key: tuple, limit: int, period_us: int):
+        super().__init__(key)
+        self.limit, self.period_us = limit, period_us
+        self.anchor = None
+        self.count = 0
+
+    def on_row(self, row) -> list[tuple]:
+        if self.anchor is None or row.ts_us > self.anchor + self.period_us:
+            self.anchor, self.count = row.ts_us, 0
+        self.count += 1
+        status = ("passed" if self.count <= self.limit + 1
+                  else "alert" if self.count == self.limit + 2 else "blocked")
+        return [(*self.key, row.seq, row.ts_us, status)]
+
+    def on_time(self, t_us: int) -> list[tuple]:
+        if self.anchor is not None and t_us > self.anchor + self.period_us:
+            self.anchor, self.count = None, 0
+        return []
+
+    def next_deadline(self) -> int | None:
+        return None if self.anchor is None else self.anchor + self.period_us + 1
+
+    def idle(self) -> bool:
+        return self.anchor is None
+
+
 _PERIOD_SCHEMA = StructType([StructField("user_id", LongType()), StructField("ad_id", LongType()),
                              StructField("ts_us", LongType()), StructField("period_start_us", LongType()),
                              StructField("prior", LongType()), StructField("n", LongType())])
@@ -114,6 +144,17 @@ class LoginFailRuns(Rule):
             return [(*self.key, first_seq, first_us, row.ts_us, failures)]
         return []
 
+    def on_time(self, t_us: int) -> list[tuple]:
+        if self.run is not None and t_us > self.run[1] + self.within_us:
+            self.run = None
+        return []
+
+    def next_deadline(self) -> int | None:
+        return None if self.run is None else self.run[1] + self.within_us + 1
+
+    def idle(self) -> bool:
+        return self.run is None
+
 
 LOGIN_ALERT_SCHEMA = StructType([StructField("user_id", StringType()), StructField("first_seq", LongType()),
                                  StructField("first_fail_us", LongType()), StructField("last_fail_us", LongType()),
@@ -172,6 +213,17 @@ class OrderPairing(Rule):
     def on_end(self) -> list[tuple]:
         return self._expire() if self.waiting is not None else []
 
+    def on_time(self, t_us: int) -> list[tuple]:
+        if self.waiting is not None and self.waiting[1] + self.timeout_us <= t_us:
+            return self._expire()
+        return []
+
+    def next_deadline(self) -> int | None:
+        return None if self.waiting is None else self.waiting[1] + self.timeout_us
+
+    def idle(self) -> bool:
+        return self.waiting is None
+
 
 ORDER_OUTCOME_SCHEMA = StructType([StructField("order_id", StringType()), StructField("status", StringType()),
                                    StructField("create_us", LongType()), StructField("pay_us", LongType()),
@@ -238,6 +290,17 @@ class MatchOnce(Rule):
     def on_end(self) -> list[tuple]:
         return [self._expire_side(side) for side in (PAYMENT, RECEIPT) if self.slots[side] is not None]
 
+    def on_time(self, t_us: int) -> list[tuple]:
+        return [self._expire_side(side) for side in (PAYMENT, RECEIPT)
+                if self.slots[side] is not None and t_us > self.slots[side][1] + self.waits[side]]
+
+    def next_deadline(self) -> int | None:
+        ends = [held[1] + self.waits[side] + 1 for side, held in enumerate(self.slots) if held is not None]
+        return min(ends) if ends else None
+
+    def idle(self) -> bool:
+        return self.slots[PAYMENT] is None and self.slots[RECEIPT] is None
+
 
 MATCH_ONCE_SCHEMA = StructType([StructField("tx_id", StringType()), StructField("status", StringType()),
                                 StructField("pay_seq", LongType()), StructField("pay_us", LongType()),

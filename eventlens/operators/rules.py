@@ -21,7 +21,12 @@ from pyspark.sql.types import StructType
 
 
 class Rule:
-    """One key's state machine. Subclasses implement ``on_row`` and ``on_end``."""
+    """One key's state machine. Subclasses implement ``on_row`` and ``on_end``.
+
+    Streaming replay also calls ``on_time(t_us)`` once every row before ``t_us`` has been seen and
+    no later row can come before it; ``next_deadline()`` says when ``on_time`` would next change
+    something, and ``idle()`` says the state can be dropped.
+    """
 
     def __init__(self, key: tuple):
         self.key = key
@@ -32,6 +37,15 @@ class Rule:
     def on_end(self) -> list[tuple]:
         return []
 
+    def on_time(self, t_us: int) -> list[tuple]:
+        return []
+
+    def next_deadline(self) -> int | None:
+        return None
+
+    def idle(self) -> bool:
+        return True
+
 
 def _scan_partition(batches: Iterator[pd.DataFrame], keys: Sequence[str], make_rule: Callable[[tuple], Rule],
                     names: list[str]) -> Iterator[pd.DataFrame]:

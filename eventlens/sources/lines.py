@@ -104,6 +104,17 @@ def ingest_receipts(lines: DataFrame, line_col: str = "line") -> Parsed:
     return parse_csv_lines(lines, RECEIPT_FIELDS, line_col)
 
 
+def tag_access_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Every line with its parsed fields and a ``_valid`` flag (one pass, for routing both ways)."""
+    keep = keep if keep is not None else ["source"]
+    parts = F.split(F.col(line_col), " ", -1)
+    ts = parse_log_time(F.get(parts, 3))
+    return lines.select(*keep, F.col(line_col),
+                        F.coalesce((F.size(parts) >= 7) & ts.isNotNull(), F.lit(False)).alias("_valid"),
+                        F.get(parts, 0).alias("ip"), F.get(parts, 2).alias("user_id"), ts.alias("ts"),
+                        F.get(parts, 5).alias("method"), F.get(parts, 6).alias("url"))
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> Parsed:
     """Access-log lines ``IP - USER dd/MM/yyyy:HH:mm:ss ZONE METHOD URL`` to request events.
 
@@ -112,12 +123,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: list[str] |
     the zone field is ignored. Output columns: ``*keep, ip, user_id, ts, method, url``.
     """
     keep = keep if keep is not None else ["source"]
-    parts = F.split(F.col(line_col), " ", -1)
-    ts = parse_log_time(F.get(parts, 3))
-    tagged = lines.select(*keep, F.col(line_col),
-                          F.coalesce((F.size(parts) >= 7) & ts.isNotNull(), F.lit(False)).alias("_valid"),
-                          F.get(parts, 0).alias("ip"), F.get(parts, 2).alias("user_id"), ts.alias("ts"),
-                          F.get(parts, 5).alias("method"), F.get(parts, 6).alias("url"))
+    tagged = tag_access_log(lines, line_col, keep)
     rows = tagged.where("_valid").select(*keep, "ip", "user_id", "ts", "method", "url")
     quarantine = tagged.where(~F.col("_valid")).select(*keep, F.col(line_col).alias("line"))
     return Parsed(rows, quarantine)
