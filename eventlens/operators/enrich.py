@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from eventlens.session import ship_package
+
 
 class LookupTimeout(RuntimeError):
     """A lookup ran longer than its allowed time."""
@@ -53,6 +55,7 @@ def _run_batch(values: list, lookup: Callable[[str], str], pool: ThreadPoolExecu
 def async_enrich(df: DataFrame, lookup: Callable[[str], str], input_col: str, output_col: str = "result",
                  capacity: int = 100, timeout_s: float = 20.0) -> DataFrame:
     """Add ``output_col = lookup(input_col)`` for every row (NULL input gives NULL and no lookup)."""
+    ship_package(df.sparkSession)
     schema = StructType(df.schema.fields + [StructField(output_col, StringType(), True)])
 
     def enrich(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

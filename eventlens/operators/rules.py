@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from eventlens.session import ship_package
+
 
 class Rule:
     """One key's state machine. Subclasses implement ``on_row`` and ``on_end``.
@@ -75,6 +77,7 @@ def replay_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], make
 
     ``make_rule`` must be picklable (a module-level class or ``functools.partial`` of one).
     """
+    ship_package(df.sparkSession)
     keys, names = list(keys), schema.names
     shuffled = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     ordered = shuffled.sortWithinPartitions(*keys, *order)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us
@@ -63,6 +63,14 @@ def window_ends_of_pane(pane_us_col: Column, size_us: int, slide_us: int) -> Col
     return F.sequence(first_start + F.lit(size_us), last_start + F.lit(size_us), F.lit(slide_us))
 
 
+def _key_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def pane_sliding_sum(
     df: DataFrame,
     keys,
@@ -71,32 +79,92 @@ def pane_sliding_sum(
     slide: str,
     ts: str = "ts",
     nullable_sums: Sequence[str] = (),
+    sweep_from_overlap: int = 8,
+    block: str = "1 day",
 ) -> DataFrame:
     """Sliding-window totals of additive measures, computed with panes.
 
     ``measures`` maps an output name to a per-row Column (use ``F.lit(1)`` for a count). Measures
     named in ``nullable_sums`` keep SQL ``sum`` semantics (NULL when every value is NULL); others
-    are counts or sums of non-NULL values.
+    are counts or sums of non-NULL values. Windows with at least one row are returned.
+
+    Rows are first summed per key and pane (``gcd(size, slide)``), so everything after that grows
+    with keys times time span, not with rows. Small overlaps then fan each pane out to its
+    windows and sum again. From ``sweep_from_overlap`` windows per pane on, a sweep is used
+    instead: each pane adds its totals at its first window end and removes them after its last,
+    a running sum per key gives the totals between consecutive change points, and each stretch
+    is expanded to its window ends; the expansion then produces exactly the output rows. The
+    running sum is split by time ``block`` (block totals carried in from a small per-block table),
+    so no task holds more than one block of one key's panes.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     pane_us = math.gcd(size_us, slide_us)
     key_cols = _cols(keys)
-    panes = (df.select(*key_cols, pane_start(ts, pane_us).alias("_pane"),
-                       *[c.alias(n) for n, c in measures.items()])
+    names = list(measures)
+    nn = {n: f"_nn_{n}" for n in nullable_sums}
+    per_row = [c.alias(n) for n, c in measures.items()] + [F.when(measures[n].isNotNull(), 1).alias(nn[n])
+                                                           for n in nullable_sums]
+    sums = names + list(nn.values())
+    panes = (df.select(*key_cols, pane_start(ts, pane_us).alias("_pane"), F.lit(1).alias("_rows"), *per_row)
              .groupBy(*key_cols, "_pane")
-             .agg(*[F.sum(n).alias(n) for n in measures]))
-    fanned = panes.select(*key_cols, F.explode(window_ends_of_pane(F.col("_pane"), size_us, slide_us)).alias("_end"),
-                          *measures)
-    out = fanned.groupBy("_end", *key_cols).agg(*[F.sum(n).alias(n) for n in measures])
-    casts = {n: F.col(n).cast("long") for n in measures}
+             .agg(*[F.sum(n).alias(n) for n in ["_rows", *sums]]))
+    overlap = -(-size_us // slide_us)
+    if overlap < sweep_from_overlap:
+        fanned = panes.select(*key_cols, F.explode(window_ends_of_pane(F.col("_pane"), size_us, slide_us)).alias("_end"),
+                              *sums)
+        out = fanned.groupBy("_end", *key_cols).agg(*[F.sum(n).alias(n) for n in sums])
+    else:
+        out = _sweep(panes, key_cols, ["_rows", *sums], size_us, slide_us, duration_us(block))
+    results = []
+    for n in names:
+        value = F.col(n).cast("long")
+        if n in nullable_sums:
+            results.append(F.when(F.col(nn[n]) > 0, value).alias(n))
+        else:
+            results.append(F.coalesce(value, F.lit(0)).alias(n))
     return out.select(
         F.timestamp_micros(F.col("_end") - F.lit(size_us)).alias("window_start"),
         F.timestamp_micros("_end").alias("window_end"),
         *key_cols,
-        *[casts[n].alias(n) if n in nullable_sums else F.coalesce(casts[n], F.lit(0)).alias(n) for n in measures],
+        *results,
     )
 
 
+def _sweep(panes: DataFrame, key_cols: list[str], sums: list[str], size_us: int, slide_us: int,
+           block_us: int) -> DataFrame:
+    """Per key, totals at every window end covered by at least one pane (see ``pane_sliding_sum``)."""
+    last_start = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_us))
+    earliest = F.col("_pane") - F.lit(size_us)
+    first_end = earliest - F.pmod(earliest, F.lit(slide_us)) + F.lit(slide_us + size_us)
+    after_last = last_start + F.lit(size_us + slide_us)
+    changes = panes.select(
+        *key_cols,
+        F.explode(F.array(
+            F.struct(first_end.alias("pos"), *[F.col(n).alias(n) for n in sums]),
+            F.struct(after_last.alias("pos"), *[(F.lit(0) - F.col(n)).alias(n) for n in sums]),
+        )).alias("_c"),
+    ).select(*key_cols, "_c.*")
+    changes = changes.withColumn("_blk", F.col("pos") - F.pmod(F.col("pos"), F.lit(block_us)))
+    by_block = Window.partitionBy(*key_cols).orderBy("_blk")
+    blocks = (changes.groupBy(*key_cols, "_blk")
+              .agg(F.min("pos").alias("_first"), *[F.sum(n).alias(f"_b_{n}") for n in sums])
+              .select(*key_cols, "_blk",
+                      F.lead("_first").over(by_block).alias("_next_block"),
+                      *[F.coalesce(F.sum(f"_b_{n}").over(by_block.rowsBetween(Window.unboundedPreceding, -1)),
+                                   F.lit(0)).alias(f"_o_{n}") for n in sums]))
+    in_block = Window.partitionBy(*key_cols, "_blk").orderBy("pos")
+    running = changes.select(*key_cols, "_blk", "pos", F.lead("pos").over(in_block).alias("_next"),
+                             *[F.sum(n).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_i_{n}")
+                               for n in sums])
+    joined = running.join(blocks, _key_match(running, blocks, [*key_cols, "_blk"]))
+    totals = [(F.col(f"_o_{n}") + F.coalesce(F.col(f"_i_{n}"), F.lit(0))).alias(n) for n in sums]
+    level = joined.select(*[running[c] for c in key_cols], running["pos"],
+                          F.coalesce(running["_next"], blocks["_next_block"]).alias("_next"), *totals)
+    live = level.where((F.col("_rows") > 0) & (F.col("_next") > F.col("pos")))
+    return live.select(*key_cols, F.explode(F.sequence(F.col("pos"), F.col("_next") - F.lit(slide_us),
+                                                       F.lit(slide_us))).alias("_end"), *sums)
+
+
 def session_window(df: DataFrame, keys, aggs: Sequence[Column], gap: str, ts: str = "ts") -> DataFrame:
     """Per-key sessions closed by inactivity: a gap of exactly ``gap`` stays in the session.
 

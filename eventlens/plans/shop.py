@@ -87,22 +87,32 @@ def hourly_traffic(spark: SparkSession, data_dir: str, size: str = "1 hour") ->
                    [F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv")], size)
 
 
-def approx_unique_visitors(spark: SparkSession, data_dir: str, size: str = "1 hour", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct viewing users per hour (relative standard error ``rsd``).
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error for large counts.
+SKETCH_LG_K = 14
 
-    The sketch is mergeable, so the shuffle carries one fixed-size sketch per hour and task
-    whatever the number of users.
+
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
+    """Aggregate: HyperLogLog estimate of the distinct values of ``col``.
+
+    The sketch keeps exact lists of hashed values while a group is small, so small groups are
+    counted exactly and take little memory; large groups switch to a fixed-size sketch. Sketches
+    merge, so the shuffle carries one sketch per group and task, whatever the number of values.
     """
-    out = _hourly(page_views(behavior_events(spark, data_dir)),
-                  [F.approx_count_distinct("user_id", rsd).alias("uv_approx")], size)
-    return out.withColumn("uv_approx", F.col("uv_approx").cast("double"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_unique_visitors(spark: SparkSession, data_dir: str, size: str = "1 hour",
+                           lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct viewing users per hour: ``(window_start, window_end, uv_approx)``."""
+    return _hourly(page_views(behavior_events(spark, data_dir)),
+                   [distinct_estimate("user_id", lg_k).alias("uv_approx")], size)
 
 
-def approx_item_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct viewing users per item and UTC day."""
+def approx_item_reach(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct viewing users per item and UTC day: ``(day, item_id, reach_approx)``."""
     views = page_views(behavior_events(spark, data_dir))
     return (views.groupBy(F.to_date("ts").alias("day"), "item_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("reach_approx")))
+            .agg(distinct_estimate("user_id", lg_k).alias("reach_approx")))
 
 
 def user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:

@@ -6,6 +6,9 @@ All times in this library are UTC instants; the session zone is pinned to UTC so
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,3 +53,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's intermediate output."""
     return f"{checkpoint_root(spark)}/eventlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor (once per context).
+
+    The package folder is zipped and added with ``addPyFile``, so jobs that run Python on the
+    executors do not depend on how the executors' Python path is set up.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # addPyFile ships a driver-side file to every executor itself.
+        folder = tempfile.mkdtemp(prefix="eventlens-pkg-")
+    else:
+        folder = root.removeprefix("file:") + f"/eventlens/package-{uuid.uuid4().hex[:12]}"
+        os.makedirs(folder, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(folder, "eventlens"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from eventlens.session import ship_package
+
 from eventlens.operators.rules import Rule
 
 STATE_SCHEMA = "blob binary"
@@ -26,6 +28,7 @@ def replay_stream(df: DataFrame, keys: Sequence[str], cols: Sequence[str], order
                   make_rule: Callable[[tuple], Rule], schema: StructType, ts_us: str = "ts_us") -> DataFrame:
     """Apply ``make_rule(key)`` to a watermarked stream; ``cols`` are the row fields the rule reads
     (they must include ``ts_us`` and the ``order`` columns)."""
+    ship_package(df.sparkSession)
     keys, cols, order, names = list(keys), list(cols), list(order), schema.names
     order_idx = [cols.index(c) for c in order]
     ts_idx = cols.index(ts_us)
