@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.functions.time import duration_us
-from eventlens.operators.rules import Rule, replay_by_key
+from eventlens.operators.rules import Rule, replay_by_key, segment_by_gap
 
 # --------------------------------------------------------------------------------------------
 # Click quota
@@ -164,9 +164,12 @@ LOGIN_ALERT_SCHEMA = StructType([StructField("user_id", StringType()), StructFie
 def login_fail_alerts(logins: DataFrame, max_failures: int = 2, within: str = "2 seconds") -> DataFrame:
     """Alerts ``(user_id, first_seq, first_fail_ts, last_fail_ts, failures)`` from login events
     ``(seq, user_id, event_type, ts)``."""
+    within_us = duration_us(within)
     rows = logins.select("seq", "user_id", "event_type", F.unix_micros("ts").alias("ts_us"))
-    make = functools.partial(LoginFailRuns, max_failures=max_failures, within_us=duration_us(within))
-    out = replay_by_key(rows, ["user_id"], ["ts_us", "seq"], make, LOGIN_ALERT_SCHEMA)
+    # After a gap longer than `within` every run has expired, so such gaps split a user's rows.
+    rows = segment_by_gap(rows, ["user_id"], "ts_us", within_us)
+    make = functools.partial(LoginFailRuns, max_failures=max_failures, within_us=within_us)
+    out = replay_by_key(rows, ["user_id"], ["ts_us", "seq"], make, LOGIN_ALERT_SCHEMA, split_by=["_segment"])
     return out.select("user_id", "first_seq", F.timestamp_micros("first_fail_us").alias("first_fail_ts"),
                       F.timestamp_micros("last_fail_us").alias("last_fail_ts"), "failures")
 
@@ -234,10 +237,13 @@ ORDER_OUTCOME_SCHEMA = StructType([StructField("order_id", StringType()), Struct
 def order_outcomes(orders: DataFrame, timeout: str = "15 minutes") -> DataFrame:
     """Outcomes ``(order_id, status, create_ts, pay_ts, tx_id, create_seq, pay_seq)`` from order
     events ``(seq, order_id, event_type, tx_id, ts)``. Only exact ``create`` and ``pay`` matter."""
+    timeout_us = duration_us(timeout)
     rows = (orders.where(F.col("event_type").isin("create", "pay"))
             .select("seq", "order_id", "event_type", "tx_id", F.unix_micros("ts").alias("ts_us")))
-    make = functools.partial(OrderPairing, timeout_us=duration_us(timeout))
-    out = replay_by_key(rows, ["order_id"], ["ts_us", "seq"], make, ORDER_OUTCOME_SCHEMA)
+    # After a gap longer than the timeout the waiting event has expired: split there.
+    rows = segment_by_gap(rows, ["order_id"], "ts_us", timeout_us)
+    make = functools.partial(OrderPairing, timeout_us=timeout_us)
+    out = replay_by_key(rows, ["order_id"], ["ts_us", "seq"], make, ORDER_OUTCOME_SCHEMA, split_by=["_segment"])
     return out.select("order_id", "status", F.timestamp_micros("create_us").alias("create_ts"),
                       F.timestamp_micros("pay_us").alias("pay_ts"), "tx_id", "create_seq", "pay_seq")
 
@@ -315,7 +321,10 @@ def match_once(pays: DataFrame, recs: DataFrame, pay_wait: str = "5 seconds",
                         F.unix_micros("pay_ts").alias("ts_us"))
             .unionByName(recs.select("tx_id", F.lit(RECEIPT).alias("side"), F.col("receipt_seq").alias("seq"),
                                      F.unix_micros("receipt_ts").alias("ts_us"))))
-    make = functools.partial(MatchOnce, pay_wait_us=duration_us(pay_wait), receipt_wait_us=duration_us(receipt_wait))
-    out = replay_by_key(both, ["tx_id"], ["ts_us", "side", "seq"], make, MATCH_ONCE_SCHEMA)
+    pay_us, receipt_us = duration_us(pay_wait), duration_us(receipt_wait)
+    # After a gap longer than both waits nothing is still waiting: split there.
+    both = segment_by_gap(both, ["tx_id"], "ts_us", max(pay_us, receipt_us))
+    make = functools.partial(MatchOnce, pay_wait_us=pay_us, receipt_wait_us=receipt_us)
+    out = replay_by_key(both, ["tx_id"], ["ts_us", "side", "seq"], make, MATCH_ONCE_SCHEMA, split_by=["_segment"])
     return out.select("tx_id", "status", "pay_seq", F.timestamp_micros("pay_us").alias("pay_ts"), "receipt_seq",
                       F.timestamp_micros("receipt_us").alias("receipt_ts"))

@@ -63,14 +63,6 @@ def window_ends_of_pane(pane_us_col: Column, size_us: int, slide_us: int) -> Col
     return F.sequence(first_start + F.lit(size_us), last_start + F.lit(size_us), F.lit(slide_us))
 
 
-def _key_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def pane_sliding_sum(
     df: DataFrame,
     keys,
@@ -80,7 +72,6 @@ def pane_sliding_sum(
     ts: str = "ts",
     nullable_sums: Sequence[str] = (),
     sweep_from_overlap: int = 8,
-    block: str = "1 day",
 ) -> DataFrame:
     """Sliding-window totals of additive measures, computed with panes.
 
@@ -93,9 +84,7 @@ def pane_sliding_sum(
     windows and sum again. From ``sweep_from_overlap`` windows per pane on, a sweep is used
     instead: each pane adds its totals at its first window end and removes them after its last,
     a running sum per key gives the totals between consecutive change points, and each stretch
-    is expanded to its window ends; the expansion then produces exactly the output rows. The
-    running sum is split by time ``block`` (block totals carried in from a small per-block table),
-    so no task holds more than one block of one key's panes.
+    is expanded to its window ends; the expansion then produces exactly the output rows.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     pane_us = math.gcd(size_us, slide_us)
@@ -114,7 +103,7 @@ def pane_sliding_sum(
                               *sums)
         out = fanned.groupBy("_end", *key_cols).agg(*[F.sum(n).alias(n) for n in sums])
     else:
-        out = _sweep(panes, key_cols, ["_rows", *sums], size_us, slide_us, duration_us(block))
+        out = _sweep(panes, key_cols, ["_rows", *sums], size_us, slide_us)
     results = []
     for n in names:
         value = F.col(n).cast("long")
@@ -130,9 +119,13 @@ def pane_sliding_sum(
     )
 
 
-def _sweep(panes: DataFrame, key_cols: list[str], sums: list[str], size_us: int, slide_us: int,
-           block_us: int) -> DataFrame:
-    """Per key, totals at every window end covered by at least one pane (see ``pane_sliding_sum``)."""
+def _sweep(panes: DataFrame, key_cols: list[str], sums: list[str], size_us: int, slide_us: int) -> DataFrame:
+    """Per key, totals at every window end covered by at least one pane (see ``pane_sliding_sum``).
+
+    The running sum runs over a key's change points, two per pane. Their number is bounded by the
+    key's time span divided by the pane, whatever the number of rows, so one key's sweep stays
+    small even when the key holds a large share of the input.
+    """
     last_start = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_us))
     earliest = F.col("_pane") - F.lit(size_us)
     first_end = earliest - F.pmod(earliest, F.lit(slide_us)) + F.lit(slide_us + size_us)
@@ -144,22 +137,10 @@ def _sweep(panes: DataFrame, key_cols: list[str], sums: list[str], size_us: int,
             F.struct(after_last.alias("pos"), *[(F.lit(0) - F.col(n)).alias(n) for n in sums]),
         )).alias("_c"),
     ).select(*key_cols, "_c.*")
-    changes = changes.withColumn("_blk", F.col("pos") - F.pmod(F.col("pos"), F.lit(block_us)))
-    by_block = Window.partitionBy(*key_cols).orderBy("_blk")
-    blocks = (changes.groupBy(*key_cols, "_blk")
-              .agg(F.min("pos").alias("_first"), *[F.sum(n).alias(f"_b_{n}") for n in sums])
-              .select(*key_cols, "_blk",
-                      F.lead("_first").over(by_block).alias("_next_block"),
-                      *[F.coalesce(F.sum(f"_b_{n}").over(by_block.rowsBetween(Window.unboundedPreceding, -1)),
-                                   F.lit(0)).alias(f"_o_{n}") for n in sums]))
-    in_block = Window.partitionBy(*key_cols, "_blk").orderBy("pos")
-    running = changes.select(*key_cols, "_blk", "pos", F.lead("pos").over(in_block).alias("_next"),
-                             *[F.sum(n).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_i_{n}")
-                               for n in sums])
-    joined = running.join(blocks, _key_match(running, blocks, [*key_cols, "_blk"]))
-    totals = [(F.col(f"_o_{n}") + F.coalesce(F.col(f"_i_{n}"), F.lit(0))).alias(n) for n in sums]
-    level = joined.select(*[running[c] for c in key_cols], running["pos"],
-                          F.coalesce(running["_next"], blocks["_next_block"]).alias("_next"), *totals)
+    by_key = Window.partitionBy(*key_cols).orderBy("pos")
+    level = changes.select(*key_cols, "pos", F.lead("pos").over(by_key).alias("_next"),
+                           *[F.coalesce(F.sum(n).over(by_key.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+                             .alias(n) for n in sums])
     live = level.where((F.col("_rows") > 0) & (F.col("_next") > F.col("pos")))
     return live.select(*key_cols, F.explode(F.sequence(F.col("pos"), F.col("_next") - F.lit(slide_us),
                                                        F.lit(slide_us))).alias("_end"), *sums)

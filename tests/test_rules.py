@@ -112,3 +112,15 @@ def test_match_once_expires_rows_past_their_wait(spark):
     p, r = _pays_and_receipts(spark, [0], [6])
     out = sorted(x.status for x in detect.match_once(p, r).collect())
     assert out == ["payment_only", "receipt_only"]
+
+
+def test_gap_segments_split_only_after_long_gaps(spark):
+    from eventlens.operators.rules import segment_by_gap
+    rows = [("u", 0), ("u", 1_000), ("u", 2_500), ("u", 5_000), ("u", 5_000), ("v", 4_999), (None, 1), (None, 9_000)]
+    df = spark.createDataFrame(rows, "user_id string, ts_us long")
+    seg = segment_by_gap(df, ["user_id"], "ts_us", 2_000).collect()
+    by_user: dict = {}
+    for r in seg:
+        by_user.setdefault(r.user_id, {}).setdefault(r._segment, []).append(r.ts_us)
+    assert sorted(sorted(v) for v in by_user["u"].values()) == [[0, 1_000, 2_500], [5_000, 5_000]]
+    assert len(by_user["v"]) == 1 and len(by_user[None]) == 2

@@ -46,7 +46,7 @@ def test_pane_strategies_equal_plain_sliding_windows(spark):
     expected = Counter(tuple(r) for r in plain.collect())
     for threshold in (2, 100):
         got = pane_sliding_sum(df, ["key"], {"n": F.lit(1), "total": F.col("value")}, "10 seconds", "1 second",
-                               nullable_sums=["total"], sweep_from_overlap=threshold, block="7 seconds")
+                               nullable_sums=["total"], sweep_from_overlap=threshold)
         assert Counter(tuple(r) for r in got.collect()) == expected
 
 
