@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.functions.time import duration_us
 from eventlens.operators.rules import Rule, replay_by_key, segment_by_gap
+from eventlens.session import materialize
 
 # --------------------------------------------------------------------------------------------
 # Click quota
@@ -92,8 +93,9 @@ def click_quota(clicks: DataFrame, limit: int = 100, period: str = "1 day",
     alert_pos = limit + 2
     rows = clicks.withColumn("ts_us", F.unix_micros("ts"))
     per_second = rows.groupBy(*keys, "ts_us").agg(F.count(F.lit(1)).alias("n"))
-    periods = replay_by_key(per_second, keys, ["ts_us"],
-                            functools.partial(QuotaPeriods, period_us=period_us), _PERIOD_SCHEMA)
+    # The periods feed two branches below; compute the sequential step once.
+    periods = materialize(replay_by_key(per_second, keys, ["ts_us"],
+                                        functools.partial(QuotaPeriods, period_us=period_us), _PERIOD_SCHEMA))
     placed = rows.join(periods, [*keys, "ts_us"])
     # Only a second that straddles the alert position needs the order of its clicks by seq, and
     # only its first `alert_pos` clicks; row_number() <= k is limited per task before the shuffle.

@@ -4,6 +4,7 @@ first failure of a run."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import detect
 from eventlens.sources.feeds import millis_ts, read_feed
@@ -56,3 +57,23 @@ SELECT user_id, a_fs AS first_seq, make_timestamp(a_t0 * 1000) AS first_fail_ts,
        make_timestamp(a_last * 1000) AS last_fail_ts, CAST(3 AS BIGINT) AS failures
 FROM walk WHERE a_fs IS NOT NULL
 """
+
+
+def login_attack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per IP address and UTC day with failed logins: attempts, failures and distinct users the
+    failures targeted, for blocking abusive addresses."""
+    rows = login_events(spark, data_dir).where(F.col("ip").isNotNull())
+    failed = F.col("event_type") == "fail"
+    out = rows.groupBy("ip", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count(F.when(failed, 1)).alias("failures"),
+        F.count_distinct(F.when(failed, F.col("user_id"))).alias("users_targeted"))
+    return out.where(F.col("failures") > 0)
+
+
+LOGIN_ATTACK_SOURCES_SQL = """
+SELECT ip, CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE event_type = 'fail') AS failures,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'fail') AS users_targeted
+FROM login_events WHERE ip IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE event_type = 'fail') > 0
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.predicates import is_active_action
 from eventlens.functions.time import format_window_time
 from eventlens.operators.windows import pane_sliding_sum
 from eventlens.sources.feeds import millis_ts, read_feed
@@ -17,7 +18,7 @@ from eventlens.sources.feeds import millis_ts, read_feed
 
 def marketing_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_feed(spark, data_dir, "app_marketing")
-    return df.where(F.col("behavior") != "UNINSTALL").withColumn("ts", millis_ts("epoch_ms"))
+    return df.where(is_active_action()).withColumn("ts", millis_ts("epoch_ms"))
 
 
 def marketing_total(spark: SparkSession, data_dir: str, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:

@@ -130,3 +130,21 @@ SELECT order_id, make_timestamp(c_s * 1000000) AS create_ts, make_timestamp(p_s
        make_timestamp(r_s * 1000000) AS receipt_ts, r_s IS NOT NULL AS settled
 FROM hits
 """
+
+
+def payment_latency_daily(spark: SparkSession, data_dir: str, timeout: str = TIMEOUT) -> DataFrame:
+    """Per UTC day of payment: paid orders and the mean and largest seconds from create to pay
+    (negative when the payment came first), to watch checkout health."""
+    paid = outcomes(spark, data_dir, timeout).where(F.col("status") == "paid")
+    latency = F.unix_seconds("pay_ts") - F.unix_seconds("create_ts")
+    return (paid.groupBy(F.to_date("pay_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("paid_orders"), F.avg(latency).alias("avg_latency_s"),
+                 F.max(latency).alias("max_latency_s")))
+
+
+PAYMENT_LATENCY_DAILY_SQL = f"""
+WITH RECURSIVE {_ORDER_WALK_CTE}
+SELECT CAST(make_timestamp(p_s * 1000000) AS DATE) AS day, count(*) AS paid_orders,
+       avg(p_s - c_s) AS avg_latency_s, max(p_s - c_s) AS max_latency_s
+FROM outcomes WHERE status = 'paid' GROUP BY 1
+"""

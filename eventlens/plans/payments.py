@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.predicates import is_payment
 from eventlens.operators import detect
 from eventlens.operators.joins import interval_join
+from eventlens.session import materialize
 from eventlens.sources.feeds import read_feed, seconds_ts
 from eventlens.sources.sinks import write_routed
 
@@ -21,7 +23,7 @@ AFTER = "5 seconds"
 
 def payments_of(orders: DataFrame) -> DataFrame:
     """Payment rows: ``(pay_seq, order_id, tx_id, pay_ts)``."""
-    return (orders.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))
+    return (orders.where(is_payment())
             .select(F.col("seq").alias("pay_seq"), "order_id", "tx_id", seconds_ts("epoch_s").alias("pay_ts")))
 
 
@@ -66,7 +68,8 @@ def unmatched_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile(pays: DataFrame, recs: DataFrame, before: str = BEFORE, after: str = AFTER) -> DataFrame:
     """The full outer match with a ``status`` of matched, payment_only or receipt_only."""
-    pairs = match_pairs(pays, recs, before, after)
+    # The pairs feed three outputs; compute them once.
+    pairs = materialize(match_pairs(pays, recs, before, after))
     pay_only = pays.join(pairs.select("pay_seq"), "pay_seq", "left_anti")
     rec_only = recs.join(pairs.select("receipt_seq"), "receipt_seq", "left_anti")
     cols = ["tx_id", "status", "pay_seq", "pay_ts", "receipt_seq", "receipt_ts", "pay_channel"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.predicates import is_page_view
 from eventlens.operators.topn import top_n_per_window
 from eventlens.operators.windows import pane_sliding_sum, session_window, tumbling_window
 from eventlens.sources.feeds import read_feed, seconds_ts
@@ -24,7 +25,7 @@ def behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views(behavior: DataFrame) -> DataFrame:
     """Keep page views: ``behavior = 'pv'`` exactly."""
-    return behavior.where(F.col("behavior") == "pv")
+    return behavior.where(is_page_view())
 
 
 def item_view_counts_of(views: DataFrame, key: str = "item_id", size: str = "1 hour",
@@ -218,3 +219,30 @@ SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS session_start,
        count(*) FILTER (WHERE behavior = 'buy') AS buys
 FROM numbered GROUP BY user_id, sid
 """
+
+
+def category_conversion_hourly(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
+    """Shop funnel per item category and hour: views, carts, favourites and purchases, and the
+    purchase-per-view rate (NULL without views). Rows without a category are left out."""
+    events = behavior_events(spark, data_dir).where(F.col("category_id").isNotNull())
+
+    def count_of(value: str):
+        return F.count(F.when(F.col("behavior") == value, 1))
+
+    out = tumbling_window(events, ["category_id"], [count_of("pv").alias("views"), count_of("cart").alias("carts"),
+                                                    count_of("fav").alias("favs"), count_of("buy").alias("buys")], size)
+    rate = F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
+    return out.select("window_start", "window_end", "category_id", "views", "carts", "favs", "buys",
+                      rate.alias("buy_rate"))
+
+
+CATEGORY_CONVERSION_HOURLY_SQL = """
+SELECT make_timestamp((epoch_s // 3600) * 3600 * 1000000) AS window_start,
+       make_timestamp((epoch_s // 3600 + 1) * 3600 * 1000000) AS window_end, category_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS views, count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'fav') AS favs, count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv') END AS buy_rate
+FROM behavior_log WHERE epoch_s IS NOT NULL AND category_id IS NOT NULL
+GROUP BY epoch_s // 3600, category_id
+"""

@@ -11,7 +11,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC rendering, adaptive execution (partition coalescing and
 # skew-join splitting at runtime) and Arrow for the few Python steps.
@@ -55,6 +55,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a frame reading it.
+
+    Used where one intermediate result feeds several branches of a plan (Spark would otherwise
+    recompute it per branch). The checkpoint is reliable storage, so losing an executor later
+    does not lose the result, and the lineage behind it is cut.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/eventlens/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 _SHIPPED: set[str] = set()
 
 

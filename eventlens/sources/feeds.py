@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from eventlens.sources.schemas import FEEDS
 
 
+def from_rows(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A bounded input from literal rows with a declared schema."""
+    return spark.createDataFrame(rows, schema)
+
+
 def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from eventlens.functions.predicates import is_active_action, is_page_view, is_payment
 from eventlens.functions.time import duration_us
 from eventlens.operators import detect
 from eventlens.plans.records import tokens_of
@@ -39,7 +40,7 @@ def _window_cols(df: DataFrame, window_col: str = "window") -> DataFrame:
 
 
 def page_views_of(behavior: DataFrame) -> DataFrame:
-    return (behavior.where((F.col("behavior") == "pv") & F.col("epoch_s").isNotNull())
+    return (behavior.where(is_page_view() & F.col("epoch_s").isNotNull())
             .withColumn("ts", seconds_ts("epoch_s")))
 
 
@@ -88,7 +89,7 @@ def province_clicks_stream(clicks: DataFrame, lateness: str = "30 minutes", size
 
 def marketing_by_channel_stream(marketing: DataFrame, lateness: str = "2 minutes", size: str = "5 seconds",
                                 slide: str = "1 second") -> DataFrame:
-    rows = (marketing.where(F.col("behavior") != "UNINSTALL").withColumn("ts", millis_ts("epoch_ms"))
+    rows = (marketing.where(is_active_action()).withColumn("ts", millis_ts("epoch_ms"))
             .withWatermark("ts", lateness))
     return sliding_counts_stream(rows, ["channel", "behavior"], size, slide, "actions")
 
@@ -174,7 +175,7 @@ def window_join_stream(grades: DataFrame, salaries: DataFrame, lateness: str = "
 
 
 def payments_stream(orders: DataFrame, lateness: str) -> DataFrame:
-    return (orders.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))
+    return (orders.where(is_payment())
             .select(F.col("seq").alias("pay_seq"), F.col("tx_id").alias("p_tx"), seconds_ts("epoch_s").alias("pay_ts"))
             .withWatermark("pay_ts", lateness))
 
@@ -241,7 +242,7 @@ def order_outcomes_stream(orders: DataFrame, lateness: str = "10 minutes", timeo
 
 def match_once_stream(orders: DataFrame, receipts: DataFrame, lateness: str = "10 minutes",
                       pay_wait: str = "5 seconds", receipt_wait: str = "3 seconds") -> DataFrame:
-    pays = (orders.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))
+    pays = (orders.where(is_payment())
             .select("tx_id", F.lit(detect.PAYMENT).alias("side"), "seq", seconds_ts("epoch_s").alias("ts")))
     recs = receipts.select("tx_id", F.lit(detect.RECEIPT).alias("side"), "seq", seconds_ts("epoch_s").alias("ts"))
     both = (pays.withWatermark("ts", lateness).unionByName(recs.withWatermark("ts", lateness))

@@ -56,6 +56,9 @@ CASES = {
     "order_outcomes": (orders.order_outcomes, orders.ORDER_OUTCOMES_SQL),
     "order_timeout_alerts": (orders.order_timeout_alerts, orders.ORDER_TIMEOUT_ALERTS_SQL),
     "order_settlement": (orders.order_settlement, orders.ORDER_SETTLEMENT_SQL),
+    "category_conversion_hourly": (shop.category_conversion_hourly, shop.CATEGORY_CONVERSION_HOURLY_SQL),
+    "login_attack_sources": (logins.login_attack_sources, logins.LOGIN_ATTACK_SOURCES_SQL),
+    "payment_latency_daily": (orders.payment_latency_daily, orders.PAYMENT_LATENCY_DAILY_SQL),
 }
 
 
