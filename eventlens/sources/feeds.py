@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import prepare
 from eventlens.sources.schemas import FEEDS
 
 
@@ -23,12 +24,18 @@ def feed_path(data_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one feed as a batch DataFrame with its declared schema."""
+    """Read one feed as a batch DataFrame with its declared schema.
+
+    The session zone is pinned to UTC first: days, rendered times and collected timestamps of
+    every job are UTC.
+    """
+    prepare(spark)
     return spark.read.schema(FEEDS[name]).parquet(feed_path(data_dir, name))
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files holding one feed as a stream, oldest files first."""
+    prepare(spark)
     reader = spark.readStream.schema(FEEDS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
