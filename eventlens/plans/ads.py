@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.detect import click_quota
 from eventlens.operators.windows import pane_sliding_sum
+from eventlens.session import materialize
 from eventlens.sources.feeds import read_feed, seconds_ts
 from eventlens.sources.sinks import write_table
 
@@ -61,6 +62,8 @@ def click_quota_status(spark: SparkSession, data_dir: str, limit: int = QUOTA_LI
     its own table.
     """
     statuses = quota_statuses(spark, data_dir, limit, period)
+    if cleaned or blacklist:
+        statuses = materialize(statuses)
     if cleaned:
         write_table(passed_clicks_of(statuses), cleaned)
     if blacklist:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import detect
 from eventlens.operators.joins import interval_join
 from eventlens.plans.payments import AFTER, BEFORE, receipts
+from eventlens.session import materialize
 from eventlens.sources.feeds import read_feed, seconds_ts
 from eventlens.sources.sinks import write_table
 
@@ -31,6 +32,8 @@ def order_outcomes(spark: SparkSession, data_dir: str, timeout: str = TIMEOUT, p
     written to two separate tables.
     """
     result = outcomes(spark, data_dir, timeout).select("order_id", "status", "create_ts", "pay_ts")
+    if paid_output or alerts_output:
+        result = materialize(result)
     if paid_output:
         write_table(result.where(F.col("status") == "paid"), paid_output)
     if alerts_output:
@@ -47,8 +50,9 @@ def order_timeout_alerts(spark: SparkSession, data_dir: str, timeout: str = TIME
 def order_settlement(spark: SparkSession, data_dir: str, timeout: str = TIMEOUT, before: str = BEFORE,
                      after: str = AFTER) -> DataFrame:
     """Each paid order with the earliest provider receipt for its payment, if one is in time."""
-    paid = (outcomes(spark, data_dir, timeout).where(F.col("status") == "paid")
-            .select("order_id", "create_ts", "pay_ts", "tx_id", "pay_seq"))
+    # Paid orders feed both the receipt lookup and the final join; replay the rule once.
+    paid = materialize(outcomes(spark, data_dir, timeout).where(F.col("status") == "paid")
+                       .select("order_id", "create_ts", "pay_ts", "tx_id", "pay_seq"))
     hits = interval_join(paid.select("pay_seq", "tx_id", "pay_ts"), receipts(spark, data_dir).select("tx_id", "receipt_ts"),
                          ["tx_id"], "pay_ts", "receipt_ts", before, after)
     earliest = hits.groupBy("pay_seq").agg(F.min("receipt_ts").alias("receipt_ts"))

@@ -124,3 +124,13 @@ def test_gap_segments_split_only_after_long_gaps(spark):
         by_user.setdefault(r.user_id, {}).setdefault(r._segment, []).append(r.ts_us)
     assert sorted(sorted(v) for v in by_user["u"].values()) == [[0, 1_000, 2_500], [5_000, 5_000]]
     assert len(by_user["v"]) == 1 and len(by_user[None]) == 2
+
+
+def test_quota_job_writes_cleaned_and_blacklist_tables(spark, sf0001):
+    from eventlens.plans import ads
+    from eventlens.session import scratch_path
+    work = scratch_path(spark, "quota-outputs-test")
+    statuses = ads.click_quota_status(spark, sf0001, cleaned=f"{work}/clean", blacklist=f"{work}/black")
+    passed = statuses.where("status = 'passed'").count()
+    assert spark.read.parquet(f"{work}/clean").count() == passed
+    assert spark.read.parquet(f"{work}/black").count() == statuses.where("status = 'alert'").count()
