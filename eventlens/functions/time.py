@@ -39,9 +39,8 @@ def _col(c: str | Column) -> Column:
 
 def epoch_to_timestamp(col: str | Column, unit: str = "s") -> Column:
     """Epoch number (seconds, 'ms' or 'us') to a UTC timestamp; text that is not an integer gives NULL."""
-    value = _col(col)
-    value = value.try_cast("long") if unit in ("s", "ms", "us") else value
-    return {"s": F.timestamp_seconds, "ms": F.timestamp_millis, "us": F.timestamp_micros}[unit](value)
+    convert = {"s": F.timestamp_seconds, "ms": F.timestamp_millis, "us": F.timestamp_micros}[unit]
+    return convert(_col(col).try_cast("long"))
 
 
 def epoch_micros(col: str | Column) -> Column:

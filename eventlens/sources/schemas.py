@@ -34,10 +34,3 @@ FEEDS: dict[str, StructType] = {
     "grade_feed": GRADE_FEED,
     "salary_feed": SALARY_FEED,
 }
-
-# Parsed record types produced by the line parsers (the typed form of each CSV or log line).
-USER_BEHAVIOR_LINE = _schema(("user_id", S), ("item_id", S), ("category_id", S), ("behavior", S),
-                             ("epoch_s", S))
-AD_CLICK_LINE = _schema(("user_id", S), ("ad_id", S), ("province", S), ("city", S), ("epoch_s", S))
-ORDER_EVENT_LINE = _schema(("order_id", S), ("event_type", S), ("tx_id", S), ("epoch_s", S))
-RECEIPT_LINE = _schema(("tx_id", S), ("pay_channel", S), ("epoch_s", S))

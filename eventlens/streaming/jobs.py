@@ -13,6 +13,7 @@ needs them closed appends a row far in the future that passes the job's filters.
 from __future__ import annotations
 
 import functools
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from eventlens.functions.predicates import is_active_action, is_page_view, is_payment
 from eventlens.functions.time import duration_us
 from eventlens.operators import detect
+from eventlens.operators.topn import top_n_per_window
 from eventlens.plans.records import tokens_of
 from eventlens.sources.feeds import millis_ts, read_feed_stream, seconds_ts
 from eventlens.sources.lines import parse_access_log, tag_access_log
@@ -68,7 +70,6 @@ def sliding_counts_stream(rows: DataFrame, keys: list[str], size: str, slide: st
     For large overlaps rows are first counted in panes of ``gcd(size, slide)`` and the panes are
     re-windowed, so state and fan-out grow with the panes, not with the rows.
     """
-    import math
     size_us, slide_us = duration_us(size), duration_us(slide)
     pane_us = math.gcd(size_us, slide_us)
     if size_us // slide_us <= 12:
@@ -97,7 +98,6 @@ def marketing_by_channel_stream(marketing: DataFrame, lateness: str = "2 minutes
 def top_n_batch(n: int, key: str, metric: str):
     """A micro-batch function ranking final window counts: every window's counts arrive in the same
     micro-batch (they are evicted together when the watermark passes the window end)."""
-    from eventlens.operators.topn import top_n_per_window
 
     def rank(df: DataFrame) -> DataFrame:
         return top_n_per_window(df, key, metric, n)
@@ -118,10 +118,6 @@ def run_hot_items(spark: SparkSession, source: str, output: str, checkpoint: str
     run_batches(counts, lambda df, batch_id: write_batch(rank(df), output, batch_id), checkpoint)
 
 
-def access_log_stream(lines: DataFrame):
-    return parse_access_log(lines)
-
-
 def run_access_log_ingest(spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str,
                           max_files_per_trigger: int | None = 1) -> None:
     """Parsed requests to ``output`` and malformed lines to ``quarantine``, one pass per micro-batch."""
