@@ -64,9 +64,12 @@ def login_attack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     failures targeted, for blocking abusive addresses."""
     rows = login_events(spark, data_dir).where(F.col("ip").isNotNull())
     failed = F.col("event_type") == "fail"
-    out = rows.groupBy("ip", F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("attempts"), F.count(F.when(failed, 1)).alias("failures"),
-        F.count_distinct(F.when(failed, F.col("user_id"))).alias("users_targeted"))
+    # Two levels, (ip, day, user) then (ip, day), instead of a distinct aggregate.
+    per_user = rows.groupBy("ip", F.to_date("ts").alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("_attempts"), F.count(F.when(failed, 1)).alias("_failures"))
+    out = per_user.groupBy("ip", "day").agg(
+        F.sum("_attempts").cast("long").alias("attempts"), F.sum("_failures").cast("long").alias("failures"),
+        F.count(F.when(F.col("_failures") > 0, F.col("user_id"))).alias("users_targeted"))
     return out.where(F.col("failures") > 0)
 
 

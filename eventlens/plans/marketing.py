@@ -36,8 +36,11 @@ def marketing_by_channel(spark: SparkSession, data_dir: str, size: str = "5 seco
 def marketing_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users and action count per UTC day and channel."""
     actions = marketing_actions(spark, data_dir)
-    return (actions.groupBy(F.to_date("ts").alias("day"), "channel")
-            .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("actions")))
+    # Two levels, (day, channel, user) then (day, channel): both combine map-side, no row expansion.
+    per_user = actions.groupBy(F.to_date("ts").alias("day"), "channel", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("day", "channel").agg(F.count("user_id").alias("users"),
+                                                  F.sum("_n").cast("long").alias("actions"))
 
 
 def marketing_channel_report(spark: SparkSession, data_dir: str, size: str = "5 seconds",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.predicates import is_page_view
 from eventlens.operators.topn import top_n_per_window
-from eventlens.operators.windows import pane_sliding_sum, session_window, tumbling_window
+from eventlens.operators.windows import flatten_window, pane_sliding_sum, session_window, tumbling_window
 from eventlens.sources.feeds import read_feed, seconds_ts
 from eventlens.sources.sinks import write_table
 
@@ -73,19 +73,27 @@ def page_views_hourly(spark: SparkSession, data_dir: str, size: str = "1 hour")
     return _hourly(page_views(behavior_events(spark, data_dir)), [F.count(F.lit(1)).alias("pv")], size)
 
 
+def views_per_user_hour(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
+    """Views per (hour, user): the first level of the exact distinct count, combined map-side."""
+    views = page_views(behavior_events(spark, data_dir))
+    return views.groupBy(F.window("ts", size).alias("window"), "user_id").agg(F.count(F.lit(1)).alias("_views"))
+
+
 def unique_visitors_hourly(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
     """Exact distinct viewing users per hour: ``(window_start, window_end, uv)``.
 
-    Spark de-duplicates (hour, user) pairs map-side before the shuffle, so the exchange carries
-    at most one row per user and hour per task.
+    Two aggregation levels: (hour, user) pairs, then pairs per hour. Each level combines rows
+    map-side before its shuffle, so the exchanges carry at most one row per pair per task.
     """
-    return _hourly(page_views(behavior_events(spark, data_dir)), [F.count_distinct("user_id").alias("uv")], size)
+    pairs = views_per_user_hour(spark, data_dir, size)
+    return flatten_window(pairs.groupBy("window").agg(F.count("user_id").alias("uv")))
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
-    """Page views and exact unique visitors side by side per hour."""
-    return _hourly(page_views(behavior_events(spark, data_dir)),
-                   [F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv")], size)
+    """Page views and exact unique visitors side by side per hour (same two levels)."""
+    pairs = views_per_user_hour(spark, data_dir, size)
+    return flatten_window(pairs.groupBy("window").agg(F.sum("_views").cast("long").alias("pv"),
+                                                      F.count("user_id").alias("uv")))
 
 
 # HLL sketch size: 2^14 buckets, about 0.8% relative standard error for large counts.
