@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.functions.time import duration_us
-from eventlens.operators.rules import Rule, replay_by_key, segment_by_gap
+from eventlens.operators.rules import Rule, replay_by_key
+from eventlens.operators.segments import segment_by_gap
 from eventlens.session import materialize
 
 # --------------------------------------------------------------------------------------------

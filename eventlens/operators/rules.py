@@ -16,12 +16,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from eventlens.operators.segments import segment_by_gap
 from eventlens.session import ship_package
 
+__all__ = ["Rule", "replay_by_key", "replay_rows", "segment_by_gap"]
+
 
 class Rule:
     """One key's state machine. Subclasses implement ``on_row`` and ``on_end``.
@@ -72,34 +74,6 @@ def _scan_partition(batches: Iterator[pd.DataFrame], keys: Sequence[str], make_r
             yield pd.DataFrame.from_records(tail, columns=names)
 
 
-def segment_by_gap(df: DataFrame, keys: Sequence[str], ts_us: str, horizon_us: int,
-                   out: str = "_segment") -> DataFrame:
-    """Add ``out``: a segment id per key, starting a new segment wherever a row comes more than
-    ``horizon_us`` after the key's previous row.
-
-    Rules whose state is always empty after such a gap give the same result when each segment is
-    replayed on its own, so a busy key is split into independent pieces. The ids come from a
-    small per-(key, time bucket) table: a new segment can only start at the first row of a
-    bucket of width ``horizon_us``, and it does when the previous non-empty bucket's last row is
-    more than ``horizon_us`` earlier. No window runs over a key's raw rows.
-    """
-    keys = list(keys)
-    bucket = F.col(ts_us) - F.pmod(F.col(ts_us), F.lit(horizon_us))
-    rows = df.withColumn("_bkt", bucket)
-    by_bucket = Window.partitionBy(*keys).orderBy("_bkt")
-    buckets = rows.groupBy(*keys, "_bkt").agg(F.min(ts_us).alias("_first"), F.max(ts_us).alias("_last"))
-    gap = F.col("_first") - F.lag("_last").over(by_bucket)
-    starts = buckets.withColumn("_start", F.when(gap.isNull() | (gap > horizon_us), F.col("_bkt")))
-    renamed = {c: f"_seg_k{i}" for i, c in enumerate([*keys, "_bkt"])}
-    segments = starts.select(*[F.col(c).alias(renamed[c]) for c in renamed], F.max("_start").over(
-        by_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias(out))
-    cond = None
-    for c, alias in renamed.items():
-        term = F.col(c).eqNullSafe(F.col(alias))
-        cond = term if cond is None else cond & term
-    return rows.join(segments, cond).select(*df.columns, out)
-
-
 def replay_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], make_rule: Callable[[tuple], Rule],
                   schema: StructType, partitions: int | None = None, split_by: Sequence[str] = ()) -> DataFrame:
     """Run ``make_rule(key)`` over each key's rows in ``order`` and return the emitted rows.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us
+from eventlens.operators.segments import segment_by_gap
 
 
 def _cols(keys: Sequence[str] | str | None) -> list[str]:
@@ -150,15 +151,19 @@ def session_window(df: DataFrame, keys, aggs: Sequence[Column], gap: str, ts: st
     """Per-key sessions closed by inactivity: a gap of exactly ``gap`` stays in the session.
 
     ``session_start`` is the first row's time and ``session_end`` the last row's time plus the gap.
-    Spark merges sessions inside each input partition before the shuffle, so a busy key arrives at
-    its reducer as a handful of partial sessions, not as all of its rows.
+    A session is a gap segment (``segment_by_gap``), so the rows are simply aggregated per key and
+    segment: partial aggregation combines them map-side, and a busy key's sessions spread over
+    many tasks instead of being sorted together in one.
     """
-    out = df.groupBy(*_cols(keys), F.session_window(ts, gap).alias("session")).agg(*aggs)
-    rest = [c for c in out.columns if c != "session"]
-    keys_first = _cols(keys) + [c for c in rest if c not in _cols(keys)]
-    return out.select(*_cols(keys), F.col("session.start").alias("session_start"),
-                      F.col("session.end").alias("session_end"),
-                      *[c for c in keys_first if c not in _cols(keys)])
+    gap_us = duration_us(gap)
+    key_cols = _cols(keys)
+    rows = df.withColumn("_ts_us", F.unix_micros(F.col(ts)))
+    segmented = segment_by_gap(rows, key_cols, "_ts_us", gap_us, out="_session")
+    out = segmented.groupBy(*key_cols, "_session").agg(
+        F.min("_ts_us").alias("_first"), F.max("_ts_us").alias("_last"), *aggs)
+    names = [c for c in out.columns if c not in (*key_cols, "_session", "_first", "_last")]
+    return out.select(*key_cols, F.timestamp_micros("_first").alias("session_start"),
+                      F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"), *names)
 
 
 def global_window(df: DataFrame, keys, aggs: Sequence[Column]) -> DataFrame:

@@ -115,7 +115,7 @@ def test_match_once_expires_rows_past_their_wait(spark):
 
 
 def test_gap_segments_split_only_after_long_gaps(spark):
-    from eventlens.operators.rules import segment_by_gap
+    from eventlens.operators.segments import segment_by_gap
     rows = [("u", 0), ("u", 1_000), ("u", 2_500), ("u", 5_000), ("u", 5_000), ("v", 4_999), (None, 1), (None, 9_000)]
     df = spark.createDataFrame(rows, "user_id string, ts_us long")
     seg = segment_by_gap(df, ["user_id"], "ts_us", 2_000).collect()
