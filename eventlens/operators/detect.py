@@ -331,3 +331,40 @@ def match_once(pays: DataFrame, recs: DataFrame, pay_wait: str = "5 seconds",
     out = replay_by_key(both, ["tx_id"], ["ts_us", "side", "seq"], make, MATCH_ONCE_SCHEMA, split_by=["_segment"])
     return out.select("tx_id", "status", "pay_seq", F.timestamp_micros("pay_us").alias("pay_ts"), "receipt_seq",
                       F.timestamp_micros("receipt_us").alias("receipt_ts"))
+
+
+# --------------------------------------------------------------------------------------------
+# Running values for streams (batch uses eventlens.operators.running)
+# --------------------------------------------------------------------------------------------
+
+
+class RunningTotal(Rule):
+    """Emits ``(key, seq, ts_us, running_value)`` after each row; NULL values add 0."""
+
+    def __init__(self, key: tuple):
+        super().__init__(key)
+        self.total = 0
+
+    def on_row(self, row) -> list[tuple]:
+        if row.value is not None and row.value == row.value:
+            self.total += int(row.value)
+        return [(*self.key, row.seq, row.ts_us, self.total)]
+
+    def idle(self) -> bool:
+        return False
+
+
+class RunningFold(Rule):
+    """Emits ``(key, seq, folded)``: the seed followed by every text of the key so far."""
+
+    def __init__(self, key: tuple, seed: str):
+        super().__init__(key)
+        self.folded = seed
+
+    def on_row(self, row) -> list[tuple]:
+        if isinstance(row.text, str):
+            self.folded += row.text
+        return [(*self.key, row.seq, self.folded)]
+
+    def idle(self) -> bool:
+        return False

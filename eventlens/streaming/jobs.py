@@ -297,3 +297,28 @@ def processing_time_stream(records: DataFrame, size: str = "10 seconds", slide:
     window = F.window("proc_ts", size, slide) if slide else F.window("proc_ts", size)
     return _window_cols(stamped.groupBy(window.alias("window"), "key").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("value").alias("total")))
+
+
+RUNNING_TOTAL_SCHEMA = StructType([StructField("key", LongType()), StructField("seq", LongType()),
+                                   StructField("ts_us", LongType()), StructField("running_value", LongType())])
+RUNNING_FOLD_SCHEMA = StructType([StructField("key", LongType()), StructField("seq", LongType()),
+                                  StructField("folded", StringType())])
+
+
+def running_sum_stream(records: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    """Running total of value per key after each record, in (ts, seq) order, each row emitted once
+    its order is final. A key's total stays in state for as long as the stream runs."""
+    rows = (records.withColumn("ts", millis_ts("epoch_ms")).withWatermark("ts", lateness)
+            .withColumn("ts_us", F.unix_micros("ts")))
+    out = replay_stream(rows, ["key"], ["seq", "ts_us", "value"], ["ts_us", "seq"], detect.RunningTotal,
+                        RUNNING_TOTAL_SCHEMA)
+    return out.select("seq", "key", F.timestamp_micros("ts_us").alias("ts"), "running_value")
+
+
+def running_fold_stream(records: DataFrame, seed: str = "s", lateness: str = "1 minute") -> DataFrame:
+    """The seed followed by all of a key's texts so far, after each record (state grows per key)."""
+    rows = (records.withColumn("ts", millis_ts("epoch_ms")).withWatermark("ts", lateness)
+            .withColumn("ts_us", F.unix_micros("ts")))
+    make = functools.partial(detect.RunningFold, seed=seed)
+    out = replay_stream(rows, ["key"], ["seq", "ts_us", "text"], ["ts_us", "seq"], make, RUNNING_FOLD_SCHEMA)
+    return out.select("seq", "key", "folded")

@@ -56,8 +56,9 @@ def replay_stream(df: DataFrame, keys: Sequence[str], cols: Sequence[str], order
         else:
             state.update((pickle.dumps((rule, keep)),))
             wake = [t for t in ([keep[0][ts_idx] + 1] if keep else []) + [rule.next_deadline()] if t is not None]
-            wake_ms = -(-min(wake) // 1000)
-            state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
+            if wake:
+                wake_ms = -(-min(wake) // 1000)
+                state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
         if out:
             yield pd.DataFrame.from_records(out, columns=names)
 
