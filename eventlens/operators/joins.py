@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us
@@ -45,6 +45,37 @@ def interval_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_ts:
     return joined.select(*keys, *others)
 
 
+def interval_full_outer(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str,
+                        left_ts: str, right_ts: str, before: str, after: str) -> DataFrame:
+    """Full outer interval join in one pass: every matching pair once, plus every left row and every
+    right row that matches nothing, with the other side's columns NULL.
+
+    Left rows are copied to the (at most two) time buckets their interval touches and joined to the
+    right rows of the same key and bucket. A right row that matches nothing in its bucket matches
+    nothing at all. A left row matches nothing when none of its copies does; that is decided by one
+    window over the left row's id (unique, so evenly spread), which also keeps a single copy.
+    ``left_id`` and ``right_id`` must be unique and non-NULL.
+    """
+    lo, hi = duration_us(before), duration_us(after)
+    width = max(lo + hi, 1)
+    r = right.withColumn("_rb", _bucket(F.unix_micros(F.col(right_ts)), width))
+    l_us = F.unix_micros(F.col(left_ts))
+    lft = left.withColumn("_rb", F.explode(F.sequence(_bucket(l_us - F.lit(lo), width), _bucket(l_us + F.lit(hi), width),
+                                                      F.lit(width))))
+    gap = F.unix_micros(r[right_ts]) - F.unix_micros(lft[left_ts])
+    cond = [lft[k] == r[k] for k in on] + [lft["_rb"] == r["_rb"], gap >= F.lit(-lo), gap <= F.lit(hi)]
+    joined = lft.join(r, cond, "full_outer").select(
+        *[F.coalesce(lft[k], r[k]).alias(k) for k in on],
+        *[lft[c] for c in left.columns if c not in on], lft["_rb"].alias("_lb"),
+        *[r[c] for c in right.columns if c not in on])
+    owner = Window.partitionBy(F.coalesce(F.col(left_id), F.lit(-1) - F.col(right_id)))
+    matched_any = F.max(F.col(right_id).isNotNull().cast("int")).over(owner)
+    first_copy = F.row_number().over(owner.orderBy("_lb"))
+    keep = (F.col(left_id).isNull() | F.col(right_id).isNotNull()
+            | ((matched_any == 0) & (first_copy == 1)))
+    return (joined.withColumn("_keep", keep).where("_keep").drop("_keep", "_lb"))
+
+
 def window_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str, left_ts: str = "ts",
                 right_ts: str = "ts") -> DataFrame:
     """All pairs of left and right rows with equal keys in the same tumbling window.

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.predicates import is_payment
 from eventlens.operators import detect
-from eventlens.operators.joins import interval_join
-from eventlens.session import materialize
+from eventlens.operators.joins import interval_full_outer, interval_join
 from eventlens.sources.feeds import read_feed, seconds_ts
 from eventlens.sources.sinks import write_routed
 
@@ -53,30 +52,28 @@ def matched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with no receipt in time, judged per payment row."""
-    pays, recs = payments(spark, data_dir), receipts(spark, data_dir)
-    hit = match_pairs(pays, recs).select("pay_seq")
-    return pays.join(hit, "pay_seq", "left_anti").select(F.col("pay_seq").alias("seq"), "order_id", "tx_id", "pay_ts")
+    rows = reconcile(payments(spark, data_dir), receipts(spark, data_dir), with_order_id=True)
+    return rows.where(F.col("status") == "payment_only").select(F.col("pay_seq").alias("seq"), "order_id", "tx_id",
+                                                                "pay_ts")
 
 
 def unmatched_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts with no payment in time."""
-    pays, recs = payments(spark, data_dir), receipts(spark, data_dir)
-    hit = match_pairs(pays, recs).select("receipt_seq")
-    return recs.join(hit, "receipt_seq", "left_anti").select(F.col("receipt_seq").alias("seq"), "tx_id",
-                                                            "pay_channel", "receipt_ts")
-
-
-def reconcile(pays: DataFrame, recs: DataFrame, before: str = BEFORE, after: str = AFTER) -> DataFrame:
-    """The full outer match with a ``status`` of matched, payment_only or receipt_only."""
-    # The pairs feed three outputs; compute them once.
-    pairs = materialize(match_pairs(pays, recs, before, after))
-    pay_only = pays.join(pairs.select("pay_seq"), "pay_seq", "left_anti")
-    rec_only = recs.join(pairs.select("receipt_seq"), "receipt_seq", "left_anti")
-    cols = ["tx_id", "status", "pay_seq", "pay_ts", "receipt_seq", "receipt_ts", "pay_channel"]
-    return (pairs.withColumn("status", F.lit("matched")).select(*cols)
-            .unionByName(pay_only.withColumn("status", F.lit("payment_only")), allowMissingColumns=True)
-            .unionByName(rec_only.withColumn("status", F.lit("receipt_only")), allowMissingColumns=True)
-            .select(*cols))
+    rows = reconcile(payments(spark, data_dir), receipts(spark, data_dir))
+    return rows.where(F.col("status") == "receipt_only").select(F.col("receipt_seq").alias("seq"), "tx_id",
+                                                                "pay_channel", "receipt_ts")
+
+
+def reconcile(pays: DataFrame, recs: DataFrame, before: str = BEFORE, after: str = AFTER,
+              with_order_id: bool = False) -> DataFrame:
+    """The full outer match with a ``status`` of matched, payment_only or receipt_only, in one
+    join and one window (no intermediate is computed twice)."""
+    rows = interval_full_outer(pays, recs, ["tx_id"], "pay_seq", "receipt_seq", "pay_ts", "receipt_ts", before, after)
+    status = (F.when(F.col("pay_seq").isNotNull() & F.col("receipt_seq").isNotNull(), "matched")
+              .when(F.col("pay_seq").isNotNull(), "payment_only").otherwise("receipt_only"))
+    extra = ["order_id"] if with_order_id else []
+    return rows.select("tx_id", status.alias("status"), "pay_seq", "pay_ts", "receipt_seq", "receipt_ts", "pay_channel",
+                       *extra)
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
