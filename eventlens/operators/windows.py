@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us
-from eventlens.operators.segments import segment_by_gap
+from eventlens.operators.segments import bucket_segments
 
 
 def _cols(keys: Sequence[str] | str | None) -> list[str]:
@@ -147,23 +147,39 @@ def _sweep(panes: DataFrame, key_cols: list[str], sums: list[str], size_us: int,
                                                        F.lit(slide_us))).alias("_end"), *sums)
 
 
-def session_window(df: DataFrame, keys, aggs: Sequence[Column], gap: str, ts: str = "ts") -> DataFrame:
-    """Per-key sessions closed by inactivity: a gap of exactly ``gap`` stays in the session.
+def session_window(df: DataFrame, keys, measures: dict[str, Column], gap: str, ts: str = "ts",
+                   nullable_sums: Sequence[str] = ()) -> DataFrame:
+    """Per-key sessions closed by inactivity (a gap of exactly ``gap`` stays in the session), with
+    additive ``measures`` summed per session (``F.lit(1)`` counts rows; names in ``nullable_sums``
+    are NULL when every value is NULL).
 
     ``session_start`` is the first row's time and ``session_end`` the last row's time plus the gap.
-    A session is a gap segment (``segment_by_gap``), so the rows are simply aggregated per key and
-    segment: partial aggregation combines them map-side, and a busy key's sessions spread over
-    many tasks instead of being sorted together in one.
+    A session boundary can only fall at the first row of a ``gap``-wide time bucket, so rows are
+    first summed per (key, bucket), combined map-side before the only shuffle of rows; sessions are
+    then found and totalled on that small bucket table. No key's rows are sorted in one task.
     """
     gap_us = duration_us(gap)
     key_cols = _cols(keys)
-    rows = df.withColumn("_ts_us", F.unix_micros(F.col(ts)))
-    segmented = segment_by_gap(rows, key_cols, "_ts_us", gap_us, out="_session")
-    out = segmented.groupBy(*key_cols, "_session").agg(
-        F.min("_ts_us").alias("_first"), F.max("_ts_us").alias("_last"), *aggs)
-    names = [c for c in out.columns if c not in (*key_cols, "_session", "_first", "_last")]
-    return out.select(*key_cols, F.timestamp_micros("_first").alias("session_start"),
-                      F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"), *names)
+    nn = {n: f"_nn_{n}" for n in nullable_sums}
+    ts_us = F.unix_micros(F.col(ts))
+    per_row = [c.alias(n) for n, c in measures.items()] + [
+        F.when(measures[n].isNotNull(), 1).alias(nn[n]) for n in nullable_sums]
+    sums = list(measures) + list(nn.values())
+    rows = df.select(*key_cols, ts_us.alias("_ts_us"), *per_row)
+    buckets = (rows.withColumn("_bkt", F.col("_ts_us") - F.pmod(F.col("_ts_us"), F.lit(gap_us)))
+               .groupBy(*key_cols, "_bkt")
+               .agg(F.min("_ts_us").alias("_first"), F.max("_ts_us").alias("_last"),
+                    *[F.sum(n).alias(n) for n in sums]))
+    sessions = (bucket_segments(buckets, key_cols, gap_us, "_session")
+                .groupBy(*key_cols, "_session")
+                .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+                     *[F.sum(n).alias(n) for n in sums]))
+    results = []
+    for n in measures:
+        value = F.col(n).cast("long")
+        results.append(F.when(F.col(nn[n]) > 0, value).alias(n) if n in nn else F.coalesce(value, F.lit(0)).alias(n))
+    return sessions.select(*key_cols, F.timestamp_micros("_first").alias("session_start"),
+                           F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"), *results)
 
 
 def global_window(df: DataFrame, keys, aggs: Sequence[Column]) -> DataFrame:

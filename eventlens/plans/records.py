@@ -85,7 +85,8 @@ def keyed_sliding_sums(spark: SparkSession, data_dir: str, size: str = "10 secon
 
 
 def keyed_sessions(spark: SparkSession, data_dir: str, gap: str = "3 seconds") -> DataFrame:
-    out = session_window(keyed_records(spark, data_dir), ["key"], _count_and_total(), gap)
+    out = session_window(keyed_records(spark, data_dir), ["key"], {"n_rows": F.lit(1), "total": F.col("value")}, gap,
+                         nullable_sums=["total"])
     return out.select("key", "session_start", "session_end", "n_rows", "total")
 
 

@@ -127,10 +127,10 @@ def approx_item_reach(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_
 def user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
     """Per-user sessions closed by ``gap`` of inactivity, with event, view and purchase counts."""
     events = behavior_events(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("events"),
-            F.count(F.when(F.col("behavior") == "pv", 1)).alias("views"),
-            F.count(F.when(F.col("behavior") == "buy", 1)).alias("buys")]
-    return session_window(events, ["user_id"], aggs, gap)
+    measures = {"events": F.lit(1),
+                "views": F.when(F.col("behavior") == "pv", 1).otherwise(0),
+                "buys": F.when(F.col("behavior") == "buy", 1).otherwise(0)}
+    return session_window(events, ["user_id"], measures, gap)
 
 
 # Oracle SQL (DuckDB) over the raw feeds, used by the tests as an independent statement of each

@@ -27,7 +27,7 @@ def test_row_at_window_end_belongs_to_next_window(spark):
 
 def test_sessions_merge_at_exactly_the_gap(spark):
     df = with_ts_ms(spark.createDataFrame([("k", 0), ("k", 3_000), ("k", 6_001)], "key string, epoch_ms long"))
-    out = session_window(df, ["key"], [F.count(F.lit(1)).alias("n")], "3 seconds").orderBy("session_start").collect()
+    out = session_window(df, ["key"], {"n": F.lit(1)}, "3 seconds").orderBy("session_start").collect()
     assert [(r.session_start, r.session_end, r.n) for r in out] == [
         (ts_ms(0), ts_ms(6_000), 2), (ts_ms(6_001), ts_ms(9_001), 1)]
 
