@@ -11,12 +11,12 @@ import functools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from eventlens.functions.time import duration_us
 from eventlens.operators.rules import Rule, replay_by_key
 from eventlens.operators.segments import segment_by_gap
-from eventlens.session import materialize
+from eventlens.session import materialize, ship_package
 
 # --------------------------------------------------------------------------------------------
 # Click quota
@@ -164,17 +164,137 @@ LOGIN_ALERT_SCHEMA = StructType([StructField("user_id", StringType()), StructFie
                                  StructField("failures", LongType())])
 
 
-def login_fail_alerts(logins: DataFrame, max_failures: int = 2, within: str = "2 seconds") -> DataFrame:
+def login_fail_alerts(logins: DataFrame, max_failures: int = 2, within: str = "2 seconds",
+                      chunk: str = "1 minute") -> DataFrame:
     """Alerts ``(user_id, first_seq, first_fail_ts, last_fail_ts, failures)`` from login events
-    ``(seq, user_id, event_type, ts)``."""
-    within_us = duration_us(within)
-    rows = logins.select("seq", "user_id", "event_type", F.unix_micros("ts").alias("ts_us"))
-    # After a gap longer than `within` every run has expired, so such gaps split a user's rows.
+    ``(seq, user_id, event_type, ts)``.
+
+    A user's events are first cut at gaps longer than ``within`` (every run has expired there).
+    A burst without such a gap is then cut into time chunks of ``chunk`` (at least twice
+    ``within``), replayed in parallel: a run open at a chunk boundary can only hold the previous
+    chunk's last one or last ``max_failures`` failures, so each chunk is replayed from each of its
+    few possible entry states, and a walk over the chunks' exit states (one small row per chunk
+    and entry) picks the entry that really happened. One account's burst therefore spreads over
+    as many tasks as it has chunks.
+    """
+    within_us, chunk_us = duration_us(within), duration_us(chunk)
+    if chunk_us < 2 * within_us:
+        raise ValueError("chunk must be at least twice the run window")
+    rows = logins.select("seq", "user_id", F.coalesce(F.col("event_type") == "fail", F.lit(False)).alias("is_fail"),
+                         F.unix_micros("ts").alias("ts_us"))
     rows = segment_by_gap(rows, ["user_id"], "ts_us", within_us)
-    make = functools.partial(LoginFailRuns, max_failures=max_failures, within_us=within_us)
-    out = replay_by_key(rows, ["user_id"], ["ts_us", "seq"], make, LOGIN_ALERT_SCHEMA, split_by=["_segment"])
-    return out.select("user_id", "first_seq", F.timestamp_micros("first_fail_us").alias("first_fail_ts"),
-                      F.timestamp_micros("last_fail_us").alias("last_fail_ts"), "failures")
+    rows = rows.withColumn("_chunk", F.col("ts_us") - F.pmod(F.col("ts_us"), F.lit(chunk_us)))
+    group = ["user_id", "_segment", "_chunk"]
+    # The last `max_failures` failures of each chunk are the possible open runs entering the next.
+    latest = Window.partitionBy(*group).orderBy(F.col("ts_us").desc(), F.col("seq").desc())
+    tails = (rows.where("is_fail").withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= max_failures)
+             .groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("ts_us", "seq"))).alias("_tail"))
+             .select("user_id", "_segment", (F.col("_chunk") + F.lit(chunk_us)).alias("_chunk"), "_tail"))
+    framed = rows.join(tails, group, "left").withColumn(
+        "_first_chunk", F.col("_chunk") == F.col("_segment") - F.pmod(F.col("_segment"), F.lit(chunk_us)))
+    make = functools.partial(_login_chunk_variants, needed=max_failures + 1, within_us=within_us)
+    ordered = framed.repartition(*group).sortWithinPartitions(*group, "ts_us", "seq")
+    ship_package(logins.sparkSession)
+    replayed = materialize(ordered.mapInPandas(make, _LOGIN_CHUNK_SCHEMA))
+    exits = replayed.where(F.col("kind") == "exit").select(*group, "variant", "exit_code")
+    chosen = (exits.repartition("user_id", "_segment").sortWithinPartitions("user_id", "_segment", "_chunk", "variant")
+              .mapInPandas(_choose_login_variants, "user_id string, _segment long, _chunk long, variant int"))
+    alerts = replayed.where(F.col("kind") == "alert").join(chosen, [*group, "variant"])
+    return alerts.select("user_id", "first_seq", F.timestamp_micros("first_fail_us").alias("first_fail_ts"),
+                         F.timestamp_micros("last_fail_us").alias("last_fail_ts"), "failures")
+
+
+_LOGIN_CHUNK_SCHEMA = StructType([
+    StructField("kind", StringType()), StructField("user_id", StringType()), StructField("_segment", LongType()),
+    StructField("_chunk", LongType()), StructField("variant", IntegerType()), StructField("exit_code", IntegerType()),
+    StructField("first_seq", LongType()), StructField("first_fail_us", LongType()),
+    StructField("last_fail_us", LongType()), StructField("failures", LongType())])
+
+
+def _login_chunk_variants(batches, needed: int, within_us: int):
+    """Replay each chunk from each possible entry run: variant 0 enters with no open run; variant
+    k > 0 enters with a run made of the previous chunk's last k failures. Emits the alerts of
+    every variant and, per variant, the exit code: 0 for no open run, k for a run made of this
+    chunk's last k failures."""
+    import pandas as pd
+
+    def replay(key, events, entry, variant):
+        run = list(entry) if entry else None
+        out, fails = [], []
+        for seq, ts_us, is_fail in events:
+            if run is not None and ts_us > run[1] + within_us:
+                run = None
+            if not is_fail:
+                run = None
+                continue
+            fails.append(seq)
+            if run is None:
+                run = [seq, ts_us, 0]
+            run[2] += 1
+            if run[2] >= needed:
+                out.append(("alert", *key, variant, None, run[0], run[1], ts_us, run[2]))
+                run = None
+        code = 0 if run is None else run[2]
+        out.append(("exit", *key, variant, code, None, None, None, None))
+        return out
+
+    def flush(key, events, tail, first_chunk):
+        rows = replay(key, events, None, 0)
+        if not first_chunk and tail is not None:
+            tail = [(int(t["ts_us"]), int(t["seq"])) for t in tail]
+            for k in range(1, min(len(tail), needed - 1) + 1):
+                ts0, seq0 = tail[-k]
+                rows += replay(key, events, (seq0, ts0, k), k)
+        return rows
+
+    names = _LOGIN_CHUNK_SCHEMA.names
+    key, events, tail, first = None, [], None, True
+    for pdf in batches:
+        out = []
+        for user, seg, chunk, seq, ts_us, is_fail, tl, fc in zip(
+                pdf["user_id"], pdf["_segment"], pdf["_chunk"], pdf["seq"], pdf["ts_us"], pdf["is_fail"],
+                pdf["_tail"], pdf["_first_chunk"]):
+            k = (user, int(seg), int(chunk))
+            if k != key:
+                if key is not None:
+                    out.extend(flush(key, events, tail, first))
+                key, events, tail, first = k, [], tl, bool(fc)
+            events.append((int(seq), int(ts_us), bool(is_fail)))
+        if out:
+            yield pd.DataFrame.from_records(out, columns=names)
+    if key is not None:
+        yield pd.DataFrame.from_records(flush(key, events, tail, first), columns=names)
+
+
+def _choose_login_variants(batches):
+    """Walk each burst's chunks in order: the first enters with no open run, each next one with
+    the exit code of the variant chosen for the chunk before it."""
+    import pandas as pd
+    state = {"burst": None, "chunk": None, "entry": 0, "exits": {}}
+    out = []
+
+    def close_chunk():
+        if state["chunk"] is not None:
+            out.append((*state["burst"], state["chunk"], state["entry"]))
+            state["entry"] = state["exits"].get(state["entry"], 0)
+
+    for pdf in batches:
+        for user, seg, chunk, variant, code in zip(pdf["user_id"], pdf["_segment"], pdf["_chunk"], pdf["variant"],
+                                                   pdf["exit_code"]):
+            burst = (user, int(seg))
+            if burst != state["burst"]:
+                close_chunk()
+                state.update(burst=burst, chunk=None, entry=0, exits={})
+            if int(chunk) != state["chunk"]:
+                close_chunk()
+                state.update(chunk=int(chunk), exits={})
+            state["exits"][int(variant)] = int(code)
+        if out:
+            yield pd.DataFrame.from_records(out, columns=["user_id", "_segment", "_chunk", "variant"])
+            out.clear()
+    close_chunk()
+    if out:
+        yield pd.DataFrame.from_records(out, columns=["user_id", "_segment", "_chunk", "variant"])
 
 
 # --------------------------------------------------------------------------------------------

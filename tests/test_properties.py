@@ -165,3 +165,28 @@ def test_match_once_matches_loop(spark, events, seed):
         "receipt_ts", F.timestamp_seconds("epoch_s"))
     got = sorted(((x.tx_id, x.status, x.pay_seq, x.receipt_seq) for x in detect.match_once(p, r).collect()), key=repr)
     assert got == match_by_loop(pays, recs, 5, 3)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["u", "v"]), st.sampled_from(["fail", "fail", "fail", "fail", "success"]),
+                          st.integers(0, 30_000)), min_size=1, max_size=80), st.integers(0, 1000))
+def test_login_alerts_split_into_chunks_match_loop(spark, events, seed):
+    """Dense bursts over many 4-second chunks: the chunked replay must equal the plain loop."""
+    rows = [(i, u, k, t) for i, (u, k, t) in enumerate(events)]
+    df = _shuffled(spark, rows, "seq long, user_id string, event_type string, epoch_ms long", seed)
+    df = df.withColumn("ts", F.timestamp_millis("epoch_ms"))
+    out = detect.login_fail_alerts(df, chunk="4 seconds").select(
+        "user_id", "first_seq", F.unix_millis("first_fail_ts").alias("a"), F.unix_millis("last_fail_ts").alias("b"))
+    got = sorted((r.user_id, r.first_seq, r.a, r.b) for r in out.collect())
+    assert got == login_by_loop(rows, 2_000)
+
+
+def test_login_dense_burst_across_chunks(spark):
+    """Failures every 350 ms for a minute, with a success every 17th event."""
+    rows = [(i, "u", "success" if i % 17 == 16 else "fail", i * 350) for i in range(172)]
+    df = spark.createDataFrame(rows, "seq long, user_id string, event_type string, epoch_ms long").withColumn(
+        "ts", F.timestamp_millis("epoch_ms"))
+    for chunk in ("4 seconds", "9 seconds", "1 minute"):
+        out = detect.login_fail_alerts(df, chunk=chunk).select(
+            "user_id", "first_seq", F.unix_millis("first_fail_ts").alias("a"), F.unix_millis("last_fail_ts").alias("b"))
+        assert sorted((r.user_id, r.first_seq, r.a, r.b) for r in out.collect()) == login_by_loop(rows, 2_000)
