@@ -97,23 +97,27 @@ def click_quota(clicks: DataFrame, limit: int = 100, period: str = "1 day",
     # The periods feed two branches below; compute the sequential step once.
     periods = materialize(replay_by_key(per_second, keys, ["ts_us"],
                                         functools.partial(QuotaPeriods, period_us=period_us), _PERIOD_SCHEMA))
-    placed = rows.join(periods, [*keys, "ts_us"])
-    # Only a second that straddles the alert position needs the order of its clicks by seq, and
-    # only its first `alert_pos` clicks; row_number() <= k is limited per task before the shuffle.
+    # Seconds whose clicks all share one status take it straight from the period table. Only a
+    # second that straddles the alert position needs its clicks ordered by seq, and only its first
+    # `alert_pos` clicks (row_number() <= k is limited per task before the shuffle); those rows
+    # are found through the small table of straddling seconds, so the full click table is shuffled
+    # once, for the join with the periods.
     straddles = (F.col("prior") < alert_pos) & (F.col("prior") + F.col("n") > limit + 1)
+    extra = [c for c in clicks.columns if c not in ("seq", *keys, "ts")]
+    plain = rows.join(periods.where(~straddles), [*keys, "ts_us"]).withColumn(
+        "_pos", F.when(F.col("prior") + F.col("n") <= limit + 1, F.lit(1)).otherwise(F.lit(alert_pos + 1)))
+    split = rows.join(periods.where(straddles).select(*keys, "ts_us", "prior"), [*keys, "ts_us"])
     in_second = Window.partitionBy(*keys, "ts_us").orderBy("seq")
-    ranked = (placed.where(straddles).select("seq", *keys, "ts_us", "prior")
+    ranked = (split.select("seq", *keys, "ts_us", "prior")
               .withColumn("_r", F.row_number().over(in_second))
               .where(F.col("_r") <= alert_pos)
-              .select("seq", (F.col("prior") + F.col("_r")).alias("_pos")))
-    with_pos = placed.join(ranked, "seq", "left")
-    position = (F.when(F.col("prior") + F.col("n") <= limit + 1, F.lit(1))
-                .when(F.col("prior") >= alert_pos, F.lit(alert_pos + 1))
-                .otherwise(F.coalesce(F.col("_pos"), F.lit(alert_pos + 1))))
-    status = (F.when(position <= limit + 1, "passed").when(position == alert_pos, "alert").otherwise("blocked"))
-    extra = [c for c in clicks.columns if c not in ("seq", *keys, "ts")]
-    return with_pos.select("seq", *keys, "ts", *extra, status.alias("status"),
-                           F.when(position == alert_pos, F.col("_pos") - 1).alias("clicks_before"))
+              .select("seq", (F.col("prior") + F.col("_r")).alias("_ranked")))
+    split = split.join(ranked, "seq", "left").withColumn("_pos", F.coalesce("_ranked", F.lit(alert_pos + 1)))
+    cols = ["seq", *keys, "ts", *extra, "_pos"]
+    both = plain.select(*cols).unionByName(split.select(*cols))
+    status = (F.when(F.col("_pos") <= limit + 1, "passed").when(F.col("_pos") == alert_pos, "alert").otherwise("blocked"))
+    return both.select("seq", *keys, "ts", *extra, status.alias("status"),
+                       F.when(F.col("_pos") == alert_pos, F.col("_pos") - 1).alias("clicks_before"))
 
 
 # --------------------------------------------------------------------------------------------
