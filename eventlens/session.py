@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")
 
 

@@ -28,10 +28,8 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.driver.memory": "6g",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="eventlens-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
