@@ -22,33 +22,41 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch"
 
 
-def _finish(query) -> None:
+def _finish(query):
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+    return query
+
+
+def rows_dropped_as_late(query) -> int:
+    """Rows the query's stateful operators dropped for arriving behind the watermark."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
 
 
 def run_to_table(result: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
-                 available_now: bool = True, name: str | None = None) -> None:
-    """Process all available input into a Parquet table and stop (restartable from ``checkpoint``)."""
+                 available_now: bool = True, name: str | None = None):
+    """Process all available input into a Parquet table and stop (restartable from ``checkpoint``).
+    Returns the finished query, whose progress reports, for example, rows dropped as late."""
     writer = (result.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode(output_mode))
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    _finish(writer.start())
+    return _finish(writer.start())
 
 
 def run_batches(result: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                output_mode: str = "append", available_now: bool = True) -> None:
+                output_mode: str = "append", available_now: bool = True):
     """Process all available input, handing each micro-batch to ``handler(df, batch_id)``."""
     writer = (result.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
               .outputMode(output_mode))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    _finish(writer.start())
+    return _finish(writer.start())
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
