@@ -25,6 +25,11 @@ class Parsed:
     rows: DataFrame
     quarantine: DataFrame
 
+    def write(self, rows_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
+        """Write the parsed rows and the quarantined lines, each as its own Parquet table."""
+        self.rows.write.mode(mode).parquet(rows_path)
+        self.quarantine.write.mode(mode).parquet(quarantine_path)
+
 
 def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """One row per line of the text files under ``path``: a single ``value`` column."""

@@ -37,6 +37,10 @@ def test_csv_lines_are_parsed_or_quarantined(spark):
     rows = parsed.rows.collect()
     assert len(rows) == 1 and rows[0].city is None and rows[0].user_id == 11
     assert parsed.quarantine.count() == 3
+    from eventlens.session import scratch_path
+    work = scratch_path(spark, "ingest-write-test")
+    parsed.write(f"{work}/rows", f"{work}/bad")
+    assert spark.read.parquet(f"{work}/rows").count() == 1 and spark.read.parquet(f"{work}/bad").count() == 3
 
 
 def test_access_log_lines(spark):
