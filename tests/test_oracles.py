@@ -71,12 +71,14 @@ def test_matches_oracle(spark, name, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,check", [
     ("approx_unique_visitors", shop.UNIQUE_VISITORS_HOURLY_SQL),
     ("approx_item_reach", None),
 ])
-def test_approximate_distinct_within_five_percent(spark, sf001, name, check):
+def test_approximate_distinct_within_five_percent(spark, folder, name, check):
     from oracle import duck
+    sf001 = os.path.join(data_root(), folder)
     if name == "approx_unique_visitors":
         got = {r.window_start: r.uv_approx for r in shop.approx_unique_visitors(spark, sf001).collect()}
         want = {row[0]: row[2] for row in duck(sf001).execute(check).fetchall()}
