@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from eventlens.operators.segments import segment_by_gap
 from eventlens.session import ship_package
 
-__all__ = ["Rule", "replay_by_key", "replay_rows", "segment_by_gap"]
+__all__ = ["Rule", "replay_by_key", "segment_by_gap"]
 
 
 class Rule:
@@ -92,11 +92,3 @@ def replay_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], make
         return _scan_partition(batches, groups, make_rule, names, len(keys))
 
     return ordered.mapInPandas(scan, schema)
-
-
-def replay_rows(rows: pd.DataFrame, keys: Sequence[str], order: Sequence[str],
-                make_rule: Callable[[tuple], Rule], names: list[str]) -> pd.DataFrame:
-    """Run a rule over an in-memory frame (used for a key's buffered rows in streaming state)."""
-    rows = rows.sort_values([*keys, *order], kind="stable")
-    parts = list(_scan_partition(iter([rows]), keys, make_rule, names))
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=names)
