@@ -6,10 +6,10 @@ All times in this library are UTC instants; the session zone is pinned to UTC so
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
-import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,21 +79,28 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of every executor (once per context).
 
-    The package folder is zipped and added with ``addPyFile``, so jobs that run Python on the
-    executors do not depend on how the executors' Python path is set up.
+    The package is zipped in memory, written under the shared checkpoint folder through Hadoop's
+    file system API, and added with ``addPyFile``, so jobs that run Python on the executors do not
+    depend on how the executors' Python path is set up.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        # addPyFile ships a driver-side file to every executor itself.
-        folder = tempfile.mkdtemp(prefix="eventlens-pkg-")
-    else:
-        folder = root.removeprefix("file:") + f"/eventlens/package-{uuid.uuid4().hex[:12]}"
-        os.makedirs(folder, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(folder, "eventlens"), "zip", os.path.dirname(package_dir),
-                                  os.path.basename(package_dir))
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{checkpoint_root(spark)}/eventlens/package-{uuid.uuid4().hex[:12]}/eventlens.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
