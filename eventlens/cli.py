@@ -18,7 +18,7 @@ JOBS = {
                 "hourly_traffic", "approx_unique_visitors", "approx_item_reach", "user_sessions",
                 "category_conversion_hourly"]),
         (ads, ["ad_clicks_by_province", "click_quota_status", "click_blacklist_alerts", "quota_passed_clicks",
-               "clean_province_clicks"]),
+               "clean_province_clicks", "province_click_share"]),
         (marketing, ["marketing_total", "marketing_by_channel", "marketing_unique_users", "marketing_channel_report"]),
         (weblog, ["ingest_access_log", "url_view_counts", "hot_urls"]),
         (logins, ["login_fail_alerts", "login_attack_sources"]),

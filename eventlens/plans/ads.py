@@ -149,3 +149,25 @@ SELECT make_timestamp((end_s - 3600) * 1000000) AS window_start, make_timestamp(
        province, count(*) AS clicks
 FROM fanned GROUP BY end_s, province
 """
+
+
+def province_click_share(spark: SparkSession, data_dir: str, size: str = "1 hour", limit: int = QUOTA_LIMIT,
+                         period: str = QUOTA_PERIOD) -> DataFrame:
+    """Per province and hour: all clicks, clicks that pass the quota, and the passed share, to size
+    click fraud by region."""
+    statuses = quota_statuses(spark, data_dir, limit, period)
+    passed = F.col("status") == "passed"
+    out = statuses.groupBy(F.window("ts", size).alias("window"), "province").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count(F.when(passed, 1)).alias("passed"))
+    return out.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "province", "clicks", "passed", (F.col("passed") / F.col("clicks")).alias("passed_share"))
+
+
+PROVINCE_CLICK_SHARE_SQL = f"""
+WITH RECURSIVE {_QUOTA_CTE}
+SELECT make_timestamp((epoch_s // 3600) * 3600 * 1000000) AS window_start,
+       make_timestamp((epoch_s // 3600 + 1) * 3600 * 1000000) AS window_end, province,
+       count(*) AS clicks, count(*) FILTER (WHERE status = 'passed') AS passed,
+       count(*) FILTER (WHERE status = 'passed') / count(*) AS passed_share
+FROM labelled GROUP BY epoch_s // 3600, province
+"""

@@ -59,6 +59,7 @@ CASES = {
     "category_conversion_hourly": (shop.category_conversion_hourly, shop.CATEGORY_CONVERSION_HOURLY_SQL),
     "login_attack_sources": (logins.login_attack_sources, logins.LOGIN_ATTACK_SOURCES_SQL),
     "payment_latency_daily": (orders.payment_latency_daily, orders.PAYMENT_LATENCY_DAILY_SQL),
+    "province_click_share": (ads.province_click_share, ads.PROVINCE_CLICK_SHARE_SQL),
 }
 
 
