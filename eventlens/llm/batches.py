@@ -47,3 +47,19 @@ def map_texts(rows: DataFrame, schema: str, step: Callable[[], Callable[[pa.Reco
                 yield on_slice(part)
 
     return rows.mapInArrow(run, schema)
+
+
+def filter_texts(rows: DataFrame, step: Callable[[], Callable[[list[str]], list[bool]]], column: str = "text") -> DataFrame:
+    """The rows, all columns as they are, whose text ``step()`` keeps; NULL counts as empty. No shuffle."""
+    ship_package(rows.sparkSession)
+    at = rows.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keeps = step()
+        for batch in batches:
+            names = batch.schema.names
+            for part in slices(batch.rename_columns([str(k) for k in range(len(names))]), str(at)):
+                keep = keeps([x or "" for x in part.column(at).to_pylist()])
+                yield part.filter(pa.array(keep, pa.bool_())).rename_columns(names)
+
+    return rows.mapInArrow(run, rows.schema)

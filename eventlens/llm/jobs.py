@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, exact_dedup
+from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +27,28 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which copy of its text stays and how many there are."""
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Network:
+    """Learn from labelled documents, holding out every third fold of ids."""
+    docs = table(spark, folder, "documents").filter(toxicity.fold("doc_id", 3) != 1).select("doc_id", "text")
+    return toxicity.learn(docs.join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity."""
+    scored = toxicity.score_texts(table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", (toxicity.fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; one fifth of the ids is held out of learning."""
+    docs = table(spark, folder, "documents")
+    dictionaries = language.learn(docs.filter(toxicity.fold("doc_id", 5) != 0))
+    return language.identify(docs, dictionaries).select(
+        "doc_id", (toxicity.fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", F.col("sure"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
