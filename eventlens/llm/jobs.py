@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, toxicity
+from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, main_text, toxicity, warc
+from eventlens.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +53,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(table(spark, folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, equal ones as revisits, and list the records as read back."""
+    return warc.archive_round_trip(table(spark, folder, "pages"), scratch_path(spark, "archives"))

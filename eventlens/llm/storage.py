@@ -45,10 +45,10 @@ def read_at(folder: str, name: str, start: int, size: int) -> bytes:
 
 
 def file_blocks(files: DataFrame, most: int = BLOCK_BYTES) -> DataFrame:
-    """``file, block, start, size`` of every block of ``file, bytes`` rows, dealt out evenly."""
+    """``file, bytes, block, start, size`` of every block of ``file, bytes`` rows, dealt out evenly."""
     return (files.filter("bytes > 0")
             .selectExpr("file", "bytes", f"explode(sequence(0L, (bytes - 1) div {most})) AS block")
-            .selectExpr("file", "block", f"block * {most} AS start", f"least({most}L, bytes - block * {most}) AS size")
+            .selectExpr("file", "bytes", "block", f"block * {most} AS start", f"least({most}L, bytes - block * {most}) AS size")
             .repartition("file", "block"))
 
 
