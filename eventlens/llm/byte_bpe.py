@@ -137,14 +137,16 @@ def encode_documents(docs: DataFrame, model: bytes, id_column: str = "doc_id", t
 
 
 def round_trip(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text",
-               pattern: str = SPLIT_PATTERN) -> DataFrame:
+               pattern: str = SPLIT_PATTERN, with_ids: bool = False) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: a digest of each text's ids and of the bytes they
-    decode to, to check a tokeniser without storing its output. Rows as for ``encode_documents``."""
+    decode to, to check a tokeniser without storing its output; ``with_ids`` adds ``ids``. Rows as for
+    ``encode_documents``."""
     def digest(coder: ByteBpe, text: str, ids: bytes) -> tuple:
-        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()
+        digests = hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()
+        return len(ids) // 4, *digests, *[ids] * with_ids
 
     return _coded(docs, model, id_column, text_column, pattern,
-                  "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
+                  "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * with_ids, digest)
 
 
 def decode_documents(encoded: DataFrame, model: bytes, id_column: str = "doc_id") -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, main_text, toxicity, warc
+from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, main_text, similar_texts, toxicity, warc
 from eventlens.session import scratch_path
 
 
@@ -63,3 +63,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, equal ones as revisits, and list the records as read back."""
     return warc.archive_round_trip(table(spark, folder, "pages"), scratch_path(spark, "archives"))
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents alike in 90 % of their three-word n-grams, grouped over all links."""
+    return similar_texts.similar_documents(table(spark, folder, "documents"), words=3, percent=90)

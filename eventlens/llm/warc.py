@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import text_or_empty
+from eventlens.llm.batches import map_texts, text_or_empty
 from eventlens.llm.storage import BLOCK_BYTES, NewFile, file_blocks, read_at
 from eventlens.session import materialize, ship_package
 
@@ -32,13 +33,20 @@ _LENGTH = re.compile(rb"\r\nContent-Length: *(\d{1,18})\r\n", re.I)
 
 
 def with_revisits(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", least_bytes: int = 0) -> DataFrame:
-    """``page_id, url, html, digest, refers_to``: of equal payloads of ``least_bytes`` or more, all but the
-    one with the smallest id refer to that."""
+    """``page_id, url, digest, packed, refers_to``: of equal payloads of ``least_bytes`` or more, all but the
+    one with the smallest id refer to that. ``packed`` is the payload deflated, as it goes through a shuffle."""
     rows = pages.select(F.col(id_column).alias("page_id"), F.col("url").cast("string").alias("url"), text_or_empty(html_column).alias("html"))
-    rows = rows.withColumn("digest", F.sha1("html"))
+    rows = rows.select("page_id", "url", F.sha1("html").alias("digest"), "html")
     first = rows.filter(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
     refers = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
-    return rows.join(first, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
+
+    def pack(part: pa.RecordBatch) -> pa.RecordBatch:
+        packed = pa.array([zlib.compress(x.encode(), 1) for x in part.column(3).to_pylist()], pa.binary())
+        return pa.RecordBatch.from_arrays([*part.columns[:3], packed], names=["page_id", "url", "digest", "packed"])
+
+    kind = rows.schema["page_id"].dataType.simpleString()
+    packed = map_texts(rows, f"page_id {kind}, url string, digest string, packed binary", lambda: pack, "html")
+    return packed.join(first, "digest", "left").select("page_id", "url", "digest", "packed", refers.alias("refers_to"))
 
 
 def record(page_id: object, url: str | None, page: bytes, digest: bytes, refers_to: object, date: str) -> bytes:
@@ -62,9 +70,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, made = None, []
         for batch in batches:
-            for page_id, url, page, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for page_id, url, digest, packed, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 out = out or NewFile(folder, ".warc")
-                out.write(record(page_id, url, page, bytes.fromhex(digest), refers_to, date))
+                out.write(record(page_id, url, zlib.decompress(packed), bytes.fromhex(digest), refers_to, date))
                 if out.tell() >= file_bytes:
                     made.append((out.name, out.tell()))
                     out = out.close()
@@ -76,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
     ship_package(pages.sparkSession)
     # Computed once: a second evaluation would write the archives again.
-    return materialize(pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(write, "file string, bytes long"))
+    return materialize(pages.mapInArrow(write, "file string, bytes long"))
 
 
 def successor(data: bytes, at: int) -> int | None:
