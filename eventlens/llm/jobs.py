@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, main_text, similar_texts, toxicity, warc
+from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, main_text, repeated_spans, similar_texts, toxicity, warc
 from eventlens.session import scratch_path
 
 
@@ -30,6 +30,13 @@ def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how much of it repeats earlier passages, and a digest of what stays."""
+    return repeated_spans.without_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["size"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Network:
     """Learn from labelled documents, holding out every third fold of ids."""
     docs = table(spark, folder, "documents").filter(toxicity.fold("doc_id", 3) != 1).select("doc_id", "text")
