@@ -28,7 +28,7 @@ from eventlens.llm.suffix_sort import sort_suffixes
 from eventlens.session import scratch_path, ship_package
 
 #: Text bytes hashed at once; small enough for a processor's cache.
-HASHED_BYTES = 1 << 18
+HASHED_BYTES = 1 << 17
 #: Stretches that a task collects before it combines equal ones and passes them on.
 COMBINED = 1 << 20
 #: Different stretches of one anchor that are sorted together.
@@ -58,9 +58,11 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).astype(np.uint64)
     short, width = hashes, 8
     while width < block:
-        short, hashes, width = hashes, _mixed(hashes[:-width], hashes[width:]), 2 * width
+        if 2 * width == block:  # anchors are three quarters of a block long
+            short = _mixed(hashes[:-width // 2], hashes[width // 2:])
+        hashes, width = _mixed(hashes[:-width], hashes[width:]), 2 * width
     # The smallest short string of each window; of equal ones the first.
-    reach, least, held = length - block // 2 + 1, short & np.uint64(0xFFFFFFFF00000000), 1
+    reach, least, held = length - 3 * block // 4 + 1, short & np.uint64(0xFFFFFFFF00000000), 1
     least |= np.arange(len(short), dtype=np.uint64)
     while held < reach:
         step = min(held, reach - held)
@@ -86,12 +88,15 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def repeats(rows: np.ndarray, *kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Flags of the rows that have an equal one (all of ``kind``) earlier, and of one row of each kind, the earliest."""
-    order = np.lexsort((rows["start"], rows["doc"], *kind))
-    new = np.append(True, np.any([k[order[1:]] != k[order[:-1]] for k in kind], axis=0))[:len(rows)]
+    order = np.argsort(kind[0])
+    again = np.diff(kind[0][order]) == 0
+    order = order[np.append(again, False)[:len(rows)] | np.append(False, again)[:len(rows)]]  # the others have no equal
+    order = order[np.lexsort((rows["start"][order], rows["doc"][order], *(k[order] for k in kind)))]
+    new = np.append(True, np.any([k[order[1:]] != k[order[:-1]] for k in kind], axis=0))[:len(order)]
     first = order[new][np.cumsum(new) - 1]
-    later, one = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
+    later, one = np.zeros(len(rows), bool), np.ones(len(rows), bool)
     later[order] = (rows["doc"][order] != rows["doc"][first]) | (rows["start"][order] != rows["start"][first])
-    one[order[new]] = True
+    one[order[~new]] = False
     return later, one
 
 
@@ -215,13 +220,14 @@ def _single_windows(cut: DataFrame, length: int) -> DataFrame:
 def _sorted_windows(cut: DataFrame, length: int) -> DataFrame:
     """Step 2: sort the suffixes that start in the stretches of each anchor."""
     def settle(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        doc, version, start, n, _, data = zip(*rows)
+        doc, version, start, n, anchor, data = zip(*rows)
         n, at = np.array(n, np.int64), np.cumsum([0, *map(len, data[:-1])])
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         windows = np.zeros(len(within), STRETCH)
         windows["doc"], windows["version"] = np.repeat(np.array(doc, np.int64), n), np.repeat(np.array(version, np.int32), n)
         windows["start"], windows["n"] = np.repeat(np.array(start, np.int64), n) + within, 1
-        order, border = sort_suffixes(b"".join(data) + bytes(length + 8), np.repeat(at, n) + within, length)
+        groups = np.repeat(np.append(True, np.diff(np.array(anchor, np.int64)) != 0), n) & (within == 0)
+        order, border = sort_suffixes(b"".join(data) + bytes(length + 8), np.repeat(at, n) + within, length, groups=groups)
         kind = np.zeros(len(within), np.int64)
         kind[order] = np.cumsum(border)
         later, _ = repeats(windows, kind)

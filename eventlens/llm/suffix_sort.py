@@ -11,11 +11,12 @@ from __future__ import annotations
 import numpy as np
 
 #: Bytes that quicksort looks at before tries take over.
-SHALLOW = 64
+SHALLOW = 80
 
 
-def multikey_quicksort(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order suffixes by their first ``depth`` bytes, a multiple of eight.
+def multikey_quicksort(data: bytes, starts: np.ndarray, depth: int, groups: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Order suffixes by their first ``depth`` bytes, a multiple of eight; ``groups`` flags where a new group
+    begins, if each group is to be ordered by itself.
 
     Returns the order and the border flags: True where a suffix differs from the one before it. All
     segments are partitioned at once, each by its own pivot; the part that equals the pivot goes on with
@@ -23,10 +24,11 @@ def multikey_quicksort(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.
     """
     words = np.ndarray((len(data) - 7,), ">u8", data, strides=(1,))
     order = np.arange(len(starts))
-    border = np.zeros(len(starts), bool)
+    border = np.zeros(len(starts), bool) if groups is None else groups.copy()
     border[:1] = True
     passed = np.zeros(len(starts), np.int64)
-    active = np.arange(len(starts) if len(starts) > 1 else 0)  # places in the order that are not settled yet
+    cuts = np.append(border, True)
+    active = np.flatnonzero(~(cuts[:-1] & cuts[1:]))  # places in the order that are not settled yet
     while len(active):
         first = np.flatnonzero(border[active])
         size = np.diff(np.append(first, len(active)))
@@ -84,10 +86,12 @@ def blind_trie_sort(suffixes: list[bytes]) -> list[list[int]]:
     return found
 
 
-def sort_suffixes(data: bytes, starts: np.ndarray, depth: int, shallow: int = SHALLOW) -> tuple[np.ndarray, np.ndarray]:
-    """Order suffixes by their first ``depth`` bytes; the flags tell where each class of equal ones begins."""
+def sort_suffixes(data: bytes, starts: np.ndarray, depth: int, shallow: int = SHALLOW,
+                  groups: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Order suffixes by their first ``depth`` bytes, group by group; the flags tell where each class of equal
+    ones begins."""
     shallow = min(shallow, depth) // 8 * 8
-    order, border = multikey_quicksort(data, starts, shallow)
+    order, border = multikey_quicksort(data, starts, shallow, groups)
     first = np.flatnonzero(border)
     size = np.diff(np.append(first, len(order)))
     if shallow < depth:
