@@ -1,30 +1,35 @@
 """Joining documents whose sets of word n-grams are alike, by a prefix tree.
 
-Every n-gram is a 64-bit hash, and a document's set is the sorted list of its hashes. Two sets that are
-alike enough differ in at most d n-grams; with the range of hashes cut into d + 1 parts, at least one
-part of theirs is equal. Sets that share such a part, directly or through others, form a cluster, and
-only clusters are joined: a task puts its sets into a prefix tree and looks each new set up in it.
-Sets below one branch share the overlap counted up to there, and a branch is left as soon as the
-remaining lengths can't reach the needed overlap.
+Every n-gram is a 64-bit hash, and a document's set is the sorted list of its hashes. With all n-grams in
+one order, two sets that are alike enough share one of their first few. The order puts rare n-grams
+first, by counts over the whole corpus, so that frequent passages bring few sets together. Sets that
+share such an n-gram, directly or through others, form a cluster, and only clusters are joined: a task
+puts its sets into a prefix tree and looks each new set up in it. Sets below one branch share the overlap
+counted up to there, and a branch is left as soon as the remaining lengths can't reach the needed
+overlap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import map_texts, text_or_empty
+from eventlens.llm.batches import map_texts, slices, text_or_empty
 from eventlens.llm.components import components
 from eventlens.session import materialize, ship_package
 
 #: Sets that one task joins at once; larger clusters are cut into blocks.
-BLOCK_SETS = 4000
+BLOCK_SETS = 500
+#: Counters of n-grams; several n-grams share one. Their size is fixed, so they go to every task.
+COUNTERS = 1 << 22
+#: Longer words are hashed one by one.
+LONG_WORD = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACES = b"\t\n\x0b\x0c\r "
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c in _SPACES else c for c in range(256))
@@ -35,20 +40,45 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _MIX
 
 
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the texts, and where each text's words begin (with the end of the last)."""
+    data = [text.encode().translate(_LOWER) for text in texts]
+    ends = np.cumsum([0, *(len(x) + 1 for x in data)])
+    joined = b" ".join([b"", *data, bytes(8)])  # each text has a space before it
+    space = np.frombuffer(joined, np.uint8, ends[-1] + 1) == 32
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    start, size = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
+    out, open_ = _mixed(size.astype(np.uint64)), np.flatnonzero(size <= LONG_WORD)
+    for passed in range(0, LONG_WORD, 8):
+        open_ = open_[size[open_] > passed]
+        if not len(open_):
+            break
+        left = np.minimum(size[open_] - passed, 8).astype(np.uint64)
+        part = eights[start[open_] + passed] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - np.uint64(8) * left))
+        out[open_] = _mixed(out[open_] ^ part) + np.uint64(passed + 1)
+    for k in np.flatnonzero(size > LONG_WORD).tolist():
+        out[k] = xxhash.xxh3_64_intdigest(joined[start[k]:start[k] + size[k]])
+    return out, np.searchsorted(start, ends)
+
+
 def ngram_sets(texts: list[str], n: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of each text's word n-grams; a shorter text is one n-gram, none without words.
 
     Words are what ASCII white space parts; A-Z count as lower case.
     """
-    split = [text.encode().translate(_LOWER).split() for text in texts]
-    hashed = {w: xxhash.xxh3_64_intdigest(w) for words in split for w in words}
-    for words in split:
-        one = np.fromiter(map(hashed.__getitem__, words), np.uint64, len(words))
-        size = min(n, len(words))
-        grams = np.full(max(0, len(words) - size + 1) if size else 0, size, np.uint64)
-        for k in range(size):
-            grams = _mixed(grams ^ one[k:k + len(grams)]) + np.uint64(k)
-        yield np.unique(grams)
+    words, borders = word_hashes(texts)
+    whole = np.full(max(0, len(words) - n + 1), n, np.uint64)
+    for k in range(n):
+        whole = _mixed(whole ^ words[k:k + len(whole)]) + np.uint64(k)
+    for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+        if end - begin >= n:
+            yield np.unique(whole[begin:end - n + 1])
+        else:
+            short = np.full(min(1, end - begin), end - begin, np.uint64)
+            for k in range(end - begin):
+                short = _mixed(short ^ words[begin + k]) + np.uint64(k)
+            yield short
 
 
 def set_id(grams: np.ndarray) -> int:
@@ -56,31 +86,48 @@ def set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) >> 1
 
 
-def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set; two sets alike by ``percent`` or more have a key in common unless they are equal.
+def first_ngrams(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest n-grams of a set, one more than a set alike by ``percent`` can lack.
 
-    The number of parts depends on the larger set, so sizes form levels, each 1/percent times the one
-    before; a set gives keys for its own level and, as the smaller partner, for the next. A part without
-    n-grams gives no key. Where few parts make it possible that two sets share only empty ones, the
-    first n-grams of the set, one more than two sets alike can miss, are keys too.
+    So at least one of them is shared, and the rarest shared n-gram is among those of both sets.
     """
-    size = len(grams)
-    own = int(log(size) / log(100 / percent) + 1e-9) if size else 0
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(grams), dtype=np.uint64)])
-    out = []
-    for level in (own, own + 1):
-        largest = int((100 / percent) ** (level + 1) + 1e-6)
-        parts = 2 * largest * (100 - percent) // (100 + percent) + 1
-        if parts == 1 or not size:
-            continue
-        borders = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
-        cuts = np.concatenate([[0], np.searchsorted(grams, borders), [size]])
-        full = np.flatnonzero(np.diff(cuts))
-        out.append(_mixed(total[cuts[full + 1]] - total[cuts[full]] + _mixed(full.astype(np.uint64) + np.uint64(level << 32))))
-        if len(full) < parts <= 24:
-            first = size - -(-size * percent // 100) + 1
-            out.append(_mixed(grams[:first] + np.uint64(level)))
-    return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
+    most = len(grams) - -(-len(grams) * percent // 100) + 1
+    if most >= len(grams):
+        return grams.view(np.int64)
+    # Counts and hashes order n-grams the same way in every set.
+    rank = counts[grams & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32)
+    border = np.partition(rank, most - 1)[most - 1]
+    return grams[rank <= border].view(np.int64)
+
+
+def ngram_counts(docs: DataFrame, n: int) -> np.ndarray:
+    """How many documents have the n-grams of each counter, over all of ``docs``."""
+    pieces = 64
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(part.column(1).to_pylist(), n)])
+                total += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        yield from rows(enumerate(total.reshape(pieces, -1)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, data in zip(*(c.to_pylist() for c in batch.columns)):
+                total[piece] = total.get(piece, 0) + np.frombuffer(zstandard.decompress(data), np.int64)
+        yield from rows(total.items())
+
+    def rows(made) -> Iterator[pa.RecordBatch]:
+        for piece, counted in made:
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([zstandard.compress(counted.tobytes(), 1)], pa.binary())],
+                                             names=["piece", "counts"])
+
+    kind = "piece int, counts binary"
+    found = dict(map(tuple, docs.mapInArrow(count, kind).repartition("piece").mapInArrow(add, kind).collect()))
+    total = [np.frombuffer(zstandard.decompress(found[k]), np.int64) for k in sorted(found)]
+    return np.minimum(np.concatenate([*total, np.zeros(0 if total else COUNTERS, np.int64)]), (1 << 32) - 1).astype(np.uint32)
 
 
 class Groups:
@@ -189,15 +236,17 @@ def set_table(docs: DataFrame, n: int) -> DataFrame:
     return map_texts(docs, "doc_id long, n_shingles long, set_id long", lambda: on_slice)
 
 
-def shared_parts(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``a, b`` links between sets with a key in common: each set with the smallest that has the key.
+def shared_ngrams(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``a, b`` links between sets with a first n-gram in common: each set with the smallest that has it.
 
-    A slice reports each key once, with links among its own sets beside it, so a key that many copies
-    share stays small in the shuffle.
+    A slice reports each n-gram once, with links among its own sets beside it, so an n-gram that many
+    copies share stays small in the shuffle.
     """
+    counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(docs, n))
+
     def on_slice(part: pa.RecordBatch) -> pa.RecordBatch:
         found = {set_id(g): g for g in ngram_sets(part.column(1).to_pylist(), n)}
-        keys = [part_keys(g, percent) for g in found.values()]
+        keys = [first_ngrams(g, counts.value, percent) for g in found.values()]
         key = np.concatenate([*keys, np.zeros(0, np.int64)])
         owner = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in keys])
         order = np.lexsort((owner, key))
@@ -228,7 +277,7 @@ def _join_blocks(members: DataFrame, percent: int) -> DataFrame:
 
 def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int, block_sets: int = BLOCK_SETS) -> DataFrame:
     """``a, b`` links that join exactly the sets alike, directly or through others."""
-    clusters = materialize(components(shared_parts(docs, n, percent)))
+    clusters = materialize(components(shared_ngrams(docs, n, percent)))
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     # Each set is read from the text of one document that has it.
     readers = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
