@@ -50,7 +50,7 @@ def epoch_micros(col: str | Column) -> Column:
 # Access-log time: day-first with a numeric month, e.g. 03/03/2025:00:03:33. The zone field that
 # follows it in the line is not part of this value and is ignored.
 LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
-LOG_TIME_REGEX = r"^\d{2}/\d{2}/\d{4}:\d{2}:\d{2}:\d{2}$"
+LOG_TIME_REGEX = r"^\d{2}/\d{2}/\d{4}:\d{2}:\d{2}:\d{2}\z"
 
 
 def parse_log_time(col: str | Column) -> Column:

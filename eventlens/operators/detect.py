@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from eventlens.functions.time import duration_us
-from eventlens.operators.rules import Rule, replay_by_key
+from eventlens.operators.rules import Rule, frame_of, replay_by_key
 from eventlens.operators.segments import segment_by_gap
 from eventlens.session import materialize, ship_package
 
@@ -265,9 +265,9 @@ def _login_chunk_variants(batches, needed: int, within_us: int):
                 key, events, tail, first = k, [], tl, bool(fc)
             events.append((int(seq), int(ts_us), bool(is_fail)))
         if out:
-            yield pd.DataFrame.from_records(out, columns=names)
+            yield frame_of(out, names)
     if key is not None:
-        yield pd.DataFrame.from_records(flush(key, events, tail, first), columns=names)
+        yield frame_of(flush(key, events, tail, first), names)
 
 
 def _choose_login_variants(batches):

@@ -52,6 +52,11 @@ class Rule:
         return True
 
 
+def frame_of(rows: Sequence[tuple], names: Sequence[str]) -> pd.DataFrame:
+    """Rows as a frame of Python objects, so that integers beside NULLs don't turn into floats."""
+    return pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in zip(names, zip(*rows))}, columns=list(names))
+
+
 def _scan_partition(batches: Iterator[pd.DataFrame], keys: Sequence[str], make_rule: Callable[[tuple], Rule],
                     names: list[str], rule_key_len: int | None = None) -> Iterator[pd.DataFrame]:
     rule: Rule | None = None
@@ -67,11 +72,11 @@ def _scan_partition(batches: Iterator[pd.DataFrame], keys: Sequence[str], make_r
                 rule, current = make_rule(key[:rule_key_len]), key
             out.extend(rule.on_row(row))
         if out:
-            yield pd.DataFrame.from_records(out, columns=names)
+            yield frame_of(out, names)
     if rule is not None:
         tail = rule.on_end()
         if tail:
-            yield pd.DataFrame.from_records(tail, columns=names)
+            yield frame_of(tail, names)
 
 
 def replay_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], make_rule: Callable[[tuple], Rule],

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import parse_log_time
 
 # An integer field: optional minus sign, then ASCII digits.
-INTEGER_FIELD = r"^-?[0-9]+$"
+INTEGER_FIELD = r"^-?[0-9]+\z"
+#: Seconds that a time can have: the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ def parse_csv_lines(lines: DataFrame, fields: list[tuple[str, str]], line_col: s
     ``fields`` lists ``(name, kind)`` in line order; ``kind`` is ``'string'`` (kept verbatim, empty
     becomes NULL), ``'long'`` (must be an integer when present) or ``'epoch_s'`` (required integer,
     becomes ``ts`` as UTC seconds). A line is valid when it has exactly ``len(fields)`` fields and
-    every numeric field is a valid integer. ``keep`` names input columns carried to both outputs.
+    every numeric field is an integer that its type can hold. ``keep`` names input columns carried to both outputs.
     """
     keep = keep or []
     parts = F.split(F.col(line_col), ",", -1)
@@ -60,14 +62,16 @@ def parse_csv_lines(lines: DataFrame, fields: list[tuple[str, str]], line_col: s
         if kind == "string":
             out.append(value.alias(name))
         elif kind == "long":
-            checks.append(value.isNull() | value.rlike(INTEGER_FIELD))
+            checks.append(value.isNull() | value.rlike(INTEGER_FIELD) & value.try_cast("long").isNotNull())
             out.append(value.try_cast("long").alias(name))
         elif kind == "required_long":
-            checks.append(value.isNotNull() & value.rlike(INTEGER_FIELD))
+            checks.append(value.rlike(INTEGER_FIELD) & value.try_cast("long").isNotNull())
             out.append(value.try_cast("long").alias(name))
         elif kind == "epoch_s":
-            checks.append(value.isNotNull() & value.rlike(INTEGER_FIELD))
-            out.append(F.timestamp_seconds(value.try_cast("long")).alias("ts"))
+            seconds = value.try_cast("long")
+            possible = seconds.between(FIRST_SECOND, LAST_SECOND)
+            checks.append(value.rlike(INTEGER_FIELD) & possible)
+            out.append(F.timestamp_seconds(F.when(possible, seconds)).alias("ts"))
         else:
             raise ValueError(f"unknown field kind {kind!r}")
     valid = checks[0]
@@ -155,11 +159,12 @@ def parse_timed_payload(messages: DataFrame, value_col: str = "value") -> DataFr
     """Split a ``'text, epoch_ms'`` payload at its last comma into ``text`` and ``event_ts``.
 
     Commas inside the text survive; spaces around the number are ignored; the text before the
-    comma is kept verbatim.
+    comma is kept verbatim. A number that is no time of the years 1 to 9999 gives a NULL time.
     """
     value = F.col(value_col)
     match = F.regexp_extract(value, r"^([\s\S]*),\s*(-?[0-9]+)\s*$", 1)
     millis = F.regexp_extract(value, r",\s*(-?[0-9]+)\s*$", 1)
     rest = [c for c in messages.columns if c != value_col]
-    return messages.select(*rest, match.alias("text"),
-                           F.timestamp_millis(F.when(millis != "", millis.cast("long"))).alias("event_ts"))
+    number = millis.try_cast("long")
+    possible = number.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999)
+    return messages.select(*rest, match.alias("text"), F.timestamp_millis(F.when(possible, number)).alias("event_ts"))

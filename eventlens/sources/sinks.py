@@ -30,15 +30,15 @@ def write_routed(df: DataFrame, tag: str, path: str, mode: str = "overwrite") ->
     return path
 
 
-def write_console(df: DataFrame, label: str | None = None, rows: int = 20, checkpoint: str | None = None,
+def write_console(df: DataFrame, label: str | None = None, rows: int | None = None, checkpoint: str | None = None,
                   output_mode: str = "append"):
-    """Print a result with an optional label column. A stream is started on Spark's console sink
+    """Print a result, all of it unless ``rows`` is given, with an optional label column. A stream is started on Spark's console sink
     and its query handle is returned."""
     labelled = df.select(F.lit(label).alias("label"), "*") if label else df
     if not df.isStreaming:
-        labelled.show(rows, truncate=False)
+        labelled.show(labelled.count() if rows is None else rows, truncate=False)
         return None
-    writer = labelled.writeStream.format("console").outputMode(output_mode).option("truncate", "false")
+    writer = labelled.writeStream.format("console").outputMode(output_mode).option("truncate", "false").option("numRows", 2 ** 31 - 1 if rows is None else rows)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()

@@ -51,12 +51,12 @@ def page_views_of(behavior: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------------------------------
 
 
-def page_views_stream(behavior: DataFrame, lateness: str = "2 days", size: str = "1 hour") -> DataFrame:
+def page_views_stream(behavior: DataFrame, lateness: str = "3 days", size: str = "1 hour") -> DataFrame:
     views = page_views_of(behavior).withWatermark("ts", lateness)
     return _window_cols(views.groupBy(F.window("ts", size).alias("window")).agg(F.count(F.lit(1)).alias("pv")))
 
 
-def unique_visitors_stream(behavior: DataFrame, lateness: str = "2 days", size: str = "1 hour") -> DataFrame:
+def unique_visitors_stream(behavior: DataFrame, lateness: str = "3 days", size: str = "1 hour") -> DataFrame:
     """Exact distinct users per window as two chained aggregates: (window, user) pairs, then a count
     per window once the window is final. A user seen in several micro-batches counts once."""
     views = page_views_of(behavior).withWatermark("ts", lateness)
@@ -82,13 +82,13 @@ def sliding_counts_stream(rows: DataFrame, keys: list[str], size: str, slide: st
     return _window_cols(out)
 
 
-def province_clicks_stream(clicks: DataFrame, lateness: str = "30 minutes", size: str = "1 hour",
+def province_clicks_stream(clicks: DataFrame, lateness: str = "1 day", size: str = "1 hour",
                            slide: str = "5 seconds") -> DataFrame:
     rows = clicks.withColumn("ts", seconds_ts("epoch_s")).withWatermark("ts", lateness)
     return sliding_counts_stream(rows, ["province"], size, slide, "clicks")
 
 
-def marketing_by_channel_stream(marketing: DataFrame, lateness: str = "2 minutes", size: str = "5 seconds",
+def marketing_by_channel_stream(marketing: DataFrame, lateness: str = "1 day", size: str = "5 seconds",
                                 slide: str = "1 second") -> DataFrame:
     rows = (marketing.where(is_active_action()).withColumn("ts", millis_ts("epoch_ms"))
             .withWatermark("ts", lateness))
@@ -104,7 +104,7 @@ def top_n_batch(n: int, key: str, metric: str):
     return rank
 
 
-def hot_items_stream(behavior: DataFrame, lateness: str = "2 days", size: str = "1 hour",
+def hot_items_stream(behavior: DataFrame, lateness: str = "3 days", size: str = "1 hour",
                      slide: str = "5 minutes") -> DataFrame:
     """Final (window, item) view counts; rank them per micro-batch with ``top_n_batch``."""
     views = page_views_of(behavior).withWatermark("ts", lateness)
@@ -112,14 +112,14 @@ def hot_items_stream(behavior: DataFrame, lateness: str = "2 days", size: str =
 
 
 def run_hot_items(spark: SparkSession, source: str, output: str, checkpoint: str, n: int = 3,
-                  lateness: str = "2 days", max_files_per_trigger: int | None = 1) -> None:
+                  lateness: str = "3 days", max_files_per_trigger: int | None = None) -> None:
     counts = hot_items_stream(read_feed_stream(spark, source, "behavior_log", max_files_per_trigger), lateness)
     rank = top_n_batch(n, "item_id", "views")
     run_batches(counts, lambda df, batch_id: write_batch(rank(df), output, batch_id), checkpoint)
 
 
 def run_access_log_ingest(spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str,
-                          max_files_per_trigger: int | None = 1) -> None:
+                          max_files_per_trigger: int | None = None) -> None:
     """Parsed requests to ``output`` and malformed lines to ``quarantine``, one pass per micro-batch."""
     tagged = tag_access_log(read_feed_stream(spark, source, "access_log", max_files_per_trigger))
     handler = BatchTables({
@@ -131,7 +131,7 @@ def run_access_log_ingest(spark: SparkSession, source: str, output: str, quarant
 
 def run_hot_urls(spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str, n: int = 5,
                  lateness: str = "8 days", size: str = "1 minute", slide: str = "5 seconds",
-                 max_files_per_trigger: int | None = 1) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Top URLs per sliding window; malformed lines go to ``quarantine`` by a second query."""
     lines = read_feed_stream(spark, source, "access_log", max_files_per_trigger)
     parsed = parse_access_log(lines)
@@ -206,7 +206,7 @@ CLICK_STATUS_SCHEMA = StructType([StructField("user_id", LongType()), StructFiel
                                   StructField("status", StringType())])
 
 
-def click_quota_stream(clicks: DataFrame, lateness: str = "30 minutes", limit: int = 100,
+def click_quota_stream(clicks: DataFrame, lateness: str = "1 day", limit: int = 100,
                        period: str = "1 day") -> DataFrame:
     rows = (clicks.withColumn("ts", seconds_ts("epoch_s")).withWatermark("ts", lateness)
             .withColumn("ts_us", F.unix_micros("ts")))
@@ -215,7 +215,7 @@ def click_quota_stream(clicks: DataFrame, lateness: str = "30 minutes", limit: i
     return out.select("seq", "user_id", "ad_id", F.timestamp_micros("ts_us").alias("ts"), "status")
 
 
-def login_alerts_stream(logins: DataFrame, lateness: str = "5 seconds", max_failures: int = 2,
+def login_alerts_stream(logins: DataFrame, lateness: str = "1 minute", max_failures: int = 2,
                         within: str = "2 seconds") -> DataFrame:
     rows = (logins.withColumn("ts", millis_ts("epoch_ms")).withWatermark("ts", lateness)
             .withColumn("ts_us", F.unix_micros("ts")))

@@ -17,10 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from eventlens.operators.rules import Rule, frame_of
 from eventlens.session import ship_package
 
-from eventlens.operators.rules import Rule
-
 STATE_SCHEMA = "blob binary"
 
 
@@ -60,6 +59,6 @@ def replay_stream(df: DataFrame, keys: Sequence[str], cols: Sequence[str], order
                 wake_ms = -(-min(wake) // 1000)
                 state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
         if out:
-            yield pd.DataFrame.from_records(out, columns=names)
+            yield frame_of(out, names)
 
     return df.groupBy(*keys).applyInPandasWithState(step, schema, STATE_SCHEMA, "append", "EventTimeTimeout")

@@ -59,9 +59,8 @@ def _alert_firsts(spark, events):
 
 def test_login_scenarios(spark):
     f = "fail"
-    events = [(f, 1000), (f, 2000), (f, 3000), ("success", 3400), (f, 3500), (f, 3600), (f, 4000), (f, 7000),
-              (f, 7001), (f, 7002)]
-    assert _alert_firsts(spark, events) == [(0, 3), (4, 3), (7, 3)]
+    events = [(f, 500), (f, 900), (f, 2500), (f, 2600), ("success", 2700), (f, 5000), (f, 5600), (f, 7000), (f, 7100), (f, 9200), (f, 9300)]
+    assert _alert_firsts(spark, events) == [(0, 3), (5, 3)]
     assert _alert_firsts(spark, [(f, 0), (f, 1900), (f, 2100), (f, 2200)]) == []
     assert len(_alert_firsts(spark, [(f, i * 100) for i in range(6)])) == 2
     assert _alert_firsts(spark, [(f, 0), (f, 10), ("success", 20), (f, 30)]) == []
