@@ -11,7 +11,9 @@ overlap.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from eventlens.llm.components import components
 from eventlens.session import materialize, ship_package
 
 #: Sets that one task joins at once; larger clusters are cut into blocks.
-BLOCK_SETS = 500
+BLOCK_SETS = 1000
 #: Counters of n-grams; several n-grams share one. Their size is fixed, so they go to every task.
 COUNTERS = 1 << 22
 #: Longer words are hashed one by one.
@@ -92,12 +94,28 @@ def first_ngrams(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndar
     So at least one of them is shared, and the rarest shared n-gram is among those of both sets.
     """
     most = len(grams) - -(-len(grams) * percent // 100) + 1
-    if most >= len(grams):
-        return grams.view(np.int64)
-    # Counts and hashes order n-grams the same way in every set.
-    rank = counts[grams & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32)
-    border = np.partition(rank, most - 1)[most - 1]
-    return grams[rank <= border].view(np.int64)
+    if most < len(grams):
+        # Counts and hashes order n-grams the same way in every set.
+        rank = counts[grams & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32)
+        grams = grams[rank <= np.partition(rank, most - 1)[most - 1]]
+    return grams
+
+
+@lru_cache
+def size_levels(percent: int) -> list[int]:
+    """Sizes at which levels begin; two sets alike by ``percent`` are in one level or in neighbouring ones."""
+    borders = [1]
+    while borders[-1] < 1 << 40:
+        borders.append(borders[-1] * 100 // percent + 1)
+    return borders
+
+
+def keys_of(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The first n-grams with the set's level of size and with the next, so that sets of other sizes,
+    which can't be alike, don't meet."""
+    first = first_ngrams(grams, counts, percent)
+    level = bisect_right(size_levels(percent), len(grams)) if percent < 100 else len(grams)
+    return np.concatenate([_mixed(first ^ np.uint64(k << 32)) for k in (level, level + 1)]).view(np.int64)
 
 
 def ngram_counts(docs: DataFrame, n: int) -> np.ndarray:
@@ -246,7 +264,7 @@ def shared_ngrams(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def on_slice(part: pa.RecordBatch) -> pa.RecordBatch:
         found = {set_id(g): g for g in ngram_sets(part.column(1).to_pylist(), n)}
-        keys = [first_ngrams(g, counts.value, percent) for g in found.values()]
+        keys = [keys_of(g, counts.value, percent) for g in found.values()]
         key = np.concatenate([*keys, np.zeros(0, np.int64)])
         owner = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in keys])
         order = np.lexsort((owner, key))
