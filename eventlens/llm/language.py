@@ -34,7 +34,7 @@ def letters_of(text: str) -> bytes:
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(
-        3, source_size=BLOCK_BYTES, dict_size=len(dictionary), min_match=3, strategy=zstandard.STRATEGY_BTOPT,
+        3, source_size=BLOCK_BYTES, dict_size=len(dictionary), min_match=4, strategy=zstandard.STRATEGY_LAZY2,
         write_content_size=0, write_checksum=0, write_dict_id=0)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
