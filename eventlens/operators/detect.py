@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -77,26 +77,27 @@ class ClickQuota(Rule):
         return self.anchor is None
 
 
-_PERIOD_SCHEMA = StructType([StructField("user_id", LongType()), StructField("ad_id", LongType()),
-                             StructField("ts_us", LongType()), StructField("period_start_us", LongType()),
-                             StructField("prior", LongType()), StructField("n", LongType())])
-
-
 def click_quota(clicks: DataFrame, limit: int = 100, period: str = "1 day",
                 keys: tuple[str, str] = ("user_id", "ad_id")) -> DataFrame:
     """Add ``status`` (passed, alert or blocked) and ``clicks_before`` to every click.
 
     ``clicks`` needs ``seq``, the two key columns and ``ts``; other columns are carried along.
     ``clicks_before`` is the number of the period's clicks before this one.
+
+    A pair with no more clicks in all than one period lets through passes whole. Only the seconds of
+    the other pairs are walked through, cut wherever a pair pauses for longer than a period.
     """
     keys = list(keys)
     period_us = duration_us(period)
     alert_pos = limit + 2
     rows = clicks.withColumn("ts_us", F.unix_micros("ts"))
-    per_second = rows.groupBy(*keys, "ts_us").agg(F.count(F.lit(1)).alias("n"))
+    busy = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit + 1).select(*keys)
+    seconds = materialize(rows.join(busy, keys, "left_semi").groupBy(*keys, "ts_us").agg(F.count(F.lit(1)).alias("n")))
+    schema = StructType([*(StructField(k, clicks.schema[k].dataType) for k in keys),
+                         *(StructField(c, LongType()) for c in ("ts_us", "period_start_us", "prior", "n"))])
     # The periods feed two branches below; compute the sequential step once.
-    periods = materialize(replay_by_key(per_second, keys, ["ts_us"],
-                                        functools.partial(QuotaPeriods, period_us=period_us), _PERIOD_SCHEMA))
+    periods = materialize(replay_by_key(segment_by_gap(seconds, keys, "ts_us", period_us), keys, ["ts_us"],
+                                        functools.partial(QuotaPeriods, period_us=period_us), schema, split_by=["_segment"]))
     # Seconds whose clicks all share one status take it straight from the period table. Only a
     # second that straddles the alert position needs its clicks ordered by seq, and only its first
     # `alert_pos` clicks (row_number() <= k is limited per task before the shuffle); those rows
@@ -104,8 +105,8 @@ def click_quota(clicks: DataFrame, limit: int = 100, period: str = "1 day",
     # once, for the join with the periods.
     straddles = (F.col("prior") < alert_pos) & (F.col("prior") + F.col("n") > limit + 1)
     extra = [c for c in clicks.columns if c not in ("seq", *keys, "ts")]
-    plain = rows.join(periods.where(~straddles), [*keys, "ts_us"]).withColumn(
-        "_pos", F.when(F.col("prior") + F.col("n") <= limit + 1, F.lit(1)).otherwise(F.lit(alert_pos + 1)))
+    plain = rows.join(periods, [*keys, "ts_us"], "left").where(F.col("prior").isNull() | ~straddles).withColumn(
+        "_pos", F.when(F.col("prior").isNull() | (F.col("prior") + F.col("n") <= limit + 1), F.lit(1)).otherwise(F.lit(alert_pos + 1)))
     split = rows.join(periods.where(straddles).select(*keys, "ts_us", "prior"), [*keys, "ts_us"])
     in_second = Window.partitionBy(*keys, "ts_us").orderBy("seq")
     ranked = (split.select("seq", *keys, "ts_us", "prior")
@@ -186,7 +187,8 @@ def login_fail_alerts(logins: DataFrame, max_failures: int = 2, within: str = "2
         raise ValueError("chunk must be at least twice the run window")
     rows = logins.select("seq", "user_id", F.coalesce(F.col("event_type") == "fail", F.lit(False)).alias("is_fail"),
                          F.unix_micros("ts").alias("ts_us"))
-    rows = segment_by_gap(rows, ["user_id"], "ts_us", within_us)
+    # Bursts with too few failures can't alert. The rest is usually small and read several times below.
+    rows = materialize(segment_by_gap(rows, ["user_id"], "ts_us", within_us, counted="is_fail", least=max_failures + 1))
     rows = rows.withColumn("_chunk", F.col("ts_us") - F.pmod(F.col("ts_us"), F.lit(chunk_us)))
     group = ["user_id", "_segment", "_chunk"]
     # The last `max_failures` failures of each chunk are the possible open runs entering the next.
@@ -301,6 +303,36 @@ def _choose_login_variants(batches):
         yield pd.DataFrame.from_records(out, columns=["user_id", "_segment", "_chunk", "variant"])
 
 
+# --------------------------------------------------------------------------------------------
+# Pairs of two sides: most keys have one row on each and need no replay
+# --------------------------------------------------------------------------------------------
+
+
+def _one_of_each(rows: DataFrame, key: str, is_a: Column, values: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Keys with at most one row on side a and one on side b, as one row each (``a_n, b_n`` and every
+    value as ``a_*, b_*``), and all rows of the other keys."""
+    sides = {"a": is_a, "b": ~is_a}
+    counts = rows.groupBy(key).agg(*(F.count_if(on).alias(f"{s}_n") for s, on in sides.items()),
+                                   *(F.min(F.when(on, F.col(v))).alias(f"{s}_{v}") for s, on in sides.items() for v in values))
+    single = (F.col("a_n") <= 1) & (F.col("b_n") <= 1)
+    others = counts.where(~single).select(F.col(key).alias("_repeated"))
+    # Usually few rows, which the replay reads twice.
+    return counts.where(single), materialize(rows.join(others, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi"))
+
+
+def _decided(single: DataFrame, schema: StructType, meet: Column, both: list, only_a: list, only_b: list) -> DataFrame:
+    """One row where both sides ``meet``, else one for each side present. The lists hold a status and then
+    the columns of ``schema`` after it."""
+    key, *fields = schema.fields
+
+    def row(status: str, *columns) -> Column:
+        return F.struct(*((F.col(c) if isinstance(c, str) else c).cast(f.dataType).alias(f.name)
+                          for c, f in zip([F.lit(status), *columns], fields)))
+
+    apart = F.array_compact(F.array(F.when(F.col("a_n") > 0, row(*only_a)), F.when(F.col("b_n") > 0, row(*only_b))))
+    return single.select(key.name, F.explode(F.when(meet, F.array(row(*both))).otherwise(apart)).alias("_row")).select(key.name, "_row.*")
+
+
 # --------------------------------------------------------------------------------------------
 # Order timeouts
 # --------------------------------------------------------------------------------------------
@@ -367,10 +399,16 @@ def order_outcomes(orders: DataFrame, timeout: str = "15 minutes") -> DataFrame:
     timeout_us = duration_us(timeout)
     rows = (orders.where(F.col("event_type").isin("create", "pay"))
             .select("seq", "order_id", "event_type", "tx_id", F.unix_micros("ts").alias("ts_us")))
+    single, repeated = _one_of_each(rows, "order_id", F.col("event_type") == "create", ["ts_us", "seq", "tx_id"])
+    none = F.lit(None)
+    decided = _decided(single, ORDER_OUTCOME_SCHEMA, F.abs(F.col("a_ts_us") - F.col("b_ts_us")) < timeout_us,
+                       ["paid", "a_ts_us", "b_ts_us", "b_tx_id", "a_seq", "b_seq"],
+                       ["payment_timeout", "a_ts_us", none, none, "a_seq", none],
+                       ["missing_create", none, "b_ts_us", "b_tx_id", none, "b_seq"])
     # After a gap longer than the timeout the waiting event has expired: split there.
-    rows = segment_by_gap(rows, ["order_id"], "ts_us", timeout_us)
+    repeated = segment_by_gap(repeated, ["order_id"], "ts_us", timeout_us)
     make = functools.partial(OrderPairing, timeout_us=timeout_us)
-    out = replay_by_key(rows, ["order_id"], ["ts_us", "seq"], make, ORDER_OUTCOME_SCHEMA, split_by=["_segment"])
+    out = decided.unionByName(replay_by_key(repeated, ["order_id"], ["ts_us", "seq"], make, ORDER_OUTCOME_SCHEMA, split_by=["_segment"]))
     return out.select("order_id", "status", F.timestamp_micros("create_us").alias("create_ts"),
                       F.timestamp_micros("pay_us").alias("pay_ts"), "tx_id", "create_seq", "pay_seq")
 
@@ -449,10 +487,16 @@ def match_once(pays: DataFrame, recs: DataFrame, pay_wait: str = "5 seconds",
             .unionByName(recs.select("tx_id", F.lit(RECEIPT).alias("side"), F.col("receipt_seq").alias("seq"),
                                      F.unix_micros("receipt_ts").alias("ts_us"))))
     pay_us, receipt_us = duration_us(pay_wait), duration_us(receipt_wait)
+    single, repeated = _one_of_each(both, "tx_id", F.col("side") == PAYMENT, ["ts_us", "seq"])
+    none = F.lit(None)
+    decided = _decided(single, MATCH_ONCE_SCHEMA, (F.col("b_ts_us") - F.col("a_ts_us")).between(-receipt_us, pay_us),
+                       ["matched", "a_seq", "a_ts_us", "b_seq", "b_ts_us"],
+                       ["payment_only", "a_seq", "a_ts_us", none, none],
+                       ["receipt_only", none, none, "b_seq", "b_ts_us"])
     # After a gap longer than both waits nothing is still waiting: split there.
-    both = segment_by_gap(both, ["tx_id"], "ts_us", max(pay_us, receipt_us))
+    repeated = segment_by_gap(repeated, ["tx_id"], "ts_us", max(pay_us, receipt_us))
     make = functools.partial(MatchOnce, pay_wait_us=pay_us, receipt_wait_us=receipt_us)
-    out = replay_by_key(both, ["tx_id"], ["ts_us", "side", "seq"], make, MATCH_ONCE_SCHEMA, split_by=["_segment"])
+    out = decided.unionByName(replay_by_key(repeated, ["tx_id"], ["ts_us", "side", "seq"], make, MATCH_ONCE_SCHEMA, split_by=["_segment"]))
     return out.select("tx_id", "status", "pay_seq", F.timestamp_micros("pay_us").alias("pay_ts"), "receipt_seq",
                       F.timestamp_micros("receipt_us").alias("receipt_ts"))
 

@@ -26,9 +26,10 @@ def bucket_segments(buckets: DataFrame, keys: Sequence[str], horizon_us: int, ou
 
 
 def segment_by_gap(df: DataFrame, keys: Sequence[str], ts_us: str, horizon_us: int,
-                   out: str = "_segment") -> DataFrame:
+                   out: str = "_segment", counted: str | None = None, least: int = 0) -> DataFrame:
     """Add ``out``: a segment id per key, starting a new segment wherever a row comes more than
-    ``horizon_us`` after the key's previous row.
+    ``horizon_us`` after the key's previous row. With ``counted``, a boolean column, only segments
+    where it is true in at least ``least`` rows are returned.
 
     Rules whose state is always empty after such a gap give the same result when each segment is
     replayed on its own, so a busy key is split into independent pieces. The ids come from a
@@ -38,8 +39,12 @@ def segment_by_gap(df: DataFrame, keys: Sequence[str], ts_us: str, horizon_us: i
     keys = list(keys)
     bucket = F.col(ts_us) - F.pmod(F.col(ts_us), F.lit(horizon_us))
     rows = df.withColumn("_bkt", bucket)
-    buckets = rows.groupBy(*keys, "_bkt").agg(F.min(ts_us).alias("_first"), F.max(ts_us).alias("_last"))
+    buckets = rows.groupBy(*keys, "_bkt").agg(F.min(ts_us).alias("_first"), F.max(ts_us).alias("_last"),
+                                              F.count_if(counted or F.lit(True)).alias("_counted"))
     segments = bucket_segments(buckets, keys, horizon_us, out)
+    if counted:
+        total = F.sum("_counted").over(Window.partitionBy(*keys, out))
+        segments = segments.withColumn("_total", total).where(F.col("_total") >= least)
     renamed = {c: f"_seg_k{i}" for i, c in enumerate([*keys, "_bkt"])}
     segments = segments.select(*[F.col(c).alias(renamed[c]) for c in renamed], out)
     cond = None

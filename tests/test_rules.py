@@ -133,3 +133,15 @@ def test_quota_job_writes_cleaned_and_blacklist_tables(spark, sf0001):
     passed = statuses.where("status = 'passed'").count()
     assert spark.read.parquet(f"{work}/clean").count() == passed
     assert spark.read.parquet(f"{work}/black").count() == statuses.where("status = 'alert'").count()
+
+
+def test_only_repeated_events_and_busy_pairs_are_replayed(spark, monkeypatch):
+    seen = []
+    replay = detect.replay_by_key
+    monkeypatch.setattr(detect, "replay_by_key", lambda df, *a, **k: seen.append(df.count()) or replay(df, *a, **k))
+    clicks = _clicks(spark, range(5)).unionByName(_clicks(spark, range(4)).withColumn("user_id", F.lit(9).cast("long")))
+    assert detect.click_quota(clicks, limit=3).count() == 9
+    once = _orders(spark, [("create", 0), ("pay", 60)])
+    repeated = _orders(spark, [("create", 0), ("create", 5)]).withColumn("order_id", F.lit("other"))
+    assert sorted(r.status for r in detect.order_outcomes(once.unionByName(repeated)).collect()) == ["paid", "payment_timeout"]
+    assert seen == [5, 2]
