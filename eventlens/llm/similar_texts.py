@@ -2,15 +2,20 @@
 
 Every n-gram is a 64-bit hash, and a document's set is the sorted list of its hashes. With all n-grams in
 one order, two sets that are alike enough share one of their first few. The order puts rare n-grams
-first, by counts over the whole corpus, so that frequent passages bring few sets together. Sets that
+first, by exact counts over the whole corpus, so that frequent passages bring few sets together. Sets that
 share such an n-gram, directly or through others, form a cluster, and only clusters are joined: a task
 puts its sets into a prefix tree and looks each new set up in it. Sets below one branch share the overlap
 counted up to there, and a branch is left as soon as the remaining lengths can't reach the needed
 overlap.
+
+A large cluster is joined in blocks, tied together by its smallest set. Sets that stay apart from that
+one are then compared across blocks; where they are many, only with sets that share a first n-gram.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,14 +27,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import map_texts, slices, text_or_empty
+from eventlens.llm.batches import map_texts, text_or_empty
 from eventlens.llm.components import components
-from eventlens.session import materialize, ship_package
+from eventlens.session import materialize, scratch_path, ship_package
 
 #: Sets that one task joins at once; larger clusters are cut into blocks.
 BLOCK_SETS = 1000
-#: Counters of n-grams; several n-grams share one. Their size is fixed, so they go to every task.
-COUNTERS = 1 << 22
+#: Characters of text whose n-grams are looked up together.
+PACKET_CHARACTERS = 4 << 20
+#: N-grams that a task counts at once, about.
+COUNTED = 1 << 20
 #: Longer words are hashed one by one.
 LONG_WORD = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,17 +95,10 @@ def set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) >> 1
 
 
-def first_ngrams(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest n-grams of a set, one more than a set alike by ``percent`` can lack.
-
-    So at least one of them is shared, and the rarest shared n-gram is among those of both sets.
-    """
-    most = len(grams) - -(-len(grams) * percent // 100) + 1
-    if most < len(grams):
-        # Counts and hashes order n-grams the same way in every set.
-        rank = counts[grams & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32)
-        grams = grams[rank <= np.partition(rank, most - 1)[most - 1]]
-    return grams
+def first_ngrams(size: int, percent: int) -> int:
+    """How many n-grams of a set, rarest first, are sure to hold one that a set alike by ``percent`` shares:
+    one more than that set can lack. The rarest shared n-gram is among those of both sets."""
+    return size - -(-size * percent // 100) + 1
 
 
 @lru_cache
@@ -110,42 +110,106 @@ def size_levels(percent: int) -> list[int]:
     return borders
 
 
-def keys_of(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+def keys_of(first: np.ndarray, size: int, percent: int) -> np.ndarray:
     """The first n-grams with the set's level of size and with the next, so that sets of other sizes,
     which can't be alike, don't meet."""
-    first = first_ngrams(grams, counts, percent)
-    level = bisect_right(size_levels(percent), len(grams)) if percent < 100 else len(grams)
+    level = bisect_right(size_levels(percent), size) if percent < 100 else size
     return np.concatenate([_mixed(first ^ np.uint64(k << 32)) for k in (level, level + 1)]).view(np.int64)
 
 
-def ngram_counts(docs: DataFrame, n: int) -> np.ndarray:
-    """How many documents have the n-grams of each counter, over all of ``docs``."""
-    pieces = 64
+def _packed(grams: np.ndarray) -> bytes:
+    """Sorted n-grams as differences, bytes of equal weight side by side, which compresses well."""
+    steps = np.diff(grams, prepend=np.uint64(0))
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(part.column(1).to_pylist(), n)])
-                total += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        yield from rows(enumerate(total.reshape(pieces, -1)))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for piece, data in zip(*(c.to_pylist() for c in batch.columns)):
-                total[piece] = total.get(piece, 0) + np.frombuffer(zstandard.decompress(data), np.int64)
-        yield from rows(total.items())
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).reshape(-1).view(np.uint64), dtype=np.uint64)
+
+
+def _counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint32)
 
-    def rows(made) -> Iterator[pa.RecordBatch]:
-        for piece, counted in made:
-            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([zstandard.compress(counted.tobytes(), 1)], pa.binary())],
-                                             names=["piece", "counts"])
 
-    kind = "piece int, counts binary"
-    found = dict(map(tuple, docs.mapInArrow(count, kind).repartition("piece").mapInArrow(add, kind).collect()))
-    total = [np.frombuffer(zstandard.decompress(found[k]), np.int64) for k in sorted(found)]
-    return np.minimum(np.concatenate([*total, np.zeros(0 if total else COUNTERS, np.int64)]), (1 << 32) - 1).astype(np.uint32)
+def _packets(docs: DataFrame) -> DataFrame:
+    """``packet, texts``: the texts, many in a row."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def row() -> pa.RecordBatch:
+            texts = zstandard.compress(json.dumps(held, ensure_ascii=False).encode(), 1)
+            return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([texts], pa.binary())], names=["packet", "texts"])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                held.append(text)
+                size += len(text)
+                if size >= PACKET_CHARACTERS:
+                    yield row()
+                    held, size = [], 0
+        if held:
+            yield row()
+
+    # Kept, as a second evaluation would name and fill the packets differently.
+    return materialize(docs.select("text").mapInArrow(pack, "packet long, texts binary"))
+
+
+def ranked_sets(docs: DataFrame, n: int, percent: int, n_grams: int) -> DataFrame:
+    """``set_id, packet, size, first, grams`` of the sets that can have a set alike.
+
+    ``grams`` has the n-grams by the number of documents that have them, rarest first; ``first`` those of
+    the first few that several documents have. Each packet of texts asks for the counts of its n-grams,
+    which are dealt out by their hashes, and gets them back in the order in which it asked. ``n_grams``,
+    about how many there are, only sets into how many parts they are dealt. A set can come from several packets.
+    """
+    packets = _packets(docs)
+    parts = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_grams // COUNTED + 1)
+    borders = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packet, texts in zip(*(c.to_pylist() for c in batch.columns)):
+                grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(json.loads(zstandard.decompress(texts)), n)])
+                grams, docs = np.unique(grams, return_counts=True)
+                cuts = np.searchsorted(grams, borders)
+                asked = [(k, _packed(g), zstandard.compress(d.astype(np.uint32).tobytes(), 1))
+                         for k, (g, d) in enumerate(zip(np.split(grams, cuts), np.split(docs, cuts))) if len(g)]
+                part, grams, docs = zip(*asked) if asked else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array([packet] * len(part), pa.int64()), pa.array(part, pa.int32()), pa.array(grams, pa.binary()),
+                                                  pa.array(docs, pa.binary())], names=["packet", "part", "grams", "counts"])
+
+    def count(group: pa.Table) -> pa.Table:
+        asked = [_unpacked(x) for x in group.column("grams").to_pylist()]
+        _, kind = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(kind, np.concatenate([_counts(x) for x in group.column("counts").to_pylist()]))
+        total = np.minimum(total, (1 << 32) - 1).astype(np.uint32)[kind]
+        answers = [zstandard.compress(x.tobytes(), 1) for x in np.split(total, np.cumsum([len(x) for x in asked])[:-1])]
+        return pa.table([group.column("packet"), group.column("part"), pa.array(answers, pa.binary())], names=["packet", "part", "counts"])
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packet, texts, answers in zip(*(c.to_pylist() for c in batch.columns)):
+                sets = {set_id(g): g for g in ngram_sets(json.loads(zstandard.decompress(texts)), n) if len(g)}
+                # Sets left out here are equal to others, so these have all n-grams that were asked for.
+                _, at = np.unique(np.concatenate(list(sets.values())), return_inverse=True)
+                counts = np.concatenate([_counts(x["counts"]) for x in sorted(answers, key=lambda x: x["part"])])[at]
+                made = []
+                for (name, grams), own in zip(sets.items(), np.split(counts, np.cumsum([len(g) for g in sets.values()])[:-1])):
+                    most, alone = first_ngrams(len(grams), percent), int(np.count_nonzero(own == 1))
+                    if alone < most:
+                        grams = grams[np.argsort(own, kind="stable")]
+                        made.append((name, packet, len(grams), grams[alone:most].tobytes(), grams.tobytes()))
+                columns = zip(*made) if made else ((),) * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                                                 names=["set_id", "packet", "size", "first", "grams"])
+
+    answers = (packets.mapInArrow(ask, "packet long, part int, grams binary, counts binary").groupBy("part")
+               .applyInArrow(count, "packet long, part int, counts binary").groupBy("packet").agg(F.collect_list(F.struct("part", "counts")).alias("answers")))
+    folder = scratch_path(docs.sparkSession, "ranked")
+    (packets.join(answers, "packet").select("packet", "texts", "answers")
+     .mapInArrow(rank, "set_id long, packet long, size long, first binary, grams binary").write.parquet(folder))
+    return docs.sparkSession.read.parquet(folder)
 
 
 class Groups:
@@ -254,19 +318,21 @@ def set_table(docs: DataFrame, n: int) -> DataFrame:
     return map_texts(docs, "doc_id long, n_shingles long, set_id long", lambda: on_slice)
 
 
-def shared_ngrams(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``a, b`` links between sets with a first n-gram in common: each set with the smallest that has it.
+def _keys(part: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each set of ``set_id, size, first``, and the set that each is from."""
+    ids, sizes, first = (c.to_pylist() for c in part.columns)
+    keys = [keys_of(np.frombuffer(f, np.uint64), size, percent) for size, f in zip(sizes, first)]
+    return np.concatenate([*keys, np.zeros(0, np.int64)]), np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
+
+
+def shared_ngrams(ranked: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` links that connect all sets with a first n-gram in common.
 
     A slice reports each n-gram once, with links among its own sets beside it, so an n-gram that many
     copies share stays small in the shuffle.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(docs, n))
-
     def on_slice(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = {set_id(g): g for g in ngram_sets(part.column(1).to_pylist(), n)}
-        keys = [keys_of(g, counts.value, percent) for g in found.values()]
-        key = np.concatenate([*keys, np.zeros(0, np.int64)])
-        owner = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in keys])
+        key, owner = _keys(part, percent)
         order = np.lexsort((owner, key))
         key, owner = key[order], owner[order]
         first = np.append(True, key[1:] != key[:-1])[:len(key)]
@@ -276,53 +342,71 @@ def shared_ngrams(docs: DataFrame, n: int, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (
             (key[first], own_key), (owner[first], pairs[:, 0].copy()), (owner[first], pairs[:, 1].copy()))], names=["key", "a", "b"])
 
-    rows = map_texts(docs, "key long, a long, b long", lambda: on_slice)
+    rows = map_texts(ranked.select("set_id", "size", "first"), "key long, a long, b long", lambda: on_slice, "first")
     least = rows.selectExpr("key", "a", "b", "min(b) over (partition by key) as least")
     return least.selectExpr("a", "if(a = b, least, b) as b").filter("a <> b").distinct()
 
 
+def sharing_groups(ranked: DataFrame, percent: int) -> DataFrame:
+    """``set_id, cluster``: for each first n-gram all sets that have it, named by the smallest; those named alike are one group."""
+    def on_slice(part: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in _keys(part, percent)], names=["key", "set_id"])
+
+    keys = map_texts(ranked.select("set_id", "size", "first"), "key long, set_id long", lambda: on_slice, "first")
+    least = keys.groupBy("key").agg(F.min("set_id").alias("cluster"), F.max("set_id").alias("most")).filter("cluster < most")
+    return keys.join(least, "key").select("set_id", "cluster").distinct()
+
+
 def _join_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """``a, b, cluster, n_blocks, block, leader``: each set of a block with the first one that it is linked to."""
+    """``a, b, cluster, n_blocks, block``: each set of a block with the first one that it is linked to."""
     def join(group: pa.Table) -> pa.Table:
         group = group.sort_by("set_id")
         ids = group.column("set_id").to_pylist()
-        roots = joined([np.frombuffer(g, np.uint64) for g in group.column("grams").to_pylist()], percent)
+        roots = joined([np.sort(np.frombuffer(g, np.uint64)) for g in group.column("grams").to_pylist()], percent)
         return group.select(["set_id", "cluster", "n_blocks", "block"]).append_column("b", pa.array([ids[r] for r in roots], pa.int64()))
 
     return members.groupBy("cluster", "block").applyInArrow(
         join, "set_id long, cluster long, n_blocks long, block long, b long").withColumnRenamed("set_id", "a")
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int, block_sets: int = BLOCK_SETS) -> DataFrame:
+def similar_sets(docs: DataFrame, n: int, percent: int, n_grams: int, block_sets: int = BLOCK_SETS) -> DataFrame:
     """``a, b`` links that join exactly the sets alike, directly or through others."""
-    clusters = materialize(components(shared_ngrams(docs, n, percent)))
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    # Each set is read from the text of one document that has it.
-    readers = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = (clusters.join(sizes, "component").join(readers, clusters.node == readers.set_id)
-              .selectExpr("doc_id", "set_id as wanted", "component as cluster", f"(size - 1) div {block_sets} + 1 as n_blocks"))
-
-    def on_slice(part: pa.RecordBatch) -> pa.RecordBatch:
-        grams = list(ngram_sets(part.column(0).to_pylist(), n))
-        out = pa.RecordBatch.from_arrays([*part.columns[1:], pa.array([g.tobytes() for g in grams], pa.binary())],
-                                         names=["set_id", "cluster", "n_blocks", "grams"])
-        # A document id can stand in several rows; only the text that has the set counts.
-        return out.filter(pa.array([set_id(g) == w for g, w in zip(grams, part.column(1).to_pylist())], pa.bool_()))
-
-    texts = docs.join(wanted, "doc_id").select("text", "wanted", "cluster", "n_blocks")
-    members = map_texts(texts, "set_id long, cluster long, n_blocks long, grams binary", lambda: on_slice)
-    members = members.withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-    # In a cluster of several blocks, its smallest set goes to all of them and ties most of them together.
-    spread = members.withColumn("block", F.explode(F.when((F.col("n_blocks") > 1) & (F.col("set_id") == F.col("cluster")), F.expr("sequence(0L, n_blocks - 1)"))
-                                                   .otherwise(F.array("block"))))
-    links = materialize(_join_blocks(spread, percent))
-    # Only sets outside the leader's group can have links into other blocks that are still unknown.
-    leaders = links.filter("n_blocks > 1 and a = cluster").selectExpr("cluster", "block", "b as leader")
-    rest = links.filter("n_blocks > 1").join(leaders, ["cluster", "block"]).filter("b <> leader").selectExpr("a as set_id").distinct()
-    if not rest.isEmpty():
-        large = members.filter("n_blocks > 1")
-        visitors = large.join(rest, "set_id").withColumn("block", F.explode(F.filter(F.expr("sequence(0L, n_blocks - 1)"), lambda b: b != F.col("block"))))
-        links = links.unionByName(_join_blocks(large.unionByName(visitors.select(large.columns)), percent))
+    ranked = ranked_sets(docs, n, percent, n_grams)
+    one = ranked.groupBy("set_id").agg(F.min("packet").alias("packet"))
+    grams = ranked.join(one, ["set_id", "packet"]).select("set_id", "grams")
+
+    def join(rows: DataFrame) -> DataFrame:
+        return materialize(_join_blocks(rows.join(grams, "set_id").select("set_id", "cluster", "n_blocks", "block", "grams"), percent))
+
+    groups, links = components(shared_ngrams(ranked, percent)).toDF("set_id", "cluster"), None
+    for last in (False, True):
+        groups = materialize(groups)
+        sizes = groups.groupBy("cluster").agg(F.expr(f"(count(*) - 1) div {block_sets} + 1").alias("n_blocks"))
+        members = groups.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
+        # In a group of several blocks, its smallest set goes to all of them and ties most of them together.
+        found = join(members.withColumn("block", F.explode(F.when((F.col("n_blocks") > 1) & (F.col("set_id") == F.col("cluster")), F.expr("sequence(0L, n_blocks - 1)"))
+                                                           .otherwise(F.array("block")))))
+        links = found if links is None else links.unionByName(found)
+        # Only sets not linked to that one can have links into other blocks that are still unknown.
+        open_ = materialize(found.filter("n_blocks > 1 and b <> cluster").select(F.col("a").alias("set_id"), "cluster", "n_blocks", "block"))
+        if open_.isEmpty():
+            break
+        # They visit the other blocks, as many at once as a block has sets. Where that would be often, smaller groups come first.
+        visits = open_.groupBy("cluster").agg(F.expr(f"(count(*) - 1) div {block_sets} + 1").alias("turns"))
+        now = visits if last else visits.filter("turns = 1")
+        turn = F.pmod(F.xxhash64("set_id", F.lit(1)), "turns")
+        hosts = members.join(now, "cluster").withColumn("turn", F.explode(F.expr("sequence(0L, turns - 1)")))
+        guests = (open_.withColumnRenamed("block", "own").join(now, "cluster").withColumn("turn", turn)
+                  .withColumn("block", F.explode(F.expr("sequence(0L, n_blocks - 1)"))).filter("block <> own"))
+        kept = ["set_id", "cluster", "n_blocks", "block", "turns", "turn"]
+        both = hosts.select(kept).unionByName(guests.select(kept)).withColumn("block", F.expr("block * turns + turn"))
+        links = links.unionByName(join(both))
+        later = visits.filter("turns > 1")
+        if last or later.isEmpty():
+            break
+        left = open_.join(later, "cluster").select("set_id")
+        groups = sharing_groups(ranked.join(groups.join(later, "cluster").select("set_id"), "set_id", "left_semi"), percent)
+        groups = groups.join(groups.join(left, "set_id", "left_semi").select("cluster").distinct(), "cluster", "left_semi").select("set_id", "cluster")
     return links.filter("a <> b").select("a", "b")
 
 
@@ -339,7 +423,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
     sets = materialize(set_table(rows, words))
-    groups = components(similar_sets(rows.filter("doc_id is not null"), sets.filter("n_shingles > 0 and doc_id is not null"), words, percent, block_sets))
+    n_grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    groups = components(similar_sets(rows, words, percent, n_grams, block_sets))
     names = (sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
              .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))

@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,34 @@ def test_equals_all_pairs(spark, seed, n, percent, block_sets):
     assert found(df, n, percent, block_sets=block_sets) == plainly(rows, n, percent)
 
 
+def test_ngrams_are_ordered_by_exact_counts(spark):
+    rows = corpus(4)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    counts = Counter(g for _, text in rows for g in next(similar_texts.ngram_sets([text], 2)).tolist())
+    ranked = similar_texts.ranked_sets(df, 2, 50, len(counts)).collect()
+    for row in ranked:
+        grams = np.frombuffer(row.grams, np.uint64).tolist()
+        assert grams == sorted(grams, key=lambda g: (counts[g], g))
+    assert len(ranked) > 20
+
+
+def test_tasks_stay_small_where_texts_share_ngrams_but_are_not_alike(spark, monkeypatch):
+    """Made-up texts of random words, connected through words that few of them share; 40 have a near copy."""
+    r = random.Random(5)
+    rows = [(k, " ".join(f"w{x}" for x in r.sample(range(300), 10))) for k in range(300)]
+    rows += [(300 + k, text + " x") for k, (_, text) in enumerate(rows[:40])]
+    sizes, join = [], similar_texts._join_blocks
+
+    def watched(members, percent):
+        sizes.extend(r["count"] for r in members.groupBy("cluster", "block").count().collect())
+        return join(members, percent)
+
+    monkeypatch.setattr(similar_texts, "_join_blocks", watched)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert found(df, 1, 80, block_sets=20) == plainly(rows, 1, 80)
+    assert 20 < max(sizes) <= 80
+
+
 def test_odd_rows(spark):
     rows = [(9, None), (8, ""), (7, " \t"), (6, "one"), (5, "ONE"), (4, "One two"), (3, "x" * 5000 + " y z"), (2, "X" * 5000 + " y z"), (1, "é ü ö"), (1, "é ü ö"),
             (0, "a b " * 20000)]
