@@ -61,3 +61,11 @@ def test_timed_payload_keeps_inner_commas(spark):
     out = {r.seq: (r.text, r.event_ts) for r in L.parse_timed_payload(df).collect()}
     assert out[1][0] == "red, fox" and out[2][0] == "x"
     assert F is not None
+
+
+def test_running_values_keep_rows_without_key_or_time(spark):
+    rows = [("a", 0, 1), (None, 0, 2), (None, 7200, 3), ("a", None, 4)]
+    df = spark.createDataFrame(rows, "k string, s long, v int").withColumn("ts", F.timestamp_seconds("s"))
+    assert sorted(r.running_value for r in running_sum(df, ["k"], "v", ["ts"]).collect()) == [2, 4, 5, 5]
+    folded = running_fold(df.withColumn("v", F.col("v").cast("string")), ["k"], "v", ["ts"], "")
+    assert sorted(r.folded for r in folded.collect()) == ["2", "23", "4", "41"]
