@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,19 @@ def write_routed(df: DataFrame, tag: str, path: str, mode: str = "overwrite") ->
 
 def write_console(df: DataFrame, label: str | None = None, rows: int | None = None, checkpoint: str | None = None,
                   output_mode: str = "append"):
-    """Print a result, all of it unless ``rows`` is given, with an optional label column. A stream is started on Spark's console sink
-    and its query handle is returned."""
+    """Print a result, all of it unless ``rows`` is given, with an optional label column. The whole result is printed a row a line as
+    it arrives, one partition at a time, so its columns aren't aligned. A stream is started on Spark's console sink and its query
+    handle is returned."""
     labelled = df.select(F.lit(label).alias("label"), "*") if label else df
     if not df.isStreaming:
-        labelled.show(labelled.count() if rows is None else rows, truncate=False)
+        if rows is not None:
+            labelled.show(rows, truncate=False)
+            return None
+        names = labelled.columns
+        cells = [F.coalesce(F.col(f"c{k}").cast("string"), F.lit("NULL")) for k in range(len(names))]
+        lines = labelled.toDF(*(f"c{k}" for k in range(len(names)))).select(F.concat(F.lit("|"), F.concat_ws("|", *cells), F.lit("|")).alias("line"))
+        for line in chain([f"|{'|'.join(names)}|"], (r.line for r in lines.toLocalIterator())):
+            print(line)
         return None
     writer = labelled.writeStream.format("console").outputMode(output_mode).option("truncate", "false").option("numRows", 2 ** 31 - 1 if rows is None else rows)
     if checkpoint:

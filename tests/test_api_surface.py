@@ -53,3 +53,11 @@ def test_watermarks_and_ingestion_time_on_a_stream(spark, sf0001):
 def test_console_sink_prints_batches(spark, capsys):
     write_console(from_rows(spark, [(1,)], "n long"), label="made-up")
     assert "made-up" in capsys.readouterr().out
+
+
+def test_console_prints_whole_results_without_gathering_them(spark, capsys, monkeypatch):
+    df = spark.range(0, 3000, 1, 5).selectExpr("id", "if(id = 7, null, 'x') as `a.b`")
+    for gathering in ("count", "collect", "show"):
+        monkeypatch.setattr(type(df), gathering, None)
+    write_console(df)
+    assert capsys.readouterr().out.splitlines() == ["|id|a.b|", *(f"|{k}|{'NULL' if k == 7 else 'x'}|" for k in range(3000))]
