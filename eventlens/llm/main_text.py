@@ -46,6 +46,9 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Costs, in tenths: what marked containers weigh, and what telling neighbours apart costs.
 BOILERPLATE_COST, ARTICLE_COST, BESIDE, SIBLING = 150, 45, 5, 5
+#: What words of class names and ids weigh on pages with an article apart from them, and on others. They also
+#: stand on wrappers of whole pages, so sentences and their neighbours can outweigh them.
+NAMED_COST, NAMED_ALONE_COST = 45, 15
 
 
 @dataclass
@@ -54,6 +57,7 @@ class Element:
     number: int
     unseen: bool
     boilerplate: bool
+    named: bool
     article: bool
     link: bool
 
@@ -70,21 +74,26 @@ class Block:
 
 
 def _element(tag: str, attributes: str, parent: Element, number: int) -> Element:
+    """Of names that mark boilerplate and elements that mark an article, the innermost counts."""
     names: set[str] = set()
+    role = False
     if attributes:
-        for _, *value in _NAMED.findall(attributes):
-            names.update(w.lower() for w in _WORD.findall("".join(value)))
+        for kind, *value in _NAMED.findall(attributes):
+            words = {w.lower() for w in _WORD.findall("".join(value))}
+            role = role or kind.lower() == "role" and bool(words & BOILERPLATE_WORDS)
+            names |= words
+    page, article = tag in ("html", "body"), tag in ("article", "main")
     content = bool(names & CONTENT_WORDS)
-    marked = tag in BOILERPLATE_TAGS or tag == "header" and not parent.article or bool(names & BOILERPLATE_WORDS) and (
-        not content or bool(names & {"comment", "comments"}))
+    marked = not page and bool(names & BOILERPLATE_WORDS) and (not content or bool(names & {"comment", "comments"}))
     return Element(tag, number, parent.unseen or tag in UNSEEN or bool(attributes) and bool(_HIDDEN.search(attributes)),
-                   parent.boilerplate or marked and tag not in ("html", "body"),
-                   parent.article or tag in ("article", "main") or content and tag not in ("html", "body"), parent.link or tag == "a")
+                   parent.boilerplate or tag in BOILERPLATE_TAGS or tag == "header" and not parent.article or marked and role,
+                   marked or parent.named and not article,
+                   not marked and (parent.article or article or content and not page), parent.link or tag == "a")
 
 
 def blocks(page: str) -> list[Block]:
     """The visible blocks of text in page order."""
-    root = Element("", 0, False, False, False, False)
+    root = Element("", 0, False, False, False, False, False)
     stack, made, number, at = [root], [], 0, 0
     block = Block(root, 0)
 
@@ -136,12 +145,12 @@ def blocks(page: str) -> list[Block]:
     return [b for b in made if b.text()]
 
 
-def lean(block: Block, text: str) -> int:
+def lean(block: Block, text: str, named_cost: int = NAMED_COST) -> int:
     """How far a block leans to content (above 0) or boilerplate (below), from itself and its containers."""
     words, tag = text.count(" ") + 1, block.element.tag
     own = min(words, 25) - 6 + 5 * (text[-1] in ".!?:;\"'”»") + 8 * (tag == "p") + 6 * (tag[:1] == "h" and tag[1:].isdigit())
     own -= 25 * block.linked // max(1, sum(map(len, block.parts)))
-    return own + ARTICLE_COST * block.element.article - BOILERPLATE_COST * block.element.boilerplate
+    return own + ARTICLE_COST * block.element.article - named_cost * block.element.named - BOILERPLATE_COST * block.element.boilerplate
 
 
 def content_side(leans: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -206,7 +215,8 @@ def main_text(page: str) -> str:
         if block.parent in last:
             edges.append((last[block.parent], k, SIBLING))
         last[block.parent] = k
-    keep = content_side([lean(b, t) for b, t in zip(found, texts)], edges)
+    apart = any(b.element.article and not b.element.named and not b.element.boilerplate for b in found)
+    keep = content_side([lean(b, t, NAMED_COST if apart else NAMED_ALONE_COST) for b, t in zip(found, texts)], edges)
     return "\n".join(t for t, kept in zip(texts, keep) if kept)
 
 

@@ -81,6 +81,16 @@ def test_main_text(spark):
     assert found == {(1, text, len(text)), (2, "", 0), (3, "", 0), (4, "", 0)}
 
 
+@pytest.mark.parametrize("wrapper", ["site has-sidebar", "elementor-widget-container"])
+def test_main_text_stays_in_wrappers_named_like_boilerplate(wrapper):
+    text = "The river rose by two metres in the night, and by the morning most of the lower town stood under water again."
+    small = '<div class="ad">Buy now!</div><div class="comments"><p>Nice, thank you!</p></div>'
+    for page in (f"<article><h1>Flood</h1><p>{text}</p><p>Nobody was hurt.</p>{small}</article>", f"<h1>Flood</h1><p>{text}</p><p>{text}</p>{small}"):
+        found = main_text.main_text(f'<body><div class="{wrapper}"><nav><a href=/>Home</a></nav>{page}</div></body>').split("\n")
+        assert text in found and not {"Home", "Buy now!", "Nice, thank you!"} & set(found)
+        assert "<article>" not in page or found == ["Flood", text, "Nobody was hurt."]
+
+
 def test_minimum_cut_equals_all_labellings():
     r = random.Random(2)
     for _ in range(60):
