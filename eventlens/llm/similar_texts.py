@@ -26,8 +26,9 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from eventlens.llm.batches import map_texts, text_or_empty
+from eventlens.llm.batches import map_texts, slices, text_or_empty
 from eventlens.llm.components import components
 from eventlens.session import materialize, scratch_path, ship_package
 
@@ -410,6 +411,22 @@ def similar_sets(docs: DataFrame, n: int, percent: int, n_grams: int, block_sets
     return links.filter("a <> b").select("a", "b")
 
 
+def _groups(docs: DataFrame, words: int, percent: int, id_column: str, text_column: str, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """``doc_id, n_shingles, set_id, component_id, first_set`` of every row: the smallest id of its component
+    and a set that has it. Rows without words have neither."""
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
+    sets = materialize(set_table(rows, words))
+    n_grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    groups = components(similar_sets(rows, words, percent, n_grams, block_sets))
+    names = (sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+             .withColumn("component", F.coalesce("component", "set_id")))
+    first = names.groupBy("component").agg(F.min(F.struct(F.col("least").isNull().alias("unnamed"), "least", "set_id")).alias("first"))
+    named = names.join(first, "component").select("set_id", F.col("first.least").alias("component_id"), F.col("first.set_id").alias("first_set"))
+    return sets.join(named, "set_id", "left").select("doc_id", "n_shingles", "set_id", "component_id", "first_set")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text",
                       block_sets: int = BLOCK_SETS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row.
@@ -420,21 +437,31 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     NULL id have links but no part in naming; a component of such rows alone is NULL. Other columns are
     ignored whatever their names.
     """
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    sets = materialize(set_table(rows, words))
-    n_grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = components(similar_sets(rows, words, percent, n_grams, block_sets))
-    names = (sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id")))
-    least = names.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = names.join(least, "component").select("set_id", "component_id")
-    return sets.join(named, "set_id", "left").select(
+    return _groups(docs, words, percent, id_column, text_column, block_sets).select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents, all columns as they are, without those linked to one with a smaller id."""
-    others = similar_documents(docs, words, percent, id_column, text_column).filter("doc_id <> component_id")
-    return docs.join(others.select(F.col("doc_id").alias(id_column)), id_column, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """One row of each group of linked documents, all columns as they are: one with the smallest id.
+
+    Rows are told apart by id and text, as ids can repeat or be NULL. Texts without words all stay.
+    """
+    rows = materialize(_groups(docs, words, percent, id_column, text_column).filter("n_shingles > 0")
+                       .withColumn("stays", F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("set_id") == F.col("first_set"))))
+    at, own = docs.columns.index(text_column), f"set_{uuid.uuid4().hex}"
+
+    def with_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names
+            for part in slices(batch.rename_columns([str(k) for k in range(len(names))]), str(at)):
+                ids = [set_id(g) for g in ngram_sets([x or "" for x in part.column(at).to_pylist()], words)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.int64())], names=[*names, own])
+
+    marked = docs.mapInArrow(with_set, StructType([*docs.schema.fields, StructField(own, LongType())]))
+    others = rows.filter("not stays").select(F.col("doc_id").alias(f"{own}_id"), F.col("set_id").alias(f"{own}_set")).distinct()
+    kept = marked.join(others, F.col(f"`{id_column}`").cast("long").eqNullSafe(F.col(f"{own}_id")) & (F.col(own) == F.col(f"{own}_set")), "left_anti")
+    # Several rows can have both the id and the set that stay.
+    again = materialize(rows.filter("stays").groupBy(F.col("set_id").alias(own)).count().filter("count > 1").select(own))
+    if not again.isEmpty():
+        kept = kept.join(again, own, "left_anti").unionByName(kept.join(again, own, "left_semi").dropDuplicates([own]))
+    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))

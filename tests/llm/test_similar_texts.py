@@ -97,3 +97,10 @@ def test_odd_rows(spark):
     assert found(df.limit(0), 3, 90) == []
     kept = similar_texts.keep_one(df)
     assert kept.columns == df.columns and {5, 2, 0} <= {r.doc_id for r in kept.collect()}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(1, a), (2, a + " x"), (2, b), (3, c), (3, c + " x"), (3, c), (None, "n " + a), (None, "d e f g h i"), (None, "d e f g h i"), (4, None), (4, "")]
+    kept = similar_texts.keep_one(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(((r.doc_id or 0, (r.text or "")[:2]) for r in kept)) == [(0, "d "), (1, "a0"), (2, "b0"), (3, "c0"), (4, ""), (4, "")]
