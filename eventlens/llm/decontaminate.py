@@ -3,11 +3,13 @@
 Documents and items become words. Runs of words that a document shares with an item are seeds; for
 each document and item with a seed, the longest common runs are marked one after the other, none
 overlapping, with a running Karp-Rabin search. The share of the item's words under such tiles decides,
-so an item whose parts stand in another order is found as well.
+so an item whose parts stand in another order is found as well. Items shorter than a seed are looked
+for as a whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -27,11 +29,17 @@ COVERAGE = 0.5
 BLOCK_CHARACTERS = 20_000_000
 
 _WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+#: Characters of scripts written without spaces (Thai to Tibetan, Burmese, Khmer, Japanese and Chinese), and their punctuation.
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+_WIDE_MARKS = re.compile("[\u2010-\u2027\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 _BASE, _PRIME = 1_000_003, (1 << 61) - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str) -> list[bytes]:
+    """Lower-case words; in scripts without spaces, every character is one."""
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \1 ", _WIDE_MARKS.sub(" ", text))
     return text.lower().encode().translate(_WORD_BYTES).split()
 
 
@@ -89,16 +97,21 @@ class Benchmark:
         self._number: dict[bytes, int] = {}
         self._words = [[self._number.setdefault(w, len(self._number)) for w in words_of(text or "")] for _, text in self.items]
         seeds: dict[int, set[int]] = {}
+        self._short: dict[int, dict[int, list[int]]] = {}
         for item, words in enumerate(self._words):
             if len(words) >= self.least:
-                for value in self._seeds(np.array(words, np.int64)).tolist():
+                for value in self._seeds(np.array(words, np.int64), self.least).tolist():
                     seeds.setdefault(value, set()).add(item)
+            elif words:
+                value = int(self._seeds(np.array(words, np.int64), len(words))[0])
+                self._short.setdefault(len(words), {}).setdefault(value, []).append(item)
         self._with_seed = seeds
         self._sorted = np.array(sorted(seeds), np.uint64)
+        self._short_sorted = {size: np.array(sorted(values), np.uint64) for size, values in self._short.items()}
 
-    def _seeds(self, words: np.ndarray) -> np.ndarray:
-        value = np.zeros(max(0, len(words) - self.least + 1), np.uint64)
-        for k in range(self.least):
+    def _seeds(self, words: np.ndarray, size: int) -> np.ndarray:
+        value = np.zeros(max(0, len(words) - size + 1), np.uint64)
+        for k in range(size):
             value = (value ^ (words[k:k + len(value)].astype(np.uint64) + np.uint64(1))) * _MIX
             value ^= value >> np.uint64(29)
         return value
@@ -107,16 +120,17 @@ class Benchmark:
         """Items whose words the text covers well enough, with the share covered and the number of tiles."""
         split = words_of(text)
         words = np.fromiter(map(self._number.get, split, repeat(-1)), np.int64, len(split))
-        value = self._seeds(words)
+        out = [(self.items[item][0], 1.0, 1) for size, known in self._short_sorted.items()
+               for value in np.intersect1d(self._seeds(words, size), known).tolist() for item in self._short[size][value]]
+        value = self._seeds(words, self.least)
         if not len(self._sorted) or not len(value):
-            return []
+            return out
         at = np.minimum(np.searchsorted(self._sorted, value), len(self._sorted) - 1)
         hits = np.flatnonzero(self._sorted[at] == value)
         near: dict[int, list[int]] = {}
         for hit in hits.tolist():
             for item in self._with_seed[int(value[hit])]:
                 near.setdefault(item, []).append(hit)
-        out = []
         for item, starts in near.items():
             own = self._words[item]
             tiles = tile(own, self._shared(words, starts), self.least)
@@ -150,8 +164,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                  coverage: float = COVERAGE) -> DataFrame:
     """``doc_id, item_id, coverage, n_tiles`` for each document and benchmark item that it holds.
 
-    Clean documents give no row; neither do NULL or empty texts. Items of fewer than five words can't be
-    told from chance and are left out. Repeated documents or items give repeated rows; an empty
+    Clean documents give no row; neither do NULL or empty texts. Items of fewer than five words
+    must stand in a document as they are. Repeated documents or items give repeated rows; an empty
     benchmark gives none. Other columns are ignored whatever their names.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))

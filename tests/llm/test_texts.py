@@ -70,6 +70,15 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_and_those_without_spaces_are_found():
+    items = [(1, "Capital of Peru?"), (2, "水の沸点は何度ですか。"), (3, "น้ำเดือดที่กี่องศา"), (4, ""), (5, "Lima")]
+    index = decontaminate.Benchmark(items)
+    found = lambda text: sorted(item for item, _, _ in index.found_in(text))
+    assert found("What is the capital of Peru, he asked") == [1] and found("the capital of old Peru") == []
+    assert found("次の問題：水の沸点は何度ですか？答えは百度です。") == [2] and found("ถามว่าน้ำเดือดที่กี่องศาครับ") == [3]
+    assert found("lima") == [5] and found("") == []
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies.</div>
     <article><h1>Caf&eacute; &amp; bar</h1><p>First   paragraph of the article, long enough to be read.</p><p>Second one, with a
