@@ -27,7 +27,7 @@ from eventlens.session import materialize, ship_package
 MAGIC = b"WARC/1.0\r\n"
 #: Bytes after which a task starts its next archive.
 FILE_BYTES = 1 << 30
-#: Longest header that is looked for.
+#: Bytes read after a block for the end of its last header; more where that is longer.
 HEADER_BYTES = 1 << 16
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d{1,18})\r\n", re.I)
 
@@ -87,9 +87,19 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     return materialize(pages.mapInArrow(write, "file string, bytes long"))
 
 
-def successor(data: bytes, at: int) -> int | None:
-    """Where the record that seems to start at ``at`` would end; None if it has no proper header."""
-    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
+def read_block(folder: str, file: str, start: int, size: int) -> bytes:
+    """The bytes of a block and on to an empty line after it, so that headers that start in it are whole."""
+    more = HEADER_BYTES
+    while True:
+        data = read_at(folder, file, start, size + more)
+        if len(data) < size + more or data.find(b"\r\n\r\n", size) >= 0:
+            return data
+        more *= 4
+
+
+def successor(data: bytes, at: int, limit: int | None = None) -> int | None:
+    """Where the record that seems to start at ``at`` would end; None if it has no proper header before ``limit``."""
+    end = data.find(b"\r\n\r\n", at, limit)
     length = _LENGTH.search(data, at, end + 2) if end >= 0 else None
     return end + 8 + int(length[1]) if length else None
 
@@ -102,8 +112,9 @@ def exits(data: bytes, size: int) -> Iterator[tuple[int, int]]:
         places.append(at)
         at = data.find(MAGIC, at + 1)
     out: dict[int, int | None] = {}
-    for at in reversed(places):
-        after = successor(data, at)
+    # A header can hold the words once more, at the end of its URL, but not twice.
+    for at, limit in reversed(list(zip(places, [*places[2:], None, None]))):
+        after = successor(data, at, limit)
         out[at] = after if after is None or after >= size else out.get(after)
         if out[at] is not None:
             yield at, out[at]
@@ -114,7 +125,7 @@ def entries(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> Da
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, start, size in zip(*(batch.column(c).to_pylist() for c in ("file", "start", "size"))):
-                found = [(start + a, start + b) for a, b in exits(read_at(folder, file, start, size + HEADER_BYTES), size)]
+                found = [(start + a, start + b) for a, b in exits(read_block(folder, file, start, size), size)]
                 yield pa.RecordBatch.from_arrays([pa.array([file] * len(found), pa.string()), pa.array([a for a, _ in found], pa.int64()),
                                                   pa.array([b for _, b in found], pa.int64())], names=["file", "at", "to"])
 
@@ -153,7 +164,7 @@ def read_archives(files: DataFrame, folder: str, payloads: bool = True, block_by
 
 def _records(folder: str, file: str, at: int, end: int, payloads: bool) -> Iterator[tuple]:
     """The records that start from ``at`` to before ``end``."""
-    data, start = read_at(folder, file, at, end - at + HEADER_BYTES), at
+    data, start = read_block(folder, file, at, end - at), at
     while at < end and at - start < len(data):
         after = successor(data, at - start)
         if after is None:

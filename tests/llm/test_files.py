@@ -29,6 +29,15 @@ def test_true_records_are_found_from_any_block(spark, tmp_path):
     assert warc.read_archives(files, folder, block_bytes=700).count() == warc.read_archives(files, folder).count() == len(rows)
 
 
+def test_records_with_long_headers_are_read(spark, tmp_path):
+    folder = f"file://{tmp_path}/c"
+    urls = ["http://a/" + "é" * 12000, "http://b/WARC/1.0", "http://c/" + "ü" * 50000 + "/WARC/1.0", "http://d"]
+    rows = [(k, url, "WARC/1.0\r\n" * k) for k, url in enumerate(urls)]
+    files = warc.write_archives(warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string")), folder)
+    for more in ({}, {"block_bytes": 5000}):
+        assert sorted(r.page_id for r in warc.read_archives(files, folder, **more).collect()) == ["0", "1", "2", "3"]
+
+
 def test_documents_across_blocks(spark, tmp_path):
     folder = f"file://{tmp_path}/t"
     counts = {"long": [3, 0, 0, 5000, 1, 7], "open": [2, 40], "none": []}
