@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, main_text, repeated_spans, similar_texts, toxicity, warc
+from eventlens.llm import byte_bpe, decontaminate, exact_dedup, language, main_text, repeated_spans, secret_scan, similar_texts, toxicity, warc
 from eventlens.session import scratch_path
 
 
@@ -75,3 +75,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents alike in 90 % of their three-word n-grams, grouped over all links."""
     return similar_texts.similar_documents(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many passwords, access keys and long hex values each document shows, and where these and other secrets are."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    kinds = ("assign", "access", "hex")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in kinds),
+                        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
