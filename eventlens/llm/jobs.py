@@ -39,8 +39,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Network:
     """Learn from labelled documents, holding out every third fold of ids."""
-    docs = table(spark, folder, "documents").filter(toxicity.fold("doc_id", 3) != 1).select("doc_id", "text")
-    return toxicity.learn(docs.join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    return toxicity.learn(table(spark, folder, "documents").filter(toxicity.fold("doc_id", 3) != 1), table(spark, folder, "labels"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ the highest window of every text and learns from those.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import filter_texts, map_texts, text_or_empty
+from eventlens.session import materialize
 
 WINDOW, STRIDE = 24, 12
 BUCKETS, WIDTH, HIDDEN = 1 << 15, 12, 8
@@ -86,7 +88,31 @@ class Network:
 
     def inputs(self, words: list[bytes]) -> np.ndarray:
         """What each word adds to the gates of both directions."""
-        return self.vectors(words) @ self.p["in"] + self.p["bias"]
+        parts = [self.vectors(words[k:k + CHUNK]) @ self.p["in"] + self.p["bias"] for k in range(0, len(words), CHUNK)]
+        return np.concatenate(parts) if parts else np.zeros((0, 6 * HIDDEN), np.float32)
+
+    def top_windows(self, texts: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logit and start of the highest window of each text, given as rows of ``inputs``, of which row 0 is no word's.
+
+        Texts without words get a blank window."""
+        spans, starts, first, at = [], [], [0], 0
+        for text in texts:
+            own = windows(len(text))
+            first.append(first[-1] + len(own))
+            starts.append(own)
+            spans.append(np.stack([own + at, np.full(len(own), at + len(text))], 1))
+            at += len(text)
+        span, start, rows = np.concatenate(spans), np.concatenate(starts), np.concatenate([*texts, [0]])
+        logits = np.empty(len(span), np.float32)
+        for k in range(0, len(span), CHUNK):
+            part = span[k:k + CHUNK]
+            place = part[:, 0] + np.arange(WINDOW)[:, None]
+            ids = np.where(place < part[:, 1], rows[np.minimum(place, len(rows) - 1)], 0)
+            logits[k:k + CHUNK] = self.read(inputs[ids])[0]
+        best = np.maximum.reduceat(logits, first[:-1])
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        top = np.flatnonzero(logits == best[text])
+        return best, start[top[np.searchsorted(text[top], np.arange(len(texts)))]]
 
     def read(self, gates: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
         """Logit of each window from its words' inputs (time, window, 6 x HIDDEN)."""
@@ -155,59 +181,48 @@ class Scorer:
             self._inputs = np.concatenate([self._inputs, self.net.inputs(missing)])
         return np.fromiter(map(self._row.__getitem__, words), np.int64, len(words))
 
-    def top_windows(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """Logit and start of the highest window of each text; texts without words get a blank window."""
-        rows = self._rows([w for words in texts for w in words])
-        spans, starts, first, at = [], [], [], 0
-        for words in texts:
-            own = windows(len(words))
-            first.append(sum(map(len, starts)) if not first else first[-1] + len(starts[-1]))
-            starts.append(own)
-            spans.append(np.stack([own + at, np.full(len(own), at + len(words))], 1))
-            at += len(words)
-        span, start = np.concatenate(spans), np.concatenate(starts)
-        rows = np.append(rows, 0)
-        logits = np.empty(len(span), np.float32)
-        for k in range(0, len(span), CHUNK):
-            part = span[k:k + CHUNK]
-            place = part[:, 0] + np.arange(WINDOW)[:, None]
-            ids = np.where(place < part[:, 1], rows[np.minimum(place, len(rows) - 1)], 0)
-            logits[k:k + CHUNK] = self.net.read(self._inputs[ids])[0]
-        best = np.maximum.reduceat(logits, first)
-        text = np.repeat(np.arange(len(texts)), np.diff(np.append(first, len(span))))
-        top = np.flatnonzero(logits == best[text])
-        return best, start[top[np.searchsorted(text[top], np.arange(len(texts)))]]
-
     def score(self, texts: list[str]) -> np.ndarray:
         """0 to 1 for each text, higher when likelier toxic; texts without a word score 0."""
         if not texts:
             return np.zeros(0)
         words = [words_of(t) for t in texts]
-        logit = self.top_windows(words)[0].astype(np.float64)
+        rows = np.split(self._rows([w for own in words for w in own]), np.cumsum([len(w) for w in words])[:-1])
+        logit = self.net.top_windows(rows, self._inputs)[0].astype(np.float64)
         return np.where([bool(w) for w in words], _sigmoid(self.net.scale * logit + self.net.shift), 0.0)
 
 
-def train(texts: list[str], toxic: list[int], passes: int = 8, steps: int = 90, batch: int = 96, seed: int = 7) -> Network:
-    """Fit the network to labelled texts. With one class only, every text gets that class's share."""
+def train(texts: Iterable[str], toxic: list[int], passes: int = 8, steps: int = 90, batch: int = 96, seed: int = 7) -> Network:
+    """Fit the network to labelled texts. With one class only, every text gets that class's share.
+
+    A text is held as the numbers of its words, and scored with a few others at a time.
+    """
     net, rnd = Network.fresh(seed), np.random.default_rng(seed)
-    words, label = [words_of(t) for t in texts], np.array(toxic, bool)
+    number: dict[bytes, int] = {b"": 0}
+    words = [np.fromiter((number.setdefault(w, len(number)) for w in words_of(t)), np.int32) for t in texts]
+    known, label = list(number), np.array(toxic, bool)
     bad, good = np.flatnonzero(label), np.flatnonzero(~label)
     if not len(bad) or not len(good):
         net.scale, net.shift = 0.0, 4.0 if len(bad) else -4.0
         return net
+
+    def highest(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs = net.inputs(known)
+        found = [net.top_windows([words[i] for i in which[k:k + 100]], inputs) for k in range(0, len(which), 100)]
+        return np.concatenate([logit for logit, _ in found]), np.concatenate([at for _, at in found])
+
     squares = {k: np.full_like(v, 1e-6) for k, v in net.p.items()}
     start = np.zeros(len(words), np.int64)
     for turn in range(passes):
         if turn > 1:  # the first two passes read windows at random; clean texts take turns after that
             again = np.concatenate([bad, good[turn % 3::3]])
-            start[again] = Scorer(net).top_windows([words[i] for i in again])[1]
+            start[again] = highest(again)[1]
         for _ in range(steps):
             # Clean texts also give random windows, as all of theirs are clean; toxic ones only the highest.
             pick = np.concatenate([rnd.choice(bad, batch // 2), rnd.choice(good, batch // 2)])
             at = [rnd.choice(windows(len(words[i]))) if turn < 2 or not label[i] and rnd.random() < 0.4 else start[i] for i in pick]
-            _step(net, squares, [words[i][s:s + WINDOW] for i, s in zip(pick, at)], label[pick], 0.08 / (1 + turn / 4), rnd)
-    logit = Scorer(net).top_windows(words)[0].astype(np.float64)
-    net.scale, net.shift = _calibrate(logit, label)
+            spans = [[known[w] for w in words[i][s:s + WINDOW]] for i, s in zip(pick, at)]
+            _step(net, squares, spans, label[pick], 0.08 / (1 + turn / 4), rnd)
+    net.scale, net.shift = _calibrate(highest(np.arange(len(words)))[0].astype(np.float64), label)
     return net
 
 
@@ -254,16 +269,26 @@ def _calibrate(logit: np.ndarray, label: np.ndarray, steps: int = 400) -> tuple[
     return float(max(w[0], 1e-3)), float(w[1])
 
 
-def learn(labelled: DataFrame, most: int = 6000, longest: int = 20_000) -> Network:
-    """Train on ``text, toxic`` rows: about ``most`` of them at random, of texts of up to ``longest`` characters.
+def learn(docs: DataFrame, labels: DataFrame, most: int = 6000, longest: int = 20_000) -> Network:
+    """Train on the ``text`` of ``docs`` with a ``toxic`` label under the same ``doc_id``: about ``most`` of them,
+    of texts of up to ``longest`` characters.
 
-    Toxic rows are rarer and get up to half of the sample. Rows without text or label are left out.
+    Toxic rows are rarer and get up to half of the sample, which a checksum of the ids picks. Only ids and
+    labels are joined; then the sampled texts alone are fetched. Rows without id, text or label are left out.
     """
-    rows = labelled.filter(F.col("toxic").isin(0, 1) & (F.length("text").between(1, longest))).select("text", F.col("toxic").cast("int"))
+    kept = docs.filter(F.length("text").between(1, longest))
+    rows = materialize(kept.select("doc_id").join(labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id"))
     counts = dict(rows.groupBy("toxic").count().collect())
+    if not counts:
+        return train([], [])
     shares = {k: min(1.0, most / 2 / n) for k, n in counts.items()}
-    sample = sorted(rows.sampleBy("toxic", shares, seed=11).collect()) if counts else []
-    net = train([r.text for r in sample], [r.toxic for r in sample])
+    place = (F.crc32(F.concat(F.lit("sample:"), F.col("doc_id").cast("string")).cast("binary")) / (1 << 32))
+    picked = rows.filter(place < F.when(F.col("toxic") == 1, shares.get(1, 0.0)).otherwise(shares.get(0, 0.0))).distinct()
+    # About ``most`` ids, whatever the corpus holds.
+    sample = sorted(kept.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic").collect())
+    toxic = [r.toxic for r in sample]
+    sample.reverse()
+    net = train((sample.pop().text for _ in toxic), toxic)
     if len(counts) == 2:  # the sample holds other shares of the classes than the corpus
         net.shift += float(np.log(shares[0] / shares[1]))
     return net

@@ -129,6 +129,8 @@ def test_classifiers_take_odd_rows(spark, odd):
     learned = language.build_dictionaries(texts)
     found = {r.doc_id: r.lang_pred for r in language.identify(odd, learned).collect()}
     assert {found[1], found[2], found[3]} == {"und"} and len(found) == 7
-    labelled = spark.createDataFrame([(t, int(k % 3 == 0)) for k, (t, _) in enumerate(texts)], "text string, toxic int")
-    scores = [r.score for r in toxicity.score_texts(odd, toxicity.learn(labelled)).collect()]
+    docs = spark.createDataFrame([(k, t, "x") for k, (t, _) in enumerate(texts)] + [(None, "a", "x"), (99, None, "x")], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(60)] + [(None, 1), (99, 1), (5, None)], "doc_id long, toxic int")
+    scores = [r.score for r in toxicity.score_texts(odd, toxicity.learn(docs, labels)).collect()]
+    assert toxicity.learn(docs.limit(0), labels).scale == 0
     assert len(scores) == len(ODD) and all(0 <= x <= 1 for x in scores)
