@@ -11,16 +11,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import map_texts, text_or_empty
+from eventlens.llm.batches import text_or_empty
 from eventlens.llm.storage import BLOCK_BYTES, NewFile, file_blocks, read_at
 from eventlens.session import materialize, ship_package
 
@@ -29,24 +28,42 @@ MAGIC = b"WARC/1.0\r\n"
 FILE_BYTES = 1 << 30
 #: Bytes read after a block for the end of its last header; more where that is longer.
 HEADER_BYTES = 1 << 16
+#: Bits of the filter that tells which payloads may be repeated.
+FILTER_BITS = 1 << 27
+#: What a URL can't hold in a header line.
+_UNSAFE = re.compile("[\x00-\x20\x7f]")
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d{1,18})\r\n", re.I)
 
 
-def with_revisits(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", least_bytes: int = 0) -> DataFrame:
-    """``page_id, url, digest, packed, refers_to``: of equal payloads of ``least_bytes`` or more, all but the
-    one with the smallest id refer to that. ``packed`` is the payload deflated, as it goes through a shuffle."""
-    rows = pages.select(F.col(id_column).alias("page_id"), F.col("url").cast("string").alias("url"), text_or_empty(html_column).alias("html"))
-    rows = rows.select("page_id", "url", F.sha1("html").alias("digest"), "html")
-    first = rows.filter(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
-    refers = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
+def possibly_in(digest: str, digests: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """A filter of fixed size for a column of ``digests``: its rows, the condition to join them on, and the test.
+
+    The test holds for every digest in it and, as long as they are few against ``FILTER_BITS``, for few others.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
+    bits = digests.select(place(digest).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    at = F.bitmap_bit_position(place(digest))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return bits, F.bitmap_bucket_number(place(digest)) == F.col("_bucket"), F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
 
-    def pack(part: pa.RecordBatch) -> pa.RecordBatch:
-        packed = pa.array([zlib.compress(x.encode(), 1) for x in part.column(3).to_pylist()], pa.binary())
-        return pa.RecordBatch.from_arrays([*part.columns[:3], packed], names=["page_id", "url", "digest", "packed"])
 
-    kind = rows.schema["page_id"].dataType.simpleString()
-    packed = map_texts(rows, f"page_id {kind}, url string, digest string, packed binary", lambda: pack, "html")
-    return packed.join(first, "digest", "left").select("page_id", "url", "digest", "packed", refers.alias("refers_to"))
+def with_revisits(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", least_bytes: int = 0) -> DataFrame:
+    """``page_id, url, digest, payload, refers_to``: of equal payloads of ``least_bytes`` or more, all but the one
+    with the smallest id refer to that.
+
+    Only pages whose digest passes a filter of the repeated ones go through a shuffle; the others stay where they are.
+    """
+    rows = pages.select(F.col(id_column).alias("page_id"), F.col("url").cast("string").alias("url"), text_or_empty(html_column).cast("binary").alias("payload"))
+    rows = rows.select("page_id", "url", F.sha1("payload").alias("digest"), "payload")
+    first = materialize(rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+                        .filter("n > 1").drop("n"))
+    bits, on, test = possibly_in("digest", first)
+    # At most FILTER_BITS / 8 bytes, whatever the number of pages.
+    tested = rows.join(F.broadcast(bits), on, "left").withColumn("maybe", test).select(*rows.columns, "maybe")
+    refers = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
+    alone = tested.filter(~F.col("maybe")).select(*rows.columns, F.lit(None).cast(rows.schema["page_id"].dataType).alias("refers_to"))
+    return alone.unionByName(tested.filter("maybe").join(first, "digest", "left").select(*rows.columns, refers.alias("refers_to")))
 
 
 def record(page_id: object, url: str | None, page: bytes, digest: bytes, refers_to: object, date: str) -> bytes:
@@ -57,7 +74,7 @@ def record(page_id: object, url: str | None, page: bytes, digest: bytes, refers_
              f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
-        lines.insert(2, f"WARC-Target-URI: {quote(url, safe='/:?#[]@!$&()*+,;=%~' + chr(39))}")
+        lines.insert(2, f"WARC-Target-URI: {_UNSAFE.sub(lambda c: quote(c[0]), url)}")
     if refers_to is not None:
         lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"]
     return MAGIC + "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -70,9 +87,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, made = None, []
         for batch in batches:
-            for page_id, url, digest, packed, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for page_id, url, digest, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 out = out or NewFile(folder, ".warc")
-                out.write(record(page_id, url, zlib.decompress(packed), bytes.fromhex(digest), refers_to, date))
+                out.write(record(page_id, url, payload, bytes.fromhex(digest), refers_to, date))
                 if out.tell() >= file_bytes:
                     made.append((out.name, out.tell()))
                     out = out.close()
@@ -185,7 +202,7 @@ def _records(folder: str, file: str, at: int, end: int, payloads: bool) -> Itera
 def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages to archives in ``folder`` and return their records as read back, without payloads.
 
-    NULL html is an empty payload. Pages that repeat the smallest id of their payload are all responses.
+    NULL html is an empty payload; blanks and control characters in a URL come back as escapes. Pages that repeat the smallest id of their payload are all responses.
     Columns other than ``page_id``, ``url`` and ``html`` are ignored; an empty table gives no record.
     """
     kind = pages.schema["page_id"].dataType

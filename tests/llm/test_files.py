@@ -19,6 +19,14 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert found[page_id].payload_bytes == len(data)
         assert found[page_id].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
     assert {k: (r.record_type, r.refers_to) for k, r in found.items() if r.refers_to} == {2: ("revisit", 1), 4: ("revisit", 3)}
+    assert warc.archive_round_trip(pages.limit(0), f"file://{tmp_path}/none").count() == 0
+
+
+def test_pages_that_pass_the_filter_by_chance_stay_responses(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILTER_BITS", 8)
+    rows = [(k, f"http://ä/{k}", str(k // 2 if k < 20 else k)) for k in range(200)] + [(None, None, "150"), (7, "u", "3")]
+    found = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows) and {(r.page_id, r.refers_to) for r in found if r.refers_to is not None} == {(k, k - 1) for k in range(1, 20, 2)} - {(7, 6)} | {(7, 6), (None, 150)}
 
 
 def test_true_records_are_found_from_any_block(spark, tmp_path):
