@@ -31,15 +31,23 @@ CLOSES = {**{t: {"p"} for t in BLOCK}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"
 #: Containers end the search for an open element to close.
 FENCE = frozenset("article aside body div section table ul ol dl main nav form footer header blockquote".split())
 #: Elements, roles, and words of class names and ids that mark boilerplate.
-BOILERPLATE_TAGS = frozenset("nav aside footer form menu dialog search".split())
+BOILERPLATE_TAGS = frozenset("nav aside footer menu dialog search".split())
 BOILERPLATE_WORDS = frozenset("""ad ads advert advertisement advertising adverts adsense alert banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies copyright dialog discussion disqus donate footer form gdpr header legal login masthead
 menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination paywall popular popup privacy promo
 promoted promotion recommended register related replies reply respond search share sharing sidebar signup skip social sponsor sponsored
 subscribe subscription tags toc toolbar topbar trending warning widget""".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*|[^>]*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z/][^<>]*\Z""", re.S)
+#: Words for what readers wrote.
+REMARK_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+#: A form, or what is named for comments, holds a page and not a part of it from this share of the text on.
+WHOLE_PAGE = 0.8
+#: Elements nest no deeper; further ones are siblings.
+DEEPEST = 512
+
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^>]*+)>|<[!?/][^>]*+(?:>|\Z)""", re.S)
+#: A tag that the page breaks off in.
+_BROKEN = re.compile("<[a-zA-Z/!?]")
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -60,6 +68,9 @@ class Element:
     named: bool
     article: bool
     link: bool
+    #: The number of the innermost form, or element named for comments, that no article in it lifts.
+    apart: int = 0
+    remarks: bool = False
 
 
 @dataclass
@@ -73,8 +84,12 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _element(tag: str, attributes: str, parent: Element, number: int) -> Element:
-    """Of names that mark boilerplate and elements that mark an article, the innermost counts."""
+def _element(tag: str, attributes: str, parent: Element, number: int, wrappers: set[int]) -> Element:
+    """Of names that mark boilerplate and elements that mark an article, the innermost counts.
+
+    An article among comments is one, unless the page had none before: then what is named for comments wraps
+    the page, and goes to ``wrappers``, which also has 0 once there was an article.
+    """
     names: set[str] = set()
     role = False
     if attributes:
@@ -84,17 +99,25 @@ def _element(tag: str, attributes: str, parent: Element, number: int) -> Element
             names |= words
     page, article = tag in ("html", "body"), tag in ("article", "main")
     content = bool(names & CONTENT_WORDS)
-    marked = not page and bool(names & BOILERPLATE_WORDS) and (not content or bool(names & {"comment", "comments"}))
+    remarks = not page and bool(names & REMARK_WORDS)
+    marked = not page and bool(names & BOILERPLATE_WORDS) and (not content or remarks)
+    if article and not remarks:
+        if parent.remarks and parent.apart not in wrappers and 0 in wrappers:
+            article = False
+        else:
+            wrappers |= {0, parent.apart}
+    apart, remarks = (number, remarks) if remarks or tag == "form" else (0, False) if article else (parent.apart, parent.remarks)
     return Element(tag, number, parent.unseen or tag in UNSEEN or bool(attributes) and bool(_HIDDEN.search(attributes)),
                    parent.boilerplate or tag in BOILERPLATE_TAGS or tag == "header" and not parent.article or marked and role,
                    marked or parent.named and not article,
-                   not marked and (parent.article or article or content and not page), parent.link or tag == "a")
+                   not marked and (parent.article or article or content and not page and not remarks), parent.link or tag == "a", apart, remarks)
 
 
 def blocks(page: str) -> list[Block]:
     """The visible blocks of text in page order."""
     root = Element("", 0, False, False, False, False, False)
-    stack, made, number, at = [root], [], 0, 0
+    stack, made, number, at, wrappers = [root], [], 0, 0, set()
+    last = page.rfind(">") + 1
     block = Block(root, 0)
 
     def end_block() -> None:
@@ -110,11 +133,13 @@ def blocks(page: str) -> list[Block]:
                 block.linked += len(text)
             block.parts.append(text)
 
-    while found := _MARKUP.search(page, at):
+    while found := _MARKUP.search(page, at, last):
         add(page[at:found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
+            if found[0][:4] == "<!--" and found[0][-3:] != "-->":
+                at = len(page)
             continue
         if found[1]:
             k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
@@ -133,14 +158,16 @@ def blocks(page: str) -> list[Block]:
             add(" ")
         else:
             number += 1
-            stack.append(_element(tag, found[3], stack[-1], number))
+            del stack[DEEPEST:]
+            stack.append(_element(tag, found[3], stack[-1], number, wrappers))
             if tag in RAW:
                 close = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
                 at = close.end() if close else len(page)
                 stack.pop()
         if tag in BLOCK:
             end_block()
-    add(page[at:])
+    broken = _BROKEN.search(page, max(at, last))
+    add(page[at:broken.start() if broken else len(page)])
     end_block()
     return [b for b in made if b.text()]
 
@@ -204,10 +231,22 @@ def content_side(leans: list[int], edges: list[tuple[int, int, int]]) -> list[bo
                 break
 
 
+def mark_parts(found: list[Block], texts: list[str]) -> None:
+    """Forms and comments are boilerplate, unless they hold nearly all text that isn't boilerplate already."""
+    held: dict[int, int] = {}
+    for block, text in zip(found, texts):
+        if not block.element.boilerplate:
+            held[block.element.apart] = held.get(block.element.apart, 0) + len(text)
+    parts = {k for k, size in held.items() if k and size < WHOLE_PAGE * sum(held.values())}
+    for block in found:
+        block.element.boilerplate |= block.element.apart in parts
+
+
 def main_text(page: str) -> str:
     """The blocks labelled content, one a line."""
     found = blocks(page)
     texts = [b.text() for b in found]
+    mark_parts(found, texts)
     edges, last = [], {}
     for k, block in enumerate(found):
         if k:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -100,6 +101,28 @@ def test_main_text_stays_in_wrappers_named_like_boilerplate(wrapper):
         assert "<article>" not in page or found == ["Flood", text, "Nobody was hurt."]
 
 
+FLOOD = "The river rose by two metres in the night, and by the morning most of the lower town stood under water again."
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<form action=x><nav>Home</nav><div><h1>Flood</h1><p>{FLOOD}</p><p>{FLOOD}</p></div></form>", ["Flood", FLOOD, FLOOD]),
+    (f"<form><nav>Home</nav><article><h1>Flood</h1><p>{FLOOD}</p></article></form>", ["Flood", FLOOD]),
+    (f"<article><h1>Flood</h1><p>{FLOOD}</p></article><form><p>{FLOOD[:60]} and write to us.</p></form>", ["Flood", FLOOD]),
+    (f"<article><h1>Flood</h1><p>{FLOOD}</p></article><section class=comments><article><p>Terrible. {FLOOD}</p></article></section>", ["Flood", FLOOD]),
+    (f"<div class='site comments-open'><article><h1>One</h1><p>{FLOOD}</p></article><article><h1>Two</h1><p>{FLOOD}</p></article></div>", ["One", FLOOD, "Two", FLOOD]),
+    (f"<article><p>{FLOOD}</p><p>It is 3 < 4 and so on, they say.</p></article><p", [FLOOD, "It is 3 < 4 and so on, they say."]),
+])
+def test_main_text_of_forms_comments_and_broken_pages(page, expected):
+    assert main_text.main_text(f"<body>{page}").split("\n") == expected
+
+
+@pytest.mark.parametrize("page", ["<a" * 50_000, "<" + "a" * 100_000, '<a "' * 25_000, "<!--" * 25_000, "<a" * 50_000 + ">", "<p " + "class " * 16_000 + ">x"])
+def test_broken_pages_of_any_length_are_read_in_time(page):
+    begun = time.perf_counter()
+    main_text.main_text(page)
+    assert time.perf_counter() - begun < 1
+
+
 def test_minimum_cut_equals_all_labellings():
     r = random.Random(2)
     for _ in range(60):
