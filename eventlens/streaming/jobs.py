@@ -4,7 +4,8 @@ Every job reads its feeds from folders of Parquet files (new files are new input
 and state in a checkpoint, and emits each result once, when final: window aggregates and sessions
 in ``append`` mode behind a watermark, keyed rules through ``replay_stream``, running totals in
 ``update`` mode into an upsert table. The watermark delay of each job is its lateness allowance;
-no row later than that is lost, and rows within it do not change the result.
+rows within it are never lost and do not change the result. A row exactly that late counts as too late, so
+the allowances are well above the lateness that the feeds are known for.
 
 A bounded input ends without closing the windows and deadlines still open at its end; a caller who
 needs them closed appends a row far in the future that passes the job's filters.
@@ -26,6 +27,7 @@ from eventlens.operators.topn import top_n_per_window
 from eventlens.plans.records import tokens_of
 from eventlens.sources.feeds import millis_ts, read_feed_stream, seconds_ts
 from eventlens.sources.lines import parse_access_log, tag_access_log
+from eventlens.streaming.merged import MergedTable, newest_row
 from eventlens.streaming.replay import replay_stream
 from eventlens.streaming.runner import (
     BatchTables,
@@ -148,7 +150,7 @@ def run_hot_urls(spark: SparkSession, source: str, output: str, quarantine: str,
 # -------------------------------------------------------------------------------------------
 
 
-def keyed_sessions_stream(records: DataFrame, lateness: str = "1 minute", gap: str = "3 seconds") -> DataFrame:
+def keyed_sessions_stream(records: DataFrame, lateness: str = "10 minutes", gap: str = "3 seconds") -> DataFrame:
     rows = records.withColumn("ts", millis_ts("epoch_ms")).withWatermark("ts", lateness)
     out = rows.groupBy("key", F.session_window("ts", gap).alias("session")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("value").alias("total"))
@@ -156,7 +158,7 @@ def keyed_sessions_stream(records: DataFrame, lateness: str = "1 minute", gap: s
                       "n_rows", "total")
 
 
-def window_join_stream(grades: DataFrame, salaries: DataFrame, lateness: str = "10 seconds",
+def window_join_stream(grades: DataFrame, salaries: DataFrame, lateness: str = "1 minute",
                        size: str = "200 milliseconds") -> DataFrame:
     """Inner join on name and tumbling window; join state is dropped once its window has passed
     the watermark."""
@@ -182,7 +184,7 @@ def receipts_stream(receipts: DataFrame, lateness: str) -> DataFrame:
             .withWatermark("receipt_ts", lateness))
 
 
-def reconcile_stream(orders: DataFrame, receipts: DataFrame, lateness: str = "10 minutes",
+def reconcile_stream(orders: DataFrame, receipts: DataFrame, lateness: str = "1 hour",
                      before: str = "3 seconds", after: str = "5 seconds") -> DataFrame:
     """Full outer interval join: matches are emitted at once, unmatched rows once the watermark
     shows that no partner can still arrive."""
@@ -226,7 +228,7 @@ def login_alerts_stream(logins: DataFrame, lateness: str = "1 minute", max_failu
                       F.timestamp_micros("last_fail_us").alias("last_fail_ts"), "failures")
 
 
-def order_outcomes_stream(orders: DataFrame, lateness: str = "10 minutes", timeout: str = "15 minutes") -> DataFrame:
+def order_outcomes_stream(orders: DataFrame, lateness: str = "1 hour", timeout: str = "15 minutes") -> DataFrame:
     rows = (orders.where(F.col("event_type").isin("create", "pay")).withColumn("ts", seconds_ts("epoch_s"))
             .withWatermark("ts", lateness).withColumn("ts_us", F.unix_micros("ts")))
     make = functools.partial(detect.OrderPairing, timeout_us=duration_us(timeout))
@@ -236,7 +238,7 @@ def order_outcomes_stream(orders: DataFrame, lateness: str = "10 minutes", timeo
                       F.timestamp_micros("pay_us").alias("pay_ts"))
 
 
-def match_once_stream(orders: DataFrame, receipts: DataFrame, lateness: str = "10 minutes",
+def match_once_stream(orders: DataFrame, receipts: DataFrame, lateness: str = "1 hour",
                       pay_wait: str = "5 seconds", receipt_wait: str = "3 seconds") -> DataFrame:
     pays = (orders.where(is_payment())
             .select("tx_id", F.lit(detect.PAYMENT).alias("side"), "seq", seconds_ts("epoch_s").alias("ts")))
@@ -266,9 +268,9 @@ def keyed_totals_stream(records: DataFrame) -> DataFrame:
     return records.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("value").alias("total"))
 
 
-def run_upserts(result: DataFrame, table: str, checkpoint: str) -> None:
-    """Upsert the changed rows of every micro-batch into ``table`` (read it with ``read_latest``)."""
-    run_batches(result, lambda df, batch_id: write_batch(df, table, batch_id), checkpoint, output_mode="update")
+def run_upserts(result: DataFrame, table: str, checkpoint: str, keys: list[str], available_now: bool = True) -> None:
+    """Upsert the changed rows of every micro-batch into ``table``, which holds one row per key (read it with ``read_merged``)."""
+    run_batches(result, MergedTable(table, newest_row(keys)).upsert, checkpoint, output_mode="update", available_now=available_now)
 
 
 # -------------------------------------------------------------------------------------------

@@ -5,8 +5,8 @@
 * ``run_batches`` hands every micro-batch to a function; ``BatchTables`` writes each micro-batch to
   ``<table>/batch=<id>``, overwriting that folder, so a micro-batch re-run after a failure
   replaces its own output instead of duplicating it.
-* Upsert tables (``read_latest``) keep every micro-batch's changed rows and are read as the latest
-  row per key; this is how running totals in ``update`` mode become a keyed result table.
+* ``eventlens.streaming.merged`` merges every micro-batch into a table with one row per key.
+* ``with_watermark`` shows a handler the watermark of its micro-batch.
 
 Progress and state live in the checkpoint folder given by the caller, which must be on storage all
 executors share.
@@ -15,8 +15,9 @@ executors share.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
@@ -51,7 +52,10 @@ def run_to_table(result: DataFrame, path: str, checkpoint: str, output_mode: str
 
 def run_batches(result: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                 output_mode: str = "append", available_now: bool = True):
-    """Process all available input, handing each micro-batch to ``handler(df, batch_id)``."""
+    """Process all available input, handing each micro-batch to ``handler(df, batch_id)``.
+
+    With ``available_now=False`` the job goes on with new input until its query is stopped.
+    """
     writer = (result.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
               .outputMode(output_mode))
     if available_now:
@@ -92,9 +96,13 @@ def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
     return df.drop(BATCH_COL) if BATCH_COL in df.columns else df
 
 
-def read_latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """An upsert table read as its latest row per key (the row from the highest batch id)."""
-    df = spark.read.parquet(table)
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return (df.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
-            .drop("_rank", BATCH_COL))
+def batch_watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> datetime | None:
+    """The watermark (UTC) that a micro-batch runs under, from the log of planned batches in the checkpoint; None before the first."""
+    lines = spark.read.text(f"{checkpoint.rstrip('/')}/offsets/{batch_id}")
+    found = lines.select(F.get_json_object("value", "$.batchWatermarkMs").cast("long").alias("ms")).where("ms > 0").first()
+    return datetime(1970, 1, 1) + timedelta(milliseconds=found.ms) if found else None
+
+
+def with_watermark(handler: Callable[[DataFrame, int, datetime | None], None], checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A handler for ``run_batches`` that also passes on the watermark; ``checkpoint`` is that of the same run."""
+    return lambda df, batch_id: handler(df, batch_id, batch_watermark(df.sparkSession, checkpoint, batch_id))

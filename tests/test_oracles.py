@@ -8,7 +8,7 @@ import os
 import pytest
 from oracle import compare
 
-from eventlens.plans import ads, logins, marketing, orders, payments, people, records, shop, weblog
+from eventlens.plans import ads, logins, marketing, orders, payments, people, recommend, records, shop, weblog
 from conftest import data_root
 
 CASES = {
@@ -59,6 +59,7 @@ CASES = {
     "category_conversion_hourly": (shop.category_conversion_hourly, shop.CATEGORY_CONVERSION_HOURLY_SQL),
     "login_attack_sources": (logins.login_attack_sources, logins.LOGIN_ATTACK_SOURCES_SQL),
     "payment_latency_daily": (orders.payment_latency_daily, orders.PAYMENT_LATENCY_DAILY_SQL),
+    "also_viewed_items": (recommend.also_viewed_items, recommend.ALSO_VIEWED_ITEMS_SQL),
     "province_click_share": (ads.province_click_share, ads.PROVINCE_CLICK_SHARE_SQL),
 }
 
