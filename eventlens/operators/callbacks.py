@@ -7,9 +7,9 @@
 * Keyed state machines with deadlines: subclass ``eventlens.operators.rules.Rule`` and run it with
   ``replay_by_key`` (batch) or ``eventlens.streaming.replay.replay_stream`` (streams).
 
-Reductions and accumulators over windows are written as Spark aggregate Columns and passed to
-``eventlens.operators.windows`` (for example ``ordered_concat`` or ``F.min_by``), which keeps them
-in the JVM with partial aggregation before the shuffle.
+* Accumulators and two-by-two reductions over windows: ``eventlens.operators.accumulate``. Where a Spark
+  aggregate Column says the same (``ordered_concat``, ``F.min_by``, sums), pass that to
+  ``eventlens.operators.windows``, which stays in the JVM.
 """
 
 from __future__ import annotations

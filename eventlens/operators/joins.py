@@ -95,3 +95,23 @@ def connect_streams(left: DataFrame, right: DataFrame, side_col: str = "side",
     """Bring two differently typed inputs into one frame, tagged by side (missing columns are NULL)."""
     return (left.withColumn(side_col, F.lit(names[0]))
             .unionByName(right.withColumn(side_col, F.lit(names[1])), allowMissingColumns=True))
+
+
+def followed_within(rows: DataFrame, events: DataFrame, keys: Sequence[str], within: str, ts: str = "ts", out: str = "followed") -> DataFrame:
+    """Add ``out``: whether ``events`` has a row with the same keys from the row's time to ``within`` later, both inclusive.
+
+    Time is cut into buckets as long as ``within``. An event that follows is in the row's own bucket, where the
+    latest event tells, or in the next one, where the earliest tells. So two times per key and bucket are
+    enough, and a busy key is spread over its buckets. NULL keys are followed by nothing.
+    """
+    span = duration_us(within)
+    edges = events.select(*keys, F.unix_micros(ts).alias("_us")).groupBy(*keys, _bucket(F.col("_us"), span).alias("_bucket")).agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+    # One row per key and bucket of the rows searched from, with what its own bucket and the next one hold.
+    edges = edges.select(*keys, "_bucket", F.col("_last"), F.lit(None).cast("long").alias("_first")).unionByName(
+        edges.select(*keys, (F.col("_bucket") - span).alias("_bucket"), F.lit(None).cast("long").alias("_last"), "_first"))
+    edges = edges.groupBy(*keys, "_bucket").agg(F.max("_last").alias("_last"), F.min("_first").alias("_first"))
+    us = F.unix_micros(ts)
+    found = rows.withColumn("_bucket", _bucket(us, span)).join(edges, [*keys, "_bucket"], "left")
+    hit = (F.col("_last") >= us) | (F.col("_first") <= us + span)
+    return found.withColumn(out, F.coalesce(hit, F.lit(False))).select(*rows.columns, out)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.joins import followed_within
 from eventlens.operators.topn import top_n_per_window
 from eventlens.operators.windows import pane_sliding_sum
+from eventlens.plans.shop import behavior_events
 from eventlens.sources.feeds import read_feed
 from eventlens.sources.lines import Parsed, parse_access_log
 from eventlens.sources.sinks import write_table
@@ -48,6 +50,51 @@ def hot_urls(spark: SparkSession, data_dir: str, n: int = 5, size: str = "1 minu
     return result
 
 
+SEARCH_URL = "/search?q="
+
+
+def search_conversion(spark: SparkSession, data_dir: str, within: str = "30 minutes") -> DataFrame:
+    """Per search term, how many searches a purchase by the same user followed: ``(term, searches, searchers,
+    converted, conversion_rate)``. Anonymous searches are left out; terms are verbatim, not decoded."""
+    requests = access_requests(spark, data_dir).rows.where((F.col("user_id") != "-") & F.col("url").startswith(SEARCH_URL))
+    term = F.substring_index(F.substring("url", len(SEARCH_URL) + 1, 2 ** 31 - 1), "&", 1)
+    bought = behavior_events(spark, data_dir).where("behavior = 'buy'")
+    searches = followed_within(requests.select("user_id", "ts", term.alias("term")), bought, ["user_id"], within)
+    # Searches per term and user first, so that a frequent term is combined before users are counted.
+    users = searches.groupBy("term", "user_id").agg(F.count("*").alias("n"), F.count_if("followed").alias("hits"))
+    out = users.groupBy("term").agg(F.sum("n").alias("searches"), F.count("*").alias("searchers"), F.sum("hits").alias("converted"))
+    return out.withColumn("conversion_rate", F.col("converted") / F.col("searches"))
+
+
+def bot_clients(spark: SparkSession, data_dir: str, most: int = 100) -> DataFrame:
+    """Clients that name themselves as robots or send over ``most`` requests within a minute:
+    ``(ip, user_agent, declared, requests, peak_requests)``.
+
+    Windows start every 5 seconds, and the fullest one ends with a slot that has requests. So it is enough to add
+    up the twelve slots before the end of each such slot; no window is produced.
+    """
+    slot = F.col("epoch_ms") - F.pmod("epoch_ms", F.lit(5000))
+    slots = read_feed(spark, data_dir, "request_log").groupBy("ip", "user_agent", slot.alias("slot")).agg(F.count("*").alias("n"))
+    minute = Window.partitionBy("ip", "user_agent").orderBy("slot").rangeBetween(-55_000, 0)
+    clients = slots.withColumn("in_window", F.sum("n").over(minute)).groupBy("ip", "user_agent").agg(
+        F.sum("n").alias("requests"), F.max("in_window").alias("peak_requests"))
+    declared = F.coalesce(F.col("user_agent").rlike("(?i)bot|crawler|spider"), F.lit(False))
+    return (clients.select("ip", "user_agent", declared.alias("declared"), "requests", "peak_requests")
+            .where(F.col("declared") | (F.col("peak_requests") > most)))
+
+
+def web_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and errors per hour and section, the first part of the path:
+    ``(window_start, section, requests, client_errors, server_errors, server_error_rate)``."""
+    rows = read_feed(spark, data_dir, "request_log").where(F.col("status").isNotNull())
+    section = F.coalesce(F.get(F.split(F.substring_index("url", "?", 1), "/", -1), 1), F.lit(""))
+    hour = F.timestamp_millis(F.col("epoch_ms") - F.pmod("epoch_ms", F.lit(3_600_000)))
+    out = rows.groupBy(hour.alias("window_start"), section.alias("section")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"))
+    return out.withColumn("server_error_rate", F.col("server_errors") / F.col("requests"))
+
+
 _REQUESTS_CTE = r"""
 parts AS (SELECT source, line, string_split(line, ' ') AS f FROM access_log),
 requests AS (
@@ -81,3 +128,27 @@ ranked AS (
 SELECT make_timestamp(end_s * 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, url, views
 FROM ranked WHERE rank <= 5
 """
+
+SEARCH_CONVERSION_SQL = f"""
+WITH {_REQUESTS_CTE},
+s AS (SELECT user_id, CAST(epoch(ts) AS BIGINT) AS t, split_part(substr(url, 11), '&', 1) AS term, row_number() OVER () AS n
+      FROM requests WHERE user_id <> '-' AND starts_with(url, '/search?q=')),
+hits AS (SELECT DISTINCT n FROM s JOIN behavior_log b ON b.user_id = s.user_id AND b.behavior = 'buy' AND b.epoch_s BETWEEN s.t AND s.t + 1800)
+SELECT term, count(*) AS searches, count(DISTINCT user_id) AS searchers, count(hits.n) AS converted, count(hits.n) / count(*) AS conversion_rate
+FROM s LEFT JOIN hits USING (n) GROUP BY term
+"""
+
+BOT_CLIENTS_SQL = """
+WITH fanned AS (SELECT ip, user_agent, epoch_ms // 5000 - i AS start FROM request_log, range(12) AS r(i)),
+peaks AS (SELECT ip, user_agent, max(n) AS peak_requests FROM (SELECT ip, user_agent, count(*) AS n FROM fanned GROUP BY ip, user_agent, start) GROUP BY 1, 2),
+totals AS (SELECT ip, user_agent, count(*) AS requests, coalesce(regexp_matches(lower(user_agent), 'bot|crawler|spider'), false) AS declared FROM request_log GROUP BY 1, 2)
+SELECT t.ip, t.user_agent, declared, requests, peak_requests
+FROM totals t JOIN peaks p ON t.ip = p.ip AND t.user_agent IS NOT DISTINCT FROM p.user_agent WHERE declared OR peak_requests > 100
+"""
+
+WEB_ERROR_RATES_SQL = """
+SELECT make_timestamp(epoch_ms // 3600000 * 3600000000) AS window_start, regexp_extract(split_part(url, '?', 1), '^[^/]*/([^/]*)', 1) AS section,
+       count(*) AS requests, count(*) FILTER (status BETWEEN 400 AND 499) AS client_errors, count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors,
+       count(*) FILTER (status BETWEEN 500 AND 599) / count(*) AS server_error_rate
+FROM request_log WHERE status IS NOT NULL GROUP BY 1, 2
+"""

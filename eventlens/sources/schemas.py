@@ -21,6 +21,7 @@ ACCESS_LOG = _schema(("source", S), ("line", S))
 KEYED_RECORDS = _schema(("seq", L), ("key", L), ("text", S), ("value", L), ("epoch_ms", L))
 GRADE_FEED = _schema(("seq", L), ("name", S), ("grade", I), ("epoch_ms", L))
 SALARY_FEED = _schema(("seq", L), ("name", S), ("salary", I), ("epoch_ms", L))
+REQUEST_LOG = _schema(("seq", L), ("ip", S), ("user_agent", S), ("method", S), ("url", S), ("status", I), ("epoch_ms", L))
 
 FEEDS: dict[str, StructType] = {
     "behavior_log": BEHAVIOR_LOG,
@@ -33,4 +34,5 @@ FEEDS: dict[str, StructType] = {
     "keyed_records": KEYED_RECORDS,
     "grade_feed": GRADE_FEED,
     "salary_feed": SALARY_FEED,
+    "request_log": REQUEST_LOG,
 }

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 TABLES = ["behavior_log", "ad_click_log", "app_marketing", "login_events", "order_events", "receipt_log",
-          "access_log", "keyed_records", "grade_feed", "salary_feed"]
+          "access_log", "keyed_records", "grade_feed", "salary_feed", "request_log"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ import os
 import pytest
 from oracle import compare
 
-from eventlens.plans import ads, logins, marketing, orders, payments, people, recommend, records, shop, weblog
+from eventlens.plans import ads, balances, feeds, logins, marketing, orders, payments, people, recommend, records, shop, users, weblog
 from conftest import data_root
 
 CASES = {
@@ -60,6 +60,15 @@ CASES = {
     "login_attack_sources": (logins.login_attack_sources, logins.LOGIN_ATTACK_SOURCES_SQL),
     "payment_latency_daily": (orders.payment_latency_daily, orders.PAYMENT_LATENCY_DAILY_SQL),
     "also_viewed_items": (recommend.also_viewed_items, recommend.ALSO_VIEWED_ITEMS_SQL),
+    "custom_window_summary": (balances.custom_window_summary, balances.CUSTOM_WINDOW_SUMMARY_SQL),
+    "search_conversion": (weblog.search_conversion, weblog.SEARCH_CONVERSION_SQL),
+    "bot_clients": (weblog.bot_clients, weblog.BOT_CLIENTS_SQL),
+    "web_error_rates": (weblog.web_error_rates, weblog.WEB_ERROR_RATES_SQL),
+    "user_retention": (users.user_retention, users.USER_RETENTION_SQL),
+    "abandoned_carts": (users.abandoned_carts, users.ABANDONED_CARTS_SQL),
+    "conversion_funnel_sessions": (users.conversion_funnel_sessions, users.CONVERSION_FUNNEL_SESSIONS_SQL),
+    "channel_uninstalls": (users.channel_uninstalls, users.CHANNEL_UNINSTALLS_SQL),
+    "feed_lateness": (feeds.feed_lateness, feeds.FEED_LATENESS_SQL),
     "province_click_share": (ads.province_click_share, ads.PROVINCE_CLICK_SHARE_SQL),
 }
 
