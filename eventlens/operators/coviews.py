@@ -21,12 +21,13 @@ def shared_viewers(pairs: DataFrame, set_size: int = SET_SIZE) -> DataFrame:
     before they are shuffled, so a popular item isn't sent once per viewer.
     """
     sizes = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / set_size).alias("_sets"))
-    sets = (pairs.join(sizes, "user_id").withColumn("_set", F.pmod(F.xxhash64("item_id"), "_sets"))
+    # Without dealing them out again, all rows of a user would stay in the task that joined them.
+    sets = (pairs.join(sizes, "user_id").withColumn("_set", F.pmod(F.xxhash64("item_id"), "_sets")).repartition("user_id", "_set")
             .groupBy("user_id", "_sets", "_set").agg(F.collect_list("item_id").alias("_items")))
     sets = materialize(sets)
     own = sets.select(F.col("_items").alias("_left"), F.col("_items").alias("_right"))
     others = sets.where("_sets > 1").select("user_id", F.col("_set").alias("_other"), F.col("_items").alias("_right"))
-    across = (sets.where("_sets > 1").join(others, "user_id").where("_set < _other")
+    across = (sets.where("_sets > 1").join(others, "user_id").where("_set < _other").repartition("user_id", "_set", "_other")
               .select(F.col("_items").alias("_left"), "_right"))
     both = across.unionByName(across.select(F.col("_right").alias("_left"), F.col("_left").alias("_right"))).unionByName(own)
     return (both.select(F.explode("_left").alias("a"), "_right").select("a", F.explode("_right").alias("b")).where("a < b")
