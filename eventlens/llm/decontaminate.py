@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from eventlens.llm.batches import filter_texts, map_texts, text_or_empty
 
@@ -169,8 +170,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     benchmark gives none. Other columns are ignored whatever their names.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
-    item_kind, schema = benchmark.schema["item_id"].dataType, None
-    found = None
+    item_kind = benchmark.schema["item_id"].dataType
+    kind, found = to_arrow_type(item_kind), None
     for items in blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
@@ -181,7 +182,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                 hits = [(k, *hit) for k, text in enumerate(part.column(1).to_pylist()) for hit in index.found_in(text)]
                 at, item, share, tiles = zip(*hits) if hits else ((), (), (), ())
                 return pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(at, pa.int64())), pa.array(item, None if hits else pa.int64()),
+                    [part.column(0).take(pa.array(at, pa.int64())), pa.array(item, kind),
                      pa.array(share, pa.float64()), pa.array(tiles, pa.int32())], names=["doc_id", "item_id", "coverage", "n_tiles"])
 
             return on_slice

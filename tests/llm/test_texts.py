@@ -69,6 +69,9 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert sorted((x.doc_id, x.item_id) for x in decontaminate.contaminated(docs, bench).collect()) == [(1, 7), (2, 7)]
     assert sorted(x.doc_id for x in decontaminate.drop_contaminated(docs, bench).collect()) == [3, 4, 5, 6]
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
+    for kind, item_id in (("int", 7), ("string", "7")):
+        named = bench.withColumn("item_id", F.col("item_id").cast(kind))
+        assert {x.item_id for x in decontaminate.contaminated(docs, named).collect()} == {item_id}
 
 
 def test_short_benchmark_items_and_those_without_spaces_are_found():
