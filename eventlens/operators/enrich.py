@@ -30,7 +30,8 @@ def _run_batch(values: list, lookup: Callable[[str], str], pool: ThreadPoolExecu
 
     def call(i: int, value: str):
         started[i] = time.monotonic()
-        return i, lookup(value)
+        result = lookup(value)
+        return i, result, time.monotonic() - started[i]
 
     todo = [i for i, v in enumerate(values) if v is not None]
     pending: dict = {}
@@ -42,7 +43,9 @@ def _run_batch(values: list, lookup: Callable[[str], str], pool: ThreadPoolExecu
             nxt += 1
         done, _ = wait(list(pending), timeout=0.25, return_when=FIRST_COMPLETED)
         for fut in done:
-            i, result = fut.result()
+            i, result, seconds = fut.result()
+            if seconds > timeout_s:
+                raise LookupTimeout(f"lookup of row {i} took {seconds:.1f} s, over {timeout_s} s")
             results[i] = result
             del pending[fut]
         now = time.monotonic()

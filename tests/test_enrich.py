@@ -56,3 +56,16 @@ def test_a_lookup_over_the_timeout_fails_the_job(spark):
     df = spark.createDataFrame([(1, "a")], "seq long, text string")
     with pytest.raises(PythonException, match="exceeded"):
         async_enrich(df, stuck, "text", timeout_s=0.5).collect()
+
+
+def test_a_lookup_that_ends_just_after_its_time_fails():
+    from concurrent.futures import ThreadPoolExecutor
+
+    from eventlens.operators import enrich
+
+    def slow(value: str) -> str:
+        time.sleep(0.08)
+        return value
+
+    with ThreadPoolExecutor(2) as pool, pytest.raises(enrich.LookupTimeout):
+        enrich._run_batch(["a"], slow, pool, 2, timeout_s=0.05)
