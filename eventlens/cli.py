@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eventlens.plans import ads, balances, feeds, logins, marketing, orders, payments, people, recommend, records, shop, users, weblog
+from eventlens.plans import ads, balances, campaigns, feeds, history, logins, marketing, orders, payments, people, recommend, records, shop, users, weblog
 
 JOBS = {
     module.__name__.rsplit(".", 1)[1] + "." + name: getattr(module, name)
@@ -20,14 +20,18 @@ JOBS = {
         (ads, ["ad_clicks_by_province", "click_quota_status", "click_blacklist_alerts", "quota_passed_clicks",
                "clean_province_clicks", "province_click_share"]),
         (marketing, ["marketing_total", "marketing_by_channel", "marketing_unique_users", "marketing_channel_report"]),
-        (weblog, ["ingest_access_log", "url_view_counts", "hot_urls", "search_conversion", "bot_clients", "web_error_rates"]),
+        (weblog, ["ingest_access_log", "url_view_counts", "hot_urls", "search_conversion", "bot_clients", "web_error_rates",
+                  "next_pages"]),
         (users, ["user_retention", "abandoned_carts", "conversion_funnel_sessions", "channel_uninstalls"]),
         (recommend, ["also_viewed_items", "item_recommendations"]),
         (feeds, ["feed_lateness"]),
+        (history, ["clean_behavior_history"]),
+        (campaigns, ["purchase_likelihood"]),
         (balances, ["custom_window_summary"]),
         (logins, ["login_fail_alerts", "login_attack_sources"]),
         (orders, ["order_outcomes", "order_timeout_alerts", "order_settlement", "payment_latency_daily"]),
-        (payments, ["matched_payments", "unmatched_payments", "unmatched_receipts", "reconcile_payments", "match_once"]),
+        (payments, ["matched_payments", "unmatched_payments", "unmatched_receipts", "reconcile_payments", "match_once",
+                    "receipt_delays"]),
         (people, ["grade_salary_window_join"]),
         (records, ["window_concat", "window_concat_reversed", "window_min_value", "window_word_total", "running_sum",
                    "running_fold", "keyed_tumbling_sums", "keyed_sliding_sums", "keyed_sessions", "keyed_totals",

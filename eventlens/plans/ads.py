@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.detect import click_quota
 from eventlens.operators.windows import pane_sliding_sum
-from eventlens.session import materialize
+from eventlens.session import materialize, scratch_path
 from eventlens.sources.feeds import read_feed, seconds_ts
-from eventlens.sources.sinks import write_table
+from eventlens.sources.sinks import stored, write_table
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +58,12 @@ def click_quota_status(spark: SparkSession, data_dir: str, limit: int = QUOTA_LI
                        cleaned: str | None = None, blacklist: str | None = None) -> DataFrame:
     """``(seq, user_id, ad_id, ts, status)`` for every click.
 
-    With ``cleaned`` and ``blacklist`` the passed clicks and the alerts are also written, each to
-    its own table.
+    The passed clicks are written to ``cleaned`` and the alerts to ``blacklist``; without paths both
+    tables go under the session's checkpoint folder.
     """
-    statuses = quota_statuses(spark, data_dir, limit, period)
-    if cleaned or blacklist:
-        statuses = materialize(statuses)
-    if cleaned:
-        write_table(passed_clicks_of(statuses), cleaned)
-    if blacklist:
-        write_table(alerts_of(statuses), blacklist)
+    statuses = materialize(quota_statuses(spark, data_dir, limit, period))
+    write_table(passed_clicks_of(statuses), cleaned or scratch_path(spark, "clean_clicks"))
+    write_table(alerts_of(statuses), blacklist or scratch_path(spark, "click_blacklist"))
     return statuses.select("seq", "user_id", "ad_id", "ts", "status")
 
 
@@ -88,11 +84,11 @@ def click_blacklist_alerts(spark: SparkSession, data_dir: str, limit: int = QUOT
 
 def quota_passed_clicks(spark: SparkSession, data_dir: str, limit: int = QUOTA_LIMIT, period: str = QUOTA_PERIOD,
                         output: str | None = None) -> DataFrame:
-    """The cleaned click table: every click that passes the quota, with all its fields."""
-    result = passed_clicks_of(quota_statuses(spark, data_dir, limit, period))
-    if output:
-        write_table(result, output)
-    return result
+    """The cleaned click table: every click that passes the quota, with all its fields.
+
+    It is written to ``output``, or without a path under the session's checkpoint folder.
+    """
+    return stored(passed_clicks_of(quota_statuses(spark, data_dir, limit, period)), output, "clean_clicks")
 
 
 def clean_province_clicks(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "5 seconds",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import detect
 from eventlens.operators.joins import interval_join
 from eventlens.plans.payments import AFTER, BEFORE, receipts
-from eventlens.session import materialize
+from eventlens.session import materialize, scratch_path
 from eventlens.sources.feeds import read_feed, seconds_ts
 from eventlens.sources.sinks import write_table
 
@@ -28,16 +28,12 @@ def order_outcomes(spark: SparkSession, data_dir: str, timeout: str = TIMEOUT, p
                    alerts_output: str | None = None) -> DataFrame:
     """``(order_id, status, create_ts, pay_ts)``: paid, payment_timeout or missing_create.
 
-    With ``paid_output`` and ``alerts_output`` the paid orders and the timeout alerts are also
-    written to two separate tables.
+    Paid orders are written to ``paid_output`` and timeout alerts to ``alerts_output``; without paths both
+    tables go under the session's checkpoint folder.
     """
-    result = outcomes(spark, data_dir, timeout).select("order_id", "status", "create_ts", "pay_ts")
-    if paid_output or alerts_output:
-        result = materialize(result)
-    if paid_output:
-        write_table(result.where(F.col("status") == "paid"), paid_output)
-    if alerts_output:
-        write_table(result.where(F.col("status") != "paid"), alerts_output)
+    result = materialize(outcomes(spark, data_dir, timeout).select("order_id", "status", "create_ts", "pay_ts"))
+    write_table(result.where(F.col("status") == "paid"), paid_output or scratch_path(spark, "paid_orders"))
+    write_table(result.where(F.col("status") != "paid"), alerts_output or scratch_path(spark, "order_alerts"))
     return result
 
 

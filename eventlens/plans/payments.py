@@ -7,14 +7,15 @@ from 3 s before to 5 s after the payment, both bounds included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.predicates import is_payment
+from eventlens.functions.text import ascii_lower
 from eventlens.operators import detect
 from eventlens.operators.joins import interval_full_outer, interval_join
 from eventlens.sources.feeds import read_feed, seconds_ts
-from eventlens.sources.sinks import write_routed
+from eventlens.sources.sinks import stored
 
 BEFORE = "3 seconds"
 AFTER = "5 seconds"
@@ -79,12 +80,45 @@ def reconcile(pays: DataFrame, recs: DataFrame, before: str = BEFORE, after: str
 def reconcile_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Matched pairs, payments without receipt and receipts without payment, in one table.
 
-    With ``output`` the rows are written routed by status, one folder per outcome.
+    The rows are written to ``output`` routed by status, one folder per outcome; without a path they go under the
+    session's checkpoint folder.
     """
-    result = reconcile(payments(spark, data_dir), receipts(spark, data_dir))
-    if output:
-        write_routed(result, "status", output)
-    return result
+    return stored(reconcile(payments(spark, data_dir), receipts(spark, data_dir)), output, "reconciled_payments", ["status"])
+
+
+LATE_AFTER_S = 5
+
+
+def receipt_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long receipts take, per payment channel and day of payment: ``(pay_channel, day, payments, median_delay_s,
+    p95_delay_s, late_receipts)``.
+
+    A payment counts from its first delivery to its first receipt, however far away. Payments are counted per delay
+    first, so that a busy channel's ranking runs over its different delays and not over its payments.
+    """
+    paid = payments(spark, data_dir).groupBy("tx_id").agg(F.min("pay_ts").alias("pay_ts"))
+    received = receipts(spark, data_dir).groupBy("tx_id").agg(F.min(F.struct("receipt_ts", "receipt_seq", "pay_channel")).alias("r"))
+    delay = F.unix_seconds("r.receipt_ts") - F.unix_seconds("pay_ts")
+    counts = paid.join(received, "tx_id").groupBy(ascii_lower("r.pay_channel").alias("pay_channel"), F.to_date("pay_ts").alias("day"), delay.alias("delay")).agg(
+        F.count("*").alias("n"))
+    group = Window.partitionBy("pay_channel", "day").orderBy("delay")
+    ranked = counts.withColumns({"upto": F.sum("n").over(group), "all": F.sum("n").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+    reached = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("delay")))
+    return ranked.groupBy("pay_channel", "day").agg(
+        F.sum("n").alias("payments"), reached(50).alias("median_delay_s"), reached(95).alias("p95_delay_s"),
+        F.sum(F.when(F.col("delay") > LATE_AFTER_S, F.col("n")).otherwise(0)).alias("late_receipts"))
+
+
+RECEIPT_DELAYS_SQL = """
+WITH p AS (SELECT tx_id, min(epoch_s) AS paid FROM order_events WHERE event_type = 'pay' AND tx_id <> '' GROUP BY 1),
+r AS (SELECT * FROM receipt_log QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY epoch_s, seq) = 1),
+d AS (SELECT translate(pay_channel, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS pay_channel,
+             CAST(make_timestamp(paid * 1000000) AS DATE) AS day, epoch_s - paid AS delay FROM p JOIN r USING (tx_id)),
+k AS (SELECT *, row_number() OVER (PARTITION BY pay_channel, day ORDER BY delay) AS k, count(*) OVER (PARTITION BY pay_channel, day) AS n FROM d)
+SELECT pay_channel, day, count(*) AS payments, min(delay) FILTER (k * 2 >= n) AS median_delay_s, min(delay) FILTER (k * 20 >= n * 19) AS p95_delay_s,
+       count(*) FILTER (delay > 5) AS late_receipts
+FROM k GROUP BY 1, 2
+"""
 
 
 _SIDES_CTE = """

@@ -14,7 +14,7 @@ from eventlens.functions.predicates import is_page_view
 from eventlens.operators.topn import top_n_per_window
 from eventlens.operators.windows import flatten_window, pane_sliding_sum, session_window, tumbling_window
 from eventlens.sources.feeds import read_feed, seconds_ts
-from eventlens.sources.sinks import write_table
+from eventlens.sources.sinks import stored
 
 
 def behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,10 @@ def hot_items(spark: SparkSession, data_dir: str, n: int = 3, size: str = "1 hou
               output: str | None = None) -> DataFrame:
     """Top ``n`` most viewed items per sliding window: ``(window_end, rank, item_id, views)``.
 
-    Ties on views are broken by item id ascending as text; ranks start at 1. With ``output`` the
-    ranked rows are also written there as a table.
+    Ties on views are broken by item id ascending as text; ranks start at 1. The ranked rows are
+    written to ``output``, or without a path under the session's checkpoint folder.
     """
-    result = hot_of(page_views(behavior_events(spark, data_dir)), "item_id", n, size, slide)
-    if output:
-        write_table(result, output)
-    return result
+    return stored(hot_of(page_views(behavior_events(spark, data_dir)), "item_id", n, size, slide), output, "hot_items")
 
 
 def hot_categories(spark: SparkSession, data_dir: str, n: int = 3, size: str = "1 hour",

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import duration_us
 from eventlens.operators.joins import followed_within
 from eventlens.operators.topn import top_n_per_window
 from eventlens.operators.windows import pane_sliding_sum
 from eventlens.plans.shop import behavior_events
 from eventlens.sources.feeds import read_feed
 from eventlens.sources.lines import Parsed, parse_access_log
-from eventlens.sources.sinks import write_table
+from eventlens.session import scratch_path
+from eventlens.sources.sinks import stored, write_table
 
 
 def access_requests(spark: SparkSession, data_dir: str) -> Parsed:
@@ -20,16 +22,14 @@ def access_requests(spark: SparkSession, data_dir: str) -> Parsed:
 
 def ingest_access_log(spark: SparkSession, data_dir: str, output: str | None = None,
                       quarantine: str | None = None) -> DataFrame:
-    """Parsed requests ``(source, ip, user_id, ts, method, url)``; malformed lines are set aside.
+    """Parsed requests ``(source, ip, user_id, ts, method, url)``, written to ``output``.
 
-    With ``output`` and ``quarantine`` both results are written as tables.
+    Malformed lines go to ``quarantine`` with their source. Without paths both tables go under the session's
+    checkpoint folder.
     """
     parsed = access_requests(spark, data_dir)
-    if quarantine:
-        write_table(parsed.quarantine, quarantine)
-    if output:
-        write_table(parsed.rows, output)
-    return parsed.rows
+    write_table(parsed.quarantine, quarantine or scratch_path(spark, "bad_requests"))
+    return stored(parsed.rows, output, "requests")
 
 
 def url_view_counts(spark: SparkSession, data_dir: str, size: str = "1 minute", slide: str = "5 seconds") -> DataFrame:
@@ -39,15 +39,14 @@ def url_view_counts(spark: SparkSession, data_dir: str, size: str = "1 minute",
 
 def hot_urls(spark: SparkSession, data_dir: str, n: int = 5, size: str = "1 minute", slide: str = "5 seconds",
              output: str | None = None, quarantine: str | None = None) -> DataFrame:
-    """Top ``n`` requested URLs per sliding window: ``(window_end, rank, url, views)``."""
+    """Top ``n`` requested URLs per sliding window, written to ``output``: ``(window_end, rank, url, views)``.
+
+    Malformed lines go to ``quarantine``. Without paths both tables go under the session's checkpoint folder.
+    """
     parsed = access_requests(spark, data_dir)
     counts = pane_sliding_sum(parsed.rows, ["url"], {"views": F.lit(1)}, size, slide)
-    result = top_n_per_window(counts, "url", "views", n)
-    if quarantine:
-        write_table(parsed.quarantine, quarantine)
-    if output:
-        write_table(result, output)
-    return result
+    write_table(parsed.quarantine, quarantine or scratch_path(spark, "bad_requests"))
+    return stored(top_n_per_window(counts, "url", "views", n), output, "hot_urls")
 
 
 SEARCH_URL = "/search?q="
@@ -83,18 +82,53 @@ def bot_clients(spark: SparkSession, data_dir: str, most: int = 100) -> DataFram
             .where(F.col("declared") | (F.col("peak_requests") > most)))
 
 
+#: The path of a request, without its parameters.
+PATH = "substring_index(url, '?', 1)"
+
+
+def section_of(path: str) -> Column:
+    """The first part of a path: what stands between its first and its second slash."""
+    return F.coalesce(F.get(F.split(F.expr(path), "/", -1), 1), F.lit(""))
+
+
 def web_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and errors per hour and section, the first part of the path:
     ``(window_start, section, requests, client_errors, server_errors, server_error_rate)``."""
     rows = read_feed(spark, data_dir, "request_log").where(F.col("status").isNotNull())
-    section = F.coalesce(F.get(F.split(F.substring_index("url", "?", 1), "/", -1), 1), F.lit(""))
     hour = F.timestamp_millis(F.col("epoch_ms") - F.pmod("epoch_ms", F.lit(3_600_000)))
-    out = rows.groupBy(hour.alias("window_start"), section.alias("section")).agg(
+    out = rows.groupBy(hour.alias("window_start"), section_of(PATH).alias("section")).agg(
         F.count("*").alias("requests"), F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"))
     return out.withColumn("server_error_rate", F.col("server_errors") / F.col("requests"))
 
 
+def next_pages(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Where visitors of a section go next: ``(section, next_section, moves, share)``; NULL is the end of a visit.
+
+    Files and repeated deliveries don't count. A visitor is an address with a browser; a pause above ``gap`` ends the
+    visit. The next page is looked up within stretches of time as long as ``gap``. Only the first and last page of
+    each stretch meet in one place per visitor, so a client that sends a third of all requests is still spread out.
+    """
+    wide = duration_us(gap) // 1000
+    visitor = ["ip", "user_agent"]
+    stretch = F.col("epoch_ms") - F.pmod("epoch_ms", F.lit(wide))
+    requests = read_feed(spark, data_dir, "request_log").where(~F.expr(PATH).contains("."))
+    # Dealt out by stretch at once, so that neither the grouping nor the first look-up moves rows again.
+    dealt = requests.withColumn("stretch", stretch).repartition(*visitor, "stretch")
+    pages = dealt.groupBy(*visitor, "stretch", "epoch_ms", "method", "url", "status").agg(F.min("seq").alias("seq"))
+    pages = pages.select(*visitor, "stretch", "epoch_ms", "seq", section_of(PATH).alias("section"))
+
+    following = lambda window: F.lead(F.struct("epoch_ms", "section")).over(window.orderBy("epoch_ms", "seq"))
+    within = Window.partitionBy(*visitor, "stretch")
+    pages = pages.withColumns({"inner": following(within), "before": F.lag("seq").over(within.orderBy("epoch_ms", "seq"))})
+    edge = F.col("inner").isNull() | F.col("before").isNull()
+    pages = pages.withColumn("place", F.when(~edge, F.col("stretch")))
+    pages = pages.withColumn("outer", following(Window.partitionBy(*visitor, "place")))
+    after = F.coalesce("inner", F.when(F.col("outer.epoch_ms") - F.col("epoch_ms") <= wide, F.col("outer")))
+    moves = pages.groupBy("section", after["section"].alias("next_section")).agg(F.count("*").alias("moves"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("section")))
+
+
 _REQUESTS_CTE = r"""
 parts AS (SELECT source, line, string_split(line, ' ') AS f FROM access_log),
 requests AS (
@@ -152,3 +186,11 @@ SELECT make_timestamp(epoch_ms // 3600000 * 3600000000) AS window_start, regexp_
        count(*) FILTER (status BETWEEN 500 AND 599) / count(*) AS server_error_rate
 FROM request_log WHERE status IS NOT NULL GROUP BY 1, 2
 """
+
+NEXT_PAGES_SQL = """
+WITH d AS (SELECT ip, user_agent, url, epoch_ms, min(seq) AS seq FROM request_log GROUP BY ip, user_agent, method, url, status, epoch_ms),
+p AS (SELECT *, regexp_extract(split_part(url, '?', 1), '^[^/]*/([^/]*)', 1) AS section FROM d WHERE NOT contains(split_part(url, '?', 1), '.')),
+m AS (SELECT section, CASE WHEN lead(epoch_ms) OVER w - epoch_ms <= 1800000 THEN lead(section) OVER w END AS next_section
+      FROM p WINDOW w AS (PARTITION BY ip, user_agent ORDER BY epoch_ms, seq))
+SELECT section, next_section, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY section) AS share FROM m GROUP BY 1, 2
+"""

@@ -7,6 +7,8 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import scratch_path
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
     """Write a result as a Parquet table and return its path."""
@@ -17,6 +19,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return path
 
 
+def stored(df: DataFrame, path: str | None, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a result as a table and return it as read from there, so that it is computed once.
+
+    Without a ``path`` the table gets a new folder under the session's checkpoint folder, named after ``name``.
+    """
+    path = write_table(df, path or scratch_path(df.sparkSession, name), partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def split_outputs(df: DataFrame, tag: str, values: list[str]) -> dict[str, DataFrame]:
     """Route rows to one DataFrame per tag value (each a filter of the same plan)."""
     return {value: df.where(F.col(tag) == value) for value in values}

@@ -8,7 +8,7 @@ import os
 import pytest
 from oracle import compare
 
-from eventlens.plans import ads, balances, feeds, logins, marketing, orders, payments, people, recommend, records, shop, users, weblog
+from eventlens.plans import ads, balances, feeds, history, logins, marketing, orders, payments, people, recommend, records, shop, users, weblog
 from conftest import data_root
 
 CASES = {
@@ -69,6 +69,9 @@ CASES = {
     "conversion_funnel_sessions": (users.conversion_funnel_sessions, users.CONVERSION_FUNNEL_SESSIONS_SQL),
     "channel_uninstalls": (users.channel_uninstalls, users.CHANNEL_UNINSTALLS_SQL),
     "feed_lateness": (feeds.feed_lateness, feeds.FEED_LATENESS_SQL),
+    "clean_behavior_history": (history.clean_behavior_history, history.CLEAN_BEHAVIOR_HISTORY_SQL),
+    "next_pages": (weblog.next_pages, weblog.NEXT_PAGES_SQL),
+    "receipt_delays": (payments.receipt_delays, payments.RECEIPT_DELAYS_SQL),
     "province_click_share": (ads.province_click_share, ads.PROVINCE_CLICK_SHARE_SQL),
 }
 
