@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from itertools import repeat
 
 import numpy as np
@@ -69,6 +70,9 @@ def tile(item: list[int], text: list[int], least: int = LEAST_RUN) -> list[tuple
         found = []
         for there, value in _hashes(text, theirs, size):
             for here in places.get(value, ()):
+                # A match that also fits one word earlier is the rest of a longer one.
+                if here and there and item[here - 1] == text[there - 1] and not mine[here - 1] and not theirs[there - 1]:
+                    continue
                 run = 0
                 while (here + run < len(item) and there + run < len(text) and item[here + run] == text[there + run]
                        and not mine[here + run] and not theirs[there + run]):
@@ -76,10 +80,19 @@ def tile(item: list[int], text: list[int], least: int = LEAST_RUN) -> list[tuple
                 if run >= size:
                     found.append((-run, here, there))
         before = len(tiles)
-        for run, here, there in sorted(found):
-            if not any(mine[here:here - run]) and not any(theirs[there:there - run]):
+        heapify(found)
+        while found:
+            run, here, there = heappop(found)
+            free = [k for k in range(-run) if not mine[here + k] and not theirs[there + k]]
+            if len(free) == -run:
                 mine[here:here - run] = theirs[there:there - run] = [True] * -run
                 tiles.append((here, there, -run))
+                continue
+            # Other tiles took a part of it; what they left takes its turn by length.
+            first = [k for k, word in enumerate(free) if not k or word != free[k - 1] + 1]
+            for k, end in zip(first, [*first[1:], len(free)]):
+                if end - k >= size:
+                    heappush(found, (k - end, here + free[k], there + free[k]))
         if len(tiles) == before:
             if size == least:
                 return tiles
