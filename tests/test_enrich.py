@@ -6,11 +6,12 @@ import sys
 import threading
 import time
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
-from eventlens.operators.enrich import async_enrich
+from eventlens.operators.enrich import LookupTimeout, async_enrich, enriched_batches
 
 
 # The lookups below live in this test module, which executors cannot import; send them by value.
@@ -58,14 +59,33 @@ def test_a_lookup_over_the_timeout_fails_the_job(spark):
         async_enrich(df, stuck, "text", timeout_s=0.5).collect()
 
 
-def test_a_lookup_that_ends_just_after_its_time_fails():
-    from concurrent.futures import ThreadPoolExecutor
+def answers(batches: list[list], lookup, capacity: int, timeout_s: float) -> list[list]:
+    frames = iter([pd.DataFrame({"text": pd.Series(values, dtype=object)}) for values in batches])
+    return [rows["result"].tolist() for rows in enriched_batches(frames, lookup, "text", "result", capacity, timeout_s)]
 
-    from eventlens.operators import enrich
 
+def test_a_lookup_that_ends_just_after_its_time_fails():
     def slow(value: str) -> str:
         time.sleep(0.08)
         return value
 
-    with ThreadPoolExecutor(2) as pool, pytest.raises(enrich.LookupTimeout):
-        enrich._run_batch(["a"], slow, pool, 2, timeout_s=0.05)
+    with pytest.raises(LookupTimeout):
+        answers([["a"]], slow, 2, timeout_s=0.05)
+
+
+def test_a_slow_lookup_does_not_hold_up_those_of_later_batches():
+    later = threading.Event()
+
+    def lookup(value: str) -> str:
+        if value == "waits":  # ends only if a lookup of the third batch runs beside it
+            assert later.wait(5)
+        if value == "last":
+            later.set()
+        return value + "!"
+
+    assert answers([["waits", None, "a"], [None, None], [], ["b", "last"]], lookup, 2, 5) == [["waits!", None, "a!"], [None, None], [], ["b!", "last!"]]
+
+
+def test_an_error_of_a_lookup_fails_the_task():
+    with pytest.raises(ZeroDivisionError):
+        answers([["a"]], lambda value: 1 // 0, 2, 5)
