@@ -339,7 +339,9 @@ def repeated_windows(docs: DataFrame, length: int, together: int = SORTED_TOGETH
     dealt = (cut.mapInArrow(lambda batches: _busy_split(batches, length), f"{_SPANS}, anchor long, bytes binary")
              .withColumn("anchor", F.coalesce("anchor", F.xxhash64("bytes"))))
     compared = dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: _sorted(batches, length), _SPANS)
-    return found.filter(F.col("state") == REPEATED).select("doc_id", "version", "start", "n").unionByName(compared)
+    folder = scratch_path(spark, "repeats")
+    compared.write.parquet(folder)  # the shuffled bytes can go before the texts are shuffled again
+    return found.filter(F.col("state") == REPEATED).select("doc_id", "version", "start", "n").unionByName(spark.read.parquet(folder))
 
 
 def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
