@@ -91,3 +91,22 @@ def test_suffix_sorter_orders_and_groups():
         got = [padded[s:s + depth] for s in starts[order].tolist()]
         assert got == sorted(got) and sorted(order.tolist()) == list(range(len(data)))
         assert border.tolist() == [k == 0 or got[k] != got[k - 1] for k in range(len(got))]
+
+
+@pytest.mark.parametrize("most", [1, 7, 1000])
+def test_equal_stretches_are_found_whole(most):
+    """Against a dictionary of what was seen; a stretch that only begins like another isn't equal to it."""
+    r = random.Random(most)
+    data, length = "".join(r.choices("ab", k=40)).encode() * 6 + b"\0" * 30, 16
+    rows = np.zeros(400, repeated_spans.STRETCH)
+    at = np.array([r.randrange(len(data) - 20) for _ in rows], np.int64)
+    rows["doc"], rows["start"] = np.arange(400) // 9, np.arange(400) % 9
+    rows["n"], rows["anchor"] = r.choices(range(1, 6), k=400), r.choices([3, 1 << 63], k=400)
+    seen, expected = set(), []
+    for row, k in zip(rows, at.tolist()):
+        key = int(row["anchor"]), data[k:k + int(row["n"]) + length - 1]
+        expected.append(key in seen)
+        seen.add(key)
+    shuffled = np.array(r.sample(range(400), 400))
+    found = repeated_spans.repeated_stretches(rows[shuffled], data, at[shuffled], length, most)
+    assert found.tolist() == np.array(expected)[shuffled].tolist() and 0 < sum(expected) < 400
