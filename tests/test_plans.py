@@ -12,7 +12,8 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hot_items_pushes_filter_prunes_columns_and_limits_early(spark, sf001):
+def test_hot_items_pushes_filter_prunes_columns_and_limits_early(spark, sf001, monkeypatch):
+    monkeypatch.setattr(shop, "stored", lambda df, *_: df)  # the plan of what is stored, not of reading it back
     plan = plan_of(shop.hot_items(spark, sf001))
     assert "PushedFilters: [IsNotNull(behavior), IsNotNull(epoch_s), EqualTo(behavior,pv)" in plan
     assert "ReadSchema: struct<item_id:string,behavior:string,epoch_s:bigint>" in plan
