@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import materialize
+from eventlens.session import materialize, ship_package
 
 #: Items of one user that are paired up in one row; a busy user's items are cut into several such sets.
 SET_SIZE = 256
 #: Parts into which items with equally many viewers are cut to number them.
 RANK_PARTS = 64
+#: Items with more viewers than this are compared with each other by pairs, as one task would have to read most users for them.
+POPULAR = 1000
+#: Viewed items of all users for each block of items that one task compares with the others.
+BLOCK_PAIRS = 300_000
+#: Pairs of items that a task counts at once.
+CHUNK = 500_000
 
 
 def shared_viewers(pairs: DataFrame, set_size: int = SET_SIZE) -> DataFrame:
@@ -42,6 +50,80 @@ def closest_items(shared: DataFrame, n: int) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("item_id", "rank", "other", "shared")
 
 
+def numbered(pairs: DataFrame, popular: int = POPULAR) -> DataFrame:
+    """``item_id, item, viewers``: a number for each item, in the order of the ids as text. Those of popular items are odd."""
+    items = pairs.groupBy("item_id").agg(F.count("*").alias("viewers")).repartitionByRange("item_id").sortWithinPartitions("item_id")
+    items = materialize(items.withColumn("_at", F.monotonically_increasing_id()))
+    # These ids hold the partition in their upper 31 bits and count its rows in the others.
+    items = items.select("item_id", "viewers", F.shiftright("_at", 33).alias("_part"), F.col("_at").bitwiseAND(2 ** 33 - 1).alias("_row"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = items.groupBy("_part").agg((F.max("_row") + 1).alias("_size")).select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_row")
+    return items.join(F.broadcast(parts), "_part").select("item_id", (place * 2 + (F.col("viewers") > popular).cast("int")).cast("int").alias("item"), "viewers")
+
+
+def _top(item: np.ndarray, other: np.ndarray, shared: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """Each item's ``n`` rows with most shared viewers, ties by the other's number."""
+    order = np.lexsort((other, -shared, item))
+    ranked = item[order]
+    order = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < n]
+    return item[order], other[order], shared[order]
+
+
+def _closest_of_block(lists: pa.ListArray, block: int, blocks: int, n: int, chunk: int) -> tuple[np.ndarray, ...]:
+    """``item, other, shared`` for the block's items, and for popular items as far as the others are in this block."""
+    sizes, values = np.asarray(lists.value_lengths()).astype(np.int64), np.asarray(lists.flatten()).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    own = np.flatnonzero((values % 2 == 0) & (values // 2 % blocks == block))
+    own = own[np.argsort(values[own], kind="stable")]
+    items, users = values[own], np.repeat(np.arange(len(sizes)), sizes)[own]
+    sizes, starts = sizes[users], starts[users]
+    before = np.cumsum(sizes) - sizes
+    # Chunks end between items, so each item's counts are whole.
+    first = np.flatnonzero(np.diff(items, prepend=-1))
+    cuts = [*first[np.flatnonzero(np.diff(before[first] // chunk, prepend=-1))], len(items)]
+    found, popular = [], (np.empty(0, np.int64),) * 3
+    for low, high in zip(cuts, cuts[1:]):
+        size = sizes[low:high]
+        at = np.arange(size.sum()) + np.repeat(starts[low:high] - before[low:high] + before[low], size)
+        both, shared = np.unique(np.repeat(items[low:high], size) << 32 | values[at], return_counts=True)
+        item, other = both >> 32, both & (2 ** 32 - 1)
+        apart = item != other
+        item, other, shared = item[apart], other[apart], shared[apart]
+        known = other % 2 == 1
+        popular = _top(*(np.concatenate(x) for x in zip(popular, (other[known], item[known], shared[known]))), n)
+        # Most pairs share one viewer; of these only an item's first can be among its closest.
+        ones, group = np.cumsum(shared == 1), np.searchsorted(item, item)
+        few = (shared > 1) | (ones - ones[group] + (shared[group] == 1) <= n)
+        found.append(_top(item[few], other[few], shared[few], n))
+    return tuple(np.concatenate(x) for x in zip(popular, *found))
+
+
+def closest(pairs: DataFrame, n: int, block_pairs: int = BLOCK_PAIRS, chunk: int = CHUNK) -> DataFrame:
+    """``item, rank, other, shared``: each item's ``n`` others with most shared viewers, ties by number.
+
+    ``pairs`` holds distinct ``user_id, item`` with the numbers of ``numbered``. Items are dealt out to blocks, and
+    each user's list goes once to every block that has an item of it. There, items are counted against all others and
+    only the closest leave the task, so pairs of items aren't shuffled. Popular items get their counts with each other
+    from ``shared_viewers`` and the rest from the others' blocks.
+    """
+    ship_package(pairs.sparkSession)
+    blocks = -(-pairs.count() // block_pairs) or 1
+    lists = pairs.groupBy("user_id").agg(F.collect_list("item").alias("_items"))
+    blocks_of = F.array_distinct(F.transform(F.filter("_items", lambda i: i % 2 == 0), lambda i: F.floor(i / 2) % blocks))
+
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        found = _closest_of_block(pa.concat_arrays(table.column("_items").chunks), key[0].as_py(), blocks, n, chunk)
+        return pa.table(dict(zip(("item", "other", "shared"), found)))
+
+    rest = lists.select(F.explode(blocks_of).alias("_block"), "_items").groupBy("_block").applyInArrow(count, "item long, other long, shared long")
+    known = shared_viewers(pairs.where("item % 2 = 1").select("user_id", F.col("item").alias("item_id")))
+    known = known.select(F.col("a").cast("long").alias("item"), F.col("b").cast("long").alias("other"), "shared")
+    found = rest.unionByName(known).unionByName(known.select(F.col("other").alias("item"), F.col("item").alias("other"), "shared"))
+    order = Window.partitionBy("item").orderBy(F.desc("shared"), "other")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(F.col("item").cast("int"), "rank", F.col("other").cast("int"), "shared")
+
+
 def popularity(pairs: DataFrame) -> DataFrame:
     """``item_id, viewers, place``: items numbered from 1, those with most viewers first.
 

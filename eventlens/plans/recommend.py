@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import coviews
 from eventlens.plans.shop import behavior_events, page_views
+from eventlens.session import materialize
 
 
 def also_viewed_items(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """For each item the ``n`` others with most shared viewers: ``(item_id, rank, also_viewed, shared_viewers)``."""
-    pairs = page_views(behavior_events(spark, data_dir)).select("user_id", "item_id").distinct()
-    return coviews.closest_items(coviews.shared_viewers(pairs), n).select(
-        "item_id", "rank", F.col("other").alias("also_viewed"), F.col("shared").alias("shared_viewers"))
+    pairs = page_views(behavior_events(spark, data_dir)).select("user_id", "item_id").where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    pairs = materialize(pairs.distinct())
+    items = materialize(coviews.numbered(pairs))
+    close = coviews.closest(materialize(pairs.join(items, "item_id").select("user_id", "item")), n)
+    others = items.select(F.col("item").alias("other"), F.col("item_id").alias("also_viewed"))
+    return close.join(items, "item").join(others, "other").select("item_id", "rank", "also_viewed", F.col("shared").alias("shared_viewers"))
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

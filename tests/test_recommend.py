@@ -27,6 +27,25 @@ def test_shared_viewers_of_busy_users_and_popular_items_equal_brute_force(spark)
         assert {(r.a, r.b): r.shared for r in coviews.shared_viewers(rows, set_size).collect()} == expected
 
 
+def test_closest_items_are_found_without_shuffling_pairs_of_items(spark):
+    rnd = random.Random(3)
+    views = {("busy", str(i)) for i in range(60)} | {(f"u{u}", "popular") for u in range(40)}
+    views |= {(f"u{rnd.randrange(40)}", str(int(rnd.paretovariate(0.6)) % 70)) for _ in range(400)}
+    shared = Counter()
+    for user in {u for u, _ in views}:
+        own = [i for u, i in views if u == user]
+        shared.update((a, b) for a in own for b in own if a != b)
+    expected = {(a, rank, b, shared[a, b]) for a in {i for _, i in views}
+                for rank, b in enumerate(sorted((b for x, b in shared if x == a), key=lambda b: (-shared[a, b], b))[:3], 1)}
+    pairs = spark.createDataFrame(sorted(views), "user_id string, item_id string")
+    for popular, block_pairs, chunk in ((1000, 10 ** 6, 10 ** 6), (8, 50, 30), (0, 50, 30)):
+        items = coviews.numbered(pairs, popular)
+        names = {r.item: r.item_id for r in items.collect()}
+        assert [names[i] for i in sorted(names)] == sorted(names.values())
+        close = coviews.closest(pairs.join(items, "item_id").select("user_id", "item"), 3, block_pairs, chunk)
+        assert {(names[r.item], r.rank, names[r.other], r.shared) for r in close.collect()} == expected
+
+
 def test_popular_unseen_items_fill_each_users_gaps(spark):
     rnd = random.Random(2)
     pairs = sorted({(rnd.randrange(30), str(int(rnd.paretovariate(0.5)) % 40)) for _ in range(400)})
