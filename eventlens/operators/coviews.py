@@ -42,14 +42,6 @@ def shared_viewers(pairs: DataFrame, set_size: int = SET_SIZE) -> DataFrame:
             .groupBy("a", "b").agg(F.count("*").alias("shared")))
 
 
-def closest_items(shared: DataFrame, n: int) -> DataFrame:
-    """``item_id, rank, other, shared``: each item's ``n`` others with most shared viewers, ties by id as text."""
-    both = shared.select(F.col("a").alias("item_id"), F.col("b").alias("other"), "shared").unionByName(
-        shared.select(F.col("b").alias("item_id"), F.col("a").alias("other"), "shared"))
-    order = Window.partitionBy("item_id").orderBy(F.desc("shared"), "other")
-    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("item_id", "rank", "other", "shared")
-
-
 def numbered(pairs: DataFrame, popular: int = POPULAR) -> DataFrame:
     """``item_id, item, viewers``: a number for each item, in the order of the ids as text. Those of popular items are odd."""
     items = pairs.groupBy("item_id").agg(F.count("*").alias("viewers")).repartitionByRange("item_id").sortWithinPartitions("item_id")
@@ -166,13 +158,24 @@ def recommend(pairs: DataFrame, n: int = 10, neighbours: int = 20) -> DataFrame:
     pairs = materialize(pairs.select("user_id", "item_id").distinct())
     users = max(pairs.select("user_id").distinct().count(), 1)
     items = materialize(popularity(pairs))
-    share = lambda part, whole: F.round(part * 1e6 / whole).cast("long")
-    close = closest_items(shared_viewers(pairs), neighbours)
-    of, to = items.select("item_id", F.col("viewers").alias("_of")), items.select(F.col("item_id").alias("other"), F.col("viewers").alias("_to"))
-    close = close.join(of, "item_id").join(to, "other").select(
-        "item_id", "other", share(F.col("shared"), F.col("_of")).alias("_score"), share(F.col("_to"), F.lit(users)).alias("_base"))
-    alike = pairs.join(close, "item_id").groupBy("user_id", F.col("other").alias("item_id")).agg(F.sum("_score").alias("_score"), F.max("_base").alias("_base"))
-    alike = alike.join(pairs, ["user_id", "item_id"], "left_anti")
+    share = lambda part, whole: F.round(part * 1e6 / whole).cast("int")
+    names = materialize(numbered(pairs.where("item_id IS NOT NULL")))
+    seen = materialize(pairs.where("user_id IS NOT NULL").join(names, "item_id").select("user_id", "item"))
+    of, to = names.select("item", F.col("viewers").alias("_of")), names.select(F.col("item").alias("other"), F.col("viewers").alias("_to"))
+    close = closest(seen, neighbours).join(of, "item").join(to, "other").select(
+        "item", "other", share(F.col("shared"), F.col("_of")).alias("_score"), share(F.col("_to"), F.lit(users)).alias("_base"))
+    # An item stands in its own list without a score: that tells which items a user has viewed.
+    close = close.unionByName(names.select("item", F.col("item").alias("other"), F.lit(None).cast("int").alias("_score"), F.lit(0).alias("_base")))
+    # Lists travel to the users whole and are only taken apart there.
+    close = close.groupBy("item").agg(F.collect_list(F.struct("other", "_score", "_base")).alias("_close")).select(
+        "item", *(F.col(f"_close.{c}").alias(c) for c in ("other", "_score", "_base")))
+    alike = seen.join(close, "item").select("user_id", "other", "_score", "_base").repartition("user_id")
+    alike = alike.select("user_id", F.explode(F.arrays_zip("other", "_score", "_base")).alias("_to")).select("user_id", "_to.*")
+    alike = alike.groupBy("user_id", F.col("other").alias("item")).agg(
+        F.sum("_score").alias("_score"), F.max("_base").alias("_base"), F.count_if(F.col("_score").isNull()).alias("_seen")).where("_seen = 0")
+    best = Window.partitionBy("user_id").orderBy(F.desc(F.col("_score") + F.col("_base")), "item")
+    alike = (alike.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= n)
+             .join(names, "item").select("user_id", "item_id", "_score", "_base"))
     popular = popular_unseen(pairs, items, n).select("user_id", "item_id", F.lit(0).cast("long").alias("_score"), share(F.col("viewers"), F.lit(users)).alias("_base"))
     scored = alike.unionByName(popular).groupBy("user_id", "item_id").agg(((F.sum("_score") + F.max("_base")) / 1e6).alias("score"))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
