@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from eventlens.functions import text as T
-from eventlens.operators import detect
+from eventlens.operators import detect, running
 from eventlens.sources import lines
 from eventlens.sources.feeds import read_feed
 from eventlens.streaming import jobs
@@ -56,3 +56,15 @@ def test_many_small_micro_batches_lose_no_row(spark, sf0001, tmp_path):
     query.awaitTermination()
     dropped = [op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"]]
     assert len(dropped) >= 12 and not any(dropped)
+
+
+def test_running_fold_gives_a_tasks_longest_texts_first(spark):
+    # Made-up texts: short ones of many keys, and one key whose texts grow hour by hour.
+    rows = [(k, k, "ab", 0) for k in range(50)] + [(100 + h, 7000, "x" * 500, h * 3600) for h in range(40)]
+    df = spark.createDataFrame(rows, "seq long, key long, text string, s long").withColumn("ts", F.timestamp_seconds("s"))
+    out = running.running_fold(df, ["key"], "text", ["ts", "seq"], "s").withColumn("part", F.spark_partition_id()).collect()
+    assert {(r.seq, len(r.folded)) for r in out} == {(k, 3) for k in range(50)} | {(100 + h, 1 + 500 * (h + 1)) for h in range(40)}
+    for part in {r.part for r in out}:
+        # By the length of what came in earlier hours, which is none for the first.
+        sizes = [max(len(r.folded) - 501, 0) for r in out if r.part == part]
+        assert sizes == sorted(sizes, reverse=True)
