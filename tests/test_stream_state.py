@@ -9,7 +9,7 @@ from eventlens.sources.feeds import read_feed_stream
 from eventlens.sources.schemas import AD_CLICK_LOG
 from eventlens.streaming import jobs
 from eventlens.streaming.replay import BUCKETS
-from eventlens.streaming.runner import read_batches, run_to_table, write_batch
+from eventlens.streaming.runner import STATE_PARTITIONS, read_batches, run_batches, run_to_table, write_batch
 from eventlens.streaming.sliding import run_sliding_counts
 from helpers import ts_s
 
@@ -37,6 +37,21 @@ def test_keys_share_state_entries(spark):
     assert sorted((r.seq, r.user_id, r.status) for r in rows) == [(i, i, "passed") for i in range(2000)]
 
 
+def test_state_partitions_are_bounded_however_finely_the_session_shuffles(spark):
+    work = scratch_path(spark, "state-partitions-test")
+    _clicks(spark, [(i, i, 7, "x", "y", HOUR + i) for i in range(10)], f"{work}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        totals = read_feed_stream(spark, f"{work}/in", "ad_click_log").groupBy("ad_id").count()
+        query = run_batches(totals, lambda df, n: write_batch(df, f"{work}/out", n), f"{work}/ckpt", output_mode="update")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress} == {STATE_PARTITIONS}
+    assert [tuple(r) for r in read_batches(spark, f"{work}/out").collect()] == [(7, 10)]
+
+
 def test_sliding_counts_keep_a_row_per_pane_not_per_window(spark):
     work = scratch_path(spark, "sliding-state-test")
 
