@@ -138,6 +138,10 @@ def _sweep(panes: DataFrame, key_cols: list[str], sums: list[str], size_us: int,
             F.struct(after_last.alias("pos"), *[(F.lit(0) - F.col(n)).alias(n) for n in sums]),
         )).alias("_c"),
     ).select(*key_cols, "_c.*")
+    if key_cols:
+        # Rows multiply after this shuffle. Adaptive execution only sees their number before and would join its partitions
+        # into a few tasks; a stated number of partitions keeps them apart, so that later sorts stay small.
+        changes = changes.repartition(int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key_cols)
     by_key = Window.partitionBy(*key_cols).orderBy("pos")
     level = changes.select(*key_cols, "pos", F.lead("pos").over(by_key).alias("_next"),
                            *[F.coalesce(F.sum(n).over(by_key.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))

@@ -32,6 +32,13 @@ def test_sessions_merge_at_exactly_the_gap(spark):
         (ts_ms(0), ts_ms(6_000), 2), (ts_ms(6_001), ts_ms(9_001), 1)]
 
 
+def test_wide_overlaps_are_expanded_in_as_many_tasks_as_the_session_shuffles_into(spark):
+    views = with_ts_ms(spark.range(400).selectExpr("id AS item", "id * 1000 AS epoch_ms"))
+    counts = pane_sliding_sum(views, ["item"], {"views": F.lit(1)}, "1 hour", "5 minutes")
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert counts.count() == 400 * 12
+
+
 def _random_rows(n: int, seed: int):
     rng = random.Random(seed)
     keys = ["a", "b", None]
