Encode and decode texts with less work per word (op10)

Symptom: Turning documents into token ids and back took 657 CPU seconds per GB of input, nearly all of it in Python.
Evidence: Over 0.51 GB Python took 646 s a GB, the JVM 11 and garbage collection 1. In a profile a third went on splitting texts into words with regex, a quarter on many small calls to the model, and most of the rest on looking up each word several times.
Fix: Words are split by re, with letters and numbers written out for it, and by regex only in texts with characters beyond U+FFFF. A text's new words go to the model as one string, each word is looked up once, and ids are decoded by array indexing.
Effect: at 0.6 GB of input CPU 530 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4552 -> 2727 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 152 -> 67 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 350 -> 160 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,9 +12,11 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+import re
 import struct
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,12 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.batches import map_texts, text_or_empty
 
-#: How texts are split before merging (the pattern that goes with the rank files).
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How texts are split before merging, for the kinds of characters that go in the braces: letters, numbers, white space.
+#: Letters stand first, as most matches are words.
+_SPLIT = " ?[{0}]+|'(?:[stmd]|re|ve|ll)| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
+_KINDS = r"\p{L}", r"\p{N}", r"\s"
+#: The pattern that goes with the rank files.
+SPLIT_PATTERN = _SPLIT.format(*_KINDS)
 
 #: Byte b is written as the character U+0100 + b: never white space, a control or an ASCII character.
 ALPHABET = "".join(chr(0x100 + b) for b in range(256))
@@ -35,6 +41,8 @@ _BYTES_OF = codecs.charmap_build(ALPHABET)
 #: Pre-tokens whose ids a task remembers, and their longest length; others are encoded each time.
 CACHED_PRETOKENS = 200_000
 CACHED_LENGTH = 64
+#: Pre-tokens that the model gets at once; its memory grows with their length.
+WORDS_AT_ONCE = 500
 
 
 def to_characters(data: bytes) -> str:
@@ -88,31 +96,59 @@ def build_model(tokens: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
+def _characters(kind: str) -> str:
+    """The characters up to U+FFFF that ``regex`` counts as ``kind``, as ranges in a character class."""
+    plane = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000))))
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"{kind}+", plane))
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that gives all matches of ``pattern`` in a text.
+
+    ``re`` finds words in about half the time of ``regex`` but doesn't know letters and numbers as Unicode lists them, so
+    they are written out for it. Texts with characters beyond U+FFFF, for which that is slow, and other patterns
+    are left to ``regex``.
+    """
+    general = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return general
+    short, beyond = re.compile(_SPLIT.format(*map(_characters, _KINDS))).findall, re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: general(text) if beyond(text) else short(text)
+
+
 class ByteBpe:
     """Encoder and decoder over one vocabulary; ids travel as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(pattern).findall
-        size = self._model.get_piece_size() - 1
-        self._token_bytes = [to_bytes(self._model.id_to_piece(i)) for i in range(size)]
+        self._split = splitter(pattern)
+        self._unknown = self._model.get_piece_size() - 1
+        self._token_bytes = np.array([to_bytes(self._model.id_to_piece(i)) for i in range(self._unknown)], object)
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words, known = self._split(text), self._known
-        missing = list({w for w in words if w not in known})
-        fresh: dict[str, bytes] = {}
-        if missing:
-            found = self._model.encode([to_characters(w.encode()) for w in missing], num_threads=1)
-            fresh = {w: np.array(ids, "<u4").tobytes() for w, ids in zip(missing, found)}
-            if len(known) + len(fresh) > CACHED_PRETOKENS:
-                fresh |= {w: known[w] for w in set(words) if w in known}
-                known.clear()
-            known.update((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_LENGTH)
-        return b"".join([known[w] if w in known else fresh[w] for w in words])
+        missing = set(words).difference(known)
+        if len(known) + len(missing) > CACHED_PRETOKENS:
+            known.clear()
+            missing = set(words)
+        for some in batched(missing, WORDS_AT_ONCE):
+            known.update(self._encode_words(some))
+        ids = b"".join(map(known.__getitem__, words))
+        for word in missing:
+            if len(word) > CACHED_LENGTH:
+                del known[word]
+        return ids
+
+    def _encode_words(self, words: tuple[str, ...]) -> Iterable[tuple[str, bytes]]:
+        """Each word with its ids. All go to the model as one text, parted by a character that no piece holds."""
+        ids = np.array(self._model.encode("\n".join([to_characters(w.encode()) for w in words])), "<u4")
+        ends = np.flatnonzero(ids == self._unknown) * 4
+        data = ids.tobytes()
+        return zip(words, (data[start:end] for start, end in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(data)])))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self._token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join(self._token_bytes[np.frombuffer(ids, "<u4")].tolist())
 
 
 @lru_cache(maxsize=2)

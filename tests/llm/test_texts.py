@@ -7,6 +7,7 @@ import random
 import time
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -58,6 +59,27 @@ def test_tokens_equal_the_public_tokeniser(odd):
     assert sorted(map(tuple, byte_bpe.decode_documents(encoded, model).collect()), key=repr) == sorted(((i, t or "") for i, t in ODD), key=repr)
 
 
+def test_texts_are_split_at_the_same_places_by_both_engines():
+    pattern = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+    split, r = byte_bpe.splitter(byte_bpe.SPLIT_PATTERN), random.Random(4)
+    for last in (0xFFFF, 0x10FFFF):
+        every = [chr(i) for i in range(last + 1) if not 0xD800 <= i < 0xE000]
+        r.shuffle(every)
+        text = "".join(c + r.choice(["", "", " ", "  ", "a", "'s", "'ve", "'", "\n", "1", "\x1c"]) for c in every)
+        assert split(text) == pattern.findall(text)
+
+
+def test_ids_do_not_depend_on_what_is_remembered(monkeypatch):
+    model = byte_bpe.load_model(jobs.rank_file())
+    texts = [t or "" for _, t in ODD] + ["a bb ccc dddd", "dddd ccc bb a", "\n\n a\n"]
+    expected = [byte_bpe.ByteBpe(model).encode(t) for t in texts]
+    for name, most in (("CACHED_PRETOKENS", 4), ("CACHED_LENGTH", 3), ("WORDS_AT_ONCE", 2)):
+        monkeypatch.setattr(byte_bpe, name, most)
+    coder = byte_bpe.ByteBpe(model)
+    assert [coder.encode(t) for t in texts * 2] == expected * 2
+    assert [coder.decode(ids).decode() for ids in expected] == texts
+
+
 def test_benchmark_items_are_found_in_any_order(spark):
     r = random.Random(3)
     words = lambda n: [f"w{r.randrange(10 ** 6)}" for _ in range(n)]
