@@ -112,8 +112,10 @@ def closest(pairs: DataFrame, n: int, block_pairs: int = BLOCK_PAIRS, chunk: int
     known = shared_viewers(pairs.where("item % 2 = 1").select("user_id", F.col("item").alias("item_id")))
     known = known.select(F.col("a").cast("long").alias("item"), F.col("b").cast("long").alias("other"), "shared")
     found = rest.unionByName(known).unionByName(known.select(F.col("other").alias("item"), F.col("item").alias("other"), "shared"))
+    # Items are of the type in ``pairs`` before the window deals them out, so a join by item needs no further shuffle.
+    found = found.select(F.col("item").cast("int"), F.col("other").cast("int"), "shared")
     order = Window.partitionBy("item").orderBy(F.desc("shared"), "other")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(F.col("item").cast("int"), "rank", F.col("other").cast("int"), "shared")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("item", "rank", "other", "shared")
 
 
 def popularity(pairs: DataFrame) -> DataFrame:

@@ -46,6 +46,15 @@ def test_closest_items_are_found_without_shuffling_pairs_of_items(spark):
         assert {(names[r.item], r.rank, names[r.other], r.shared) for r in close.collect()} == expected
 
 
+def test_closest_items_are_joined_by_item_without_another_shuffle(spark):
+    pairs = spark.createDataFrame([("u", "a"), ("u", "b"), ("v", "b"), (None, "a")], "user_id string, item_id string")
+    items = coviews.numbered(pairs)
+    named = coviews.closest(pairs.join(items, "item_id").select("user_id", "item"), 3).join(items.hint("merge"), "item")
+    # One for the window over each item's others and one for the items' names.
+    assert named._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(item#") == 2
+    assert {(r.item_id, r.rank, r.shared) for r in named.collect()} == {("a", 1, 1), ("b", 1, 1)}
+
+
 def test_popular_unseen_items_fill_each_users_gaps(spark):
     rnd = random.Random(2)
     pairs = sorted({(rnd.randrange(30), str(int(rnd.paretovariate(0.5)) % 40)) for _ in range(400)})
